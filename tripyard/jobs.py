@@ -25,7 +25,11 @@ from tripyard.operators import (
     quality,
     reports,
 )
+from tripyard.plans import warehouse
 from tripyard.plans.models import TripModels, raw_with_pickup
+from tripyard.session import warehouse_dir
+from tripyard.sources import landing
+from tripyard.sources.sinks import publish_table
 
 
 def models(spark: SparkSession, folder: str) -> TripModels:
@@ -322,3 +326,35 @@ def approx_distinct_trip_identities(spark: SparkSession, folder: str) -> DataFra
 
 def approx_trip_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_trip_duration_quantiles(models(spark, folder).fact_trips)
+
+
+# Warehouse build, checks and publishing ---------------------------------------
+
+def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the warehouse, then run its 31 declared checks."""
+    return warehouse.run_quality_suite(spark, folder)
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every model in dependency order, checking each; one row per model."""
+    return warehouse.build_warehouse(spark, folder)
+
+
+def publish_monthly_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the monthly mart only if it matches its declared contract."""
+    m = models(spark, folder)
+    return publish_table(
+        m.monthly_revenue, marts.monthly_revenue_schema(), m.path("published/monthly_revenue")
+    )
+
+
+def load_raw_tables(spark: SparkSession, folder: str, namespace: str = "raw") -> DataFrame:
+    """Replace the raw table of each service with its landed data; report rows loaded.
+
+    The trip tables in `folder` are the landed months of each service.
+    """
+    src = models(spark, folder).sources
+    location = f"{warehouse_dir(spark, folder)}/{namespace}.db"
+    return landing.load_raw_tables(
+        spark, {"green": src.green, "yellow": src.yellow, "fhv": src.fhv}, namespace, location
+    )

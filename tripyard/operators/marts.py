@@ -160,3 +160,10 @@ def union_mode_revenue_diff(by_name: DataFrame, positional: DataFrame) -> DataFr
             (F.col("revenue_by_name") - F.col("revenue_positional")).cast(MONEY_TOTAL),
         )
     )
+
+
+def monthly_revenue_schema():
+    """The declared StructType of the monthly revenue mart."""
+    from tripyard.schemas import struct
+
+    return struct(MONTHLY_REVENUE_COLUMNS)

@@ -95,18 +95,24 @@ class TripModels:
         replace_table(with_pickup_month(self.clean_trips), self.path("clean_trips"), TRIP_PARTITIONS)
         return self.stored("clean_trips", self.clean_trips)
 
-    def write_fact_trips(self) -> DataFrame:
-        """Replace the stored trip fact; return it as stored."""
-        replace_table(with_pickup_month(self.fact_trips), self.path("fact_trips"), TRIP_PARTITIONS)
-        return self.stored("fact_trips", self.fact_trips)
+    def write_fact_trips(self, clean: DataFrame | None = None) -> DataFrame:
+        """Replace the stored trip fact, built from `clean` or the lazy clean trips."""
+        fact = self.fact_trips if clean is None else dimensions.fact_trips(clean, self.sources.zones)
+        replace_table(with_pickup_month(fact), self.path("fact_trips"), TRIP_PARTITIONS)
+        return self.stored("fact_trips", fact)
 
     def write_monthly_revenue(self, fact: DataFrame | None = None) -> DataFrame:
         """Replace the stored monthly mart, built from `fact` or the lazy fact."""
         mart = self.monthly_revenue if fact is None else marts.monthly_revenue(fact)
-        # The mart is small (months x zones x services); a few files suffice.
+        # The mart holds one row per month, zone and service: a few files suffice.
         replace_table(mart.coalesce(8), self.path("monthly_revenue"))
         return self.stored("monthly_revenue", mart)
 
+    def write_small(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a small stored table (a dimension); return it as stored."""
+        replace_table(df.coalesce(1), self.path(name))
+        return self.stored(name, df)
+
     def stored(self, name: str, like: DataFrame) -> DataFrame:
         return read_back(self.spark, self.path(name), like.schema)
 
