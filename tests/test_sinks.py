@@ -59,5 +59,6 @@ def test_upsert_replaces_keys_keeps_others_and_is_idempotent(spark, scratch):
 def test_replace_table_drops_old_partitions(spark, scratch):
     path = os.path.join(scratch, "t")
     replace_table(spark.createDataFrame([(1, "x"), (2, "y")], "v int, p string"), path, ["p"])
-    out = replace_table(spark.createDataFrame([(3, "z")], "v int, p string"), path, ["p"])
+    replace_table(spark.createDataFrame([(3, "z")], "v int, p string"), path, ["p"])
+    out = spark.read.parquet(path)
     assert [tuple(r) for r in out.select("v", "p").collect()] == [(3, "z")]

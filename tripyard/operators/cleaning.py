@@ -29,6 +29,12 @@ from tripyard.schemas import CLEAN_NAMES, IDENTITY_KEY, VOID_KEY
 
 _K = "_key_"
 
+# Per-identity aggregates hold about one row per trip, so they are never
+# broadcast: each side is hash-partitioned on the identity and the aggregate
+# side builds a per-task hash table. Adaptive execution can still split a
+# skewed partition of the trip side.
+DATA_SIDE_JOIN = "shuffle_hash"
+
 
 def _sign_flags(fare: Column) -> list[Column]:
     """0/1 flags for a positive and a negative fare; zero and NULL set neither."""
@@ -62,7 +68,11 @@ def drop_voided_trips(trips: DataFrame) -> DataFrame:
     Judged by sign only: fares +10, -10 and +12 all go; a lone -10 stays.
     """
     kept = fare_sign_profile(trips).where(~_is_voided()).select(*IDENTITY_KEY)
-    return trips.join(prefixed(kept, IDENTITY_KEY, _K), null_safe_match(IDENTITY_KEY, _K), "left_semi")
+    return trips.join(
+        prefixed(kept, IDENTITY_KEY, _K).hint(DATA_SIDE_JOIN),
+        null_safe_match(IDENTITY_KEY, _K),
+        "left_semi",
+    )
 
 
 def earliest_dropoff(trips: DataFrame) -> DataFrame:
@@ -88,7 +98,7 @@ def keep_earliest_dropoff(trips: DataFrame) -> DataFrame:
     cond = null_safe_match(IDENTITY_KEY, _K) & (
         F.col("dropoff_datetime") == F.col("keep_dropoff_datetime")
     )
-    return trips.join(winners, cond, "left_semi")
+    return trips.join(winners.hint(DATA_SIDE_JOIN), cond, "left_semi")
 
 
 def flag_voided_trips(trips: DataFrame) -> DataFrame:
@@ -102,7 +112,9 @@ def flag_voided_trips(trips: DataFrame) -> DataFrame:
         .groupBy(*VOID_KEY)
         .agg(*_sign_flags(F.col("fare_amount")))
     )
-    flagged = trips.join(prefixed(groups, VOID_KEY, _K), plain_match(VOID_KEY, _K), "left")
+    flagged = trips.join(
+        prefixed(groups, VOID_KEY, _K).hint(DATA_SIDE_JOIN), plain_match(VOID_KEY, _K), "left"
+    )
     return flagged.select(
         *[F.col(c) for c in trips.columns],
         F.when(all_not_null(VOID_KEY), _is_voided()).alias("is_void"),

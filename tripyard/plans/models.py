@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard import schemas
 from tripyard.functions import month_bucket
@@ -22,6 +23,8 @@ from tripyard.sources.tables import TripSources
 # Stored trip tables are partitioned by service and pickup month: every
 # trip identity, and so every trip id, lives in exactly one partition.
 TRIP_PARTITIONS = ["taxi_type", "pickup_month"]
+# The derived partition column; taxi_type is already a column of the rows.
+_MONTH_PARTITION = T.StructType([T.StructField("pickup_month", T.DateType())])
 
 
 def with_pickup_month(df: DataFrame) -> DataFrame:
@@ -93,13 +96,13 @@ class TripModels:
     def write_clean_trips(self) -> DataFrame:
         """Replace the stored clean trips; return them as stored."""
         replace_table(with_pickup_month(self.clean_trips), self.path("clean_trips"), TRIP_PARTITIONS)
-        return self.stored("clean_trips", self.clean_trips)
+        return self.stored("clean_trips", self.clean_trips, _MONTH_PARTITION)
 
     def write_fact_trips(self, clean: DataFrame | None = None) -> DataFrame:
         """Replace the stored trip fact, built from `clean` or the lazy clean trips."""
         fact = self.fact_trips if clean is None else dimensions.fact_trips(clean, self.sources.zones)
         replace_table(with_pickup_month(fact), self.path("fact_trips"), TRIP_PARTITIONS)
-        return self.stored("fact_trips", fact)
+        return self.stored("fact_trips", fact, _MONTH_PARTITION)
 
     def write_monthly_revenue(self, fact: DataFrame | None = None) -> DataFrame:
         """Replace the stored monthly mart, built from `fact` or the lazy fact."""
@@ -113,8 +116,9 @@ class TripModels:
         replace_table(df.coalesce(1), self.path(name))
         return self.stored(name, df)
 
-    def stored(self, name: str, like: DataFrame) -> DataFrame:
-        return read_back(self.spark, self.path(name), like.schema)
+    def stored(self, name: str, like: DataFrame, partitions: T.StructType | None = None) -> DataFrame:
+        """A stored table, read with the schema of the DataFrame it was written from."""
+        return read_back(self.spark, self.path(name), like.schema, partitions)
 
 
 def raw_with_pickup(sources: TripSources, services=("green", "yellow", "fhv")) -> dict:

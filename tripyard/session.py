@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "tripyard",
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():

@@ -28,19 +28,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write df as the whole table at path, replacing every old partition; return it read back."""
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write df as the whole table at path, replacing every old partition."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
 
 
-def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stored table with exactly the declared columns, in order and typed."""
-    stored = spark.read.parquet(path)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def read_back(spark: SparkSession, path: str, schema: T.StructType,
+              partitions: T.StructType | None = None) -> DataFrame:
+    """A stored table with exactly the declared columns, in order and typed.
+
+    The stored schema is given, not inferred, so no file footer is read;
+    partition columns, if any, are listed in `partitions`.
+    """
+    stored_schema = T.StructType(schema.fields + (partitions.fields if partitions else []))
+    stored = spark.read.schema(stored_schema).parquet(path)
+    return stored.select(*[F.col(f.name) for f in schema.fields])
 
 
 def upsert_partitions(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
@@ -114,4 +119,4 @@ def publish_table(df: DataFrame, declared: T.StructType, path: str,
     """Check the contract before writing; on success replace the table and return it."""
     checked = enforce_contract(df, declared)
     replace_table(checked, path, partition_by)
-    return read_back(df.sparkSession, path, declared)
+    return read_back(df.sparkSession, path, checked.schema)
