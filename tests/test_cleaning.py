@@ -86,3 +86,11 @@ def test_void_rate_counts_rows_of_voided_identities(spark):
     rows = [trip(fare="10.00"), trip(fare="-10.00"), trip(vendor_id=2)]
     got = cleaning.void_rate_by_month(trips_df(spark, rows)).collect()
     assert [(r["rows"], r["void_rows"]) for r in got] == [(3, 2)]
+
+
+def test_lone_reversals_are_negatives_without_a_positive_twin(spark):
+    rows = [trip(fare="10.00"), trip(fare="-10.00"),
+            trip(vendor_id=2, fare="-4.00", total="-5.00"), trip(vendor_id=2, fare="0.00"),
+            trip(vendor_id=4, fare="6.00")]
+    got = cleaning.lone_reversals(trips_df(spark, rows)).collect()
+    assert [(r.rows, str(r.fare_amount), str(r.total_amount)) for r in got] == [(1, "-4.000", "-5.000")]

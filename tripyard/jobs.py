@@ -215,6 +215,14 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lone_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.lone_reversals(models(spark, folder).union_trips)
+
+
+def zone_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.zone_hourly_pickups(models(spark, folder).fact_trips)
+
+
 # Duplicates ----------------------------------------------------------------
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -173,3 +173,30 @@ def void_rate_by_month(trips: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def lone_reversals(trips: DataFrame) -> DataFrame:
+    """Per pickup month and service: negative-fare rows that cleaning keeps.
+
+    A reversal normally shares its identity with the positive original and
+    both vanish. A negative fare whose identity holds no positive fare has no
+    twin to cancel, so it stays in the clean trips and lowers revenue. Month
+    and service are parts of the identity, so one identity aggregate rolls
+    up directly, with no join back to the rows.
+    """
+    negative = F.col("fare_amount") < 0
+    per_identity = trips.groupBy(*IDENTITY_KEY).agg(
+        *_sign_flags(F.col("fare_amount")),
+        F.count_if(negative).alias("rows"),
+        F.sum(F.when(negative, F.col("fare_amount"))).alias("fare_amount"),
+        F.sum(F.when(negative, F.col("total_amount"))).alias("total_amount"),
+    )
+    return (
+        per_identity.where((F.col("has_negative") == 1) & (F.col("has_positive") == 0))
+        .groupBy(month_bucket(F.col("pickup_datetime")).alias("month"), "taxi_type")
+        .agg(
+            F.sum("rows").cast("bigint").alias("rows"),
+            F.sum("fare_amount").cast("decimal(38,3)").alias("fare_amount"),
+            F.sum("total_amount").cast("decimal(38,3)").alias("total_amount"),
+        )
+    )

@@ -573,3 +573,26 @@ JOIN (
   FROM union_trips_positional GROUP BY 1, 2
 ) p ON n.month IS NOT DISTINCT FROM p.month AND n.taxi_type = p.taxi_type
 """)
+LONE_REVERSALS_SQL = with_models("""
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, taxi_type,
+  CAST(sum(n) AS BIGINT) AS rows,
+  CAST(sum(fare) AS DECIMAL(38,3)) AS fare_amount,
+  CAST(sum(total) AS DECIMAL(38,3)) AS total_amount
+FROM (
+  SELECT vendor_id, pickup_datetime, pickup_location_id, taxi_type,
+    count(*) FILTER (WHERE fare_amount < 0) AS n,
+    sum(fare_amount) FILTER (WHERE fare_amount < 0) AS fare,
+    sum(total_amount) FILTER (WHERE fare_amount < 0) AS total
+  FROM union_trips
+  GROUP BY vendor_id, pickup_datetime, pickup_location_id, taxi_type
+  HAVING count(*) FILTER (WHERE fare_amount < 0) > 0
+     AND count(*) FILTER (WHERE fare_amount > 0) = 0
+)
+GROUP BY 1, 2
+""")
+ZONE_HOURLY_PICKUPS_SQL = with_models("""
+SELECT taxi_type, pickup_location_id, pickup_zone, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+  count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(38,3)) AS total_revenue
+FROM fact_trips
+GROUP BY 1, 2, 3, 4
+""")

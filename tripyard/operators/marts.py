@@ -162,6 +162,18 @@ def union_mode_revenue_diff(by_name: DataFrame, positional: DataFrame) -> DataFr
     )
 
 
+def zone_hourly_pickups(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup zone, service and hour of the day (0 to 23).
+
+    A demand profile for dispatch planning: the hour is read from the zone-free
+    pickup clock. Zone names come with the fact and depend on the id alone.
+    """
+    return fact.groupBy(
+        "taxi_type", "pickup_location_id", "pickup_zone",
+        F.hour("pickup_datetime").alias("pickup_hour"),
+    ).agg(F.count(F.lit(1)).alias("trips"), total("total_amount").alias("total_revenue"))
+
+
 def monthly_revenue_schema():
     """The declared StructType of the monthly revenue mart."""
     from tripyard.schemas import struct
