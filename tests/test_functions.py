@@ -56,3 +56,19 @@ def test_labels_and_months(spark):
     row = trips_df(spark, [trip(pickup="2019-10-31 23:59:59")]).select(
         month_bucket(F.col("pickup_datetime"))).first()[0]
     assert row == date(2019, 10, 1)
+
+
+def test_keys_do_not_depend_on_the_session_time_zone(spark):
+    # 02:30 on 2019-03-10 does not exist in New York; as a zone-free clock value it is kept.
+    df = trips_df(spark, [trip(pickup="2019-03-10 02:30:00", dropoff="2019-03-10 03:10:00")])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        key, minutes = df.select(
+            surrogate_key(df.schema, IDENTITY_KEY),
+            trip_duration_minutes(F.col("pickup_datetime"), F.col("dropoff_datetime")),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert key == hashlib.md5(b"1|2019-03-10 02:30:00|5|green").hexdigest()
+    assert minutes == 40

@@ -8,12 +8,16 @@ from pyspark.sql import types as T
 
 # Text forms used inside hashes: timestamps as 'YYYY-MM-DD HH:MM:SS',
 # integers as plain digits, decimals with their declared scale.
-TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIMESTAMP_TEXT_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 
 
 def timestamp_text(col: Column) -> Column:
-    """A zone-free timestamp as 'YYYY-MM-DD HH:MM:SS' text."""
-    return F.date_format(col, TIMESTAMP_TEXT_FORMAT)
+    """A zone-free timestamp as 'YYYY-MM-DD HH:MM:SS' text, fractions dropped.
+
+    Cast, not date_format: date_format converts through the session time
+    zone and would move clock values that fall in a daylight-saving gap.
+    """
+    return F.substring(col.cast("timestamp_ntz").cast("string"), 1, TIMESTAMP_TEXT_LENGTH)
 
 
 def _as_text(col: Column, dtype: T.DataType | None) -> Column:

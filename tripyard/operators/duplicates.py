@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import row_fingerprint
-from tripyard.operators.joins import plain_match, prefixed
+from tripyard.operators.joins import broadcast_if_small, plain_match, prefixed
 from tripyard.schemas import DUPLICATE_KEY, FINGERPRINT_COLUMNS
 
 _K = "_key_"
@@ -99,7 +99,7 @@ def trip_lookup(fact: DataFrame, trip_id) -> DataFrame:
     look up (for example the most repeated id), matched by a semi-join.
     """
     if isinstance(trip_id, DataFrame):
-        ids = F.broadcast(trip_id.select(F.col(trip_id.columns[0]).alias("_key_trip_id")))
+        ids = broadcast_if_small(trip_id.select(F.col(trip_id.columns[0]).alias("_key_trip_id")))
         rows = fact.join(ids, F.col("trip_id") == F.col("_key_trip_id"), "left_semi")
     else:
         rows = fact.where(F.col("trip_id") == F.lit(trip_id))
@@ -113,7 +113,7 @@ def fingerprint_lookup(trips: DataFrame, row_hash) -> DataFrame:
     """
     hashed = with_fingerprint(trips)
     if isinstance(row_hash, DataFrame):
-        wanted = F.broadcast(row_hash.select(F.col(row_hash.columns[0]).alias("_key_row_hash")))
+        wanted = broadcast_if_small(row_hash.select(F.col(row_hash.columns[0]).alias("_key_row_hash")))
         rows = hashed.join(wanted, F.col("row_hash") == F.col("_key_row_hash"), "left_semi")
     else:
         rows = hashed.where(F.col("row_hash") == F.lit(row_hash))

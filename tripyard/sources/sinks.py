@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators.joins import null_safe_match, prefixed
+from tripyard.operators.joins import broadcast_if_small, null_safe_match, prefixed
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -66,10 +66,10 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, path: str, key: lis
 
     stored = spark.read.parquet(path)
     touched = batch.select(*partition_by).distinct()
-    # The touched partitions are a few per batch; the semi-join prunes the
-    # stored table to them.
+    # The touched partitions are bounded by the table's partitions (months),
+    # counted before broadcasting; the semi-join prunes the stored table.
     stored_touched = stored.join(
-        F.broadcast(prefixed(touched, partition_by, "_part_")),
+        broadcast_if_small(prefixed(touched, partition_by, "_part_")),
         null_safe_match(partition_by, "_part_"),
         "left_semi",
     )
