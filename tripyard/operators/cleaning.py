@@ -7,7 +7,7 @@ of its rows, whichever monthly file they came in.
 
 Every identity-level decision is made by a grouped aggregate, which Spark
 pre-aggregates on the map side before the shuffle, and applied back to the
-rows with a semi-join on the identity. A hot identity therefore never has to
+rows with a hash join on the identity. A hot identity therefore never has to
 sit in one task's memory: its rows only stream past one aggregate row, and
 adaptive execution can split the skewed join partition.
 """
@@ -19,12 +19,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions import month_bucket, surrogate_key
 from tripyard.operators.dimensions import payment_enrich
-from tripyard.operators.joins import (
-    all_not_null,
-    null_safe_match,
-    plain_match,
-    prefixed,
-)
+from tripyard.operators.joins import all_not_null, plain_match, prefixed
 from tripyard.schemas import CLEAN_NAMES, IDENTITY_KEY, VOID_KEY
 
 _K = "_key_"
@@ -62,17 +57,35 @@ def fare_sign_profile(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*IDENTITY_KEY).agg(*_sign_flags(F.col("fare_amount")))
 
 
+def _with_identity_keys(trips: DataFrame) -> tuple[DataFrame, list[str]]:
+    """trips with the identity as one struct column, and that column's name.
+
+    A struct compares and groups NULL parts as equal, so plain equality on it
+    is NULL-safe. Grouping and joining on the same single column lets the
+    identity aggregate keep its hash partitioning into the join, so the
+    aggregate is never shuffled a second time.
+    """
+    return trips.withColumn("_identity", F.struct(*IDENTITY_KEY)), ["_identity"]
+
+
+def _surviving_identities(keyed: DataFrame, keys: list[str]) -> DataFrame:
+    """Identities that are not reversals, with their earliest non-NULL dropoff."""
+    return (
+        keyed.groupBy(*keys)
+        .agg(*_sign_flags(F.col("fare_amount")), F.min("dropoff_datetime").alias("_keep_dropoff"))
+        .where(~_is_voided())
+        .select(*keys, "_keep_dropoff")
+    )
+
+
 def drop_voided_trips(trips: DataFrame) -> DataFrame:
     """All rows of identities that do not hold both a positive and a negative fare.
 
     Judged by sign only: fares +10, -10 and +12 all go; a lone -10 stays.
     """
-    kept = fare_sign_profile(trips).where(~_is_voided()).select(*IDENTITY_KEY)
-    return trips.join(
-        prefixed(kept, IDENTITY_KEY, _K).hint(DATA_SIDE_JOIN),
-        null_safe_match(IDENTITY_KEY, _K),
-        "left_semi",
-    )
+    keyed, keys = _with_identity_keys(trips)
+    kept = _surviving_identities(keyed, keys).select(*keys)
+    return keyed.join(kept.hint(DATA_SIDE_JOIN), keys, "left_semi").select(*trips.columns)
 
 
 def earliest_dropoff(trips: DataFrame) -> DataFrame:
@@ -88,17 +101,20 @@ def keep_earliest_dropoff(trips: DataFrame) -> DataFrame:
     """Rows of non-voided identities whose dropoff equals the identity's earliest.
 
     Ties all stay, exact copies included; rows with a NULL dropoff never stay,
-    so an identity whose dropoffs are all NULL disappears.
+    so an identity whose dropoffs are all NULL disappears. Each identity has
+    one aggregate row, so the join on the identity repeats no trip row.
     """
-    winners = prefixed(
-        earliest_dropoff(trips).where(F.col("keep_dropoff_datetime").isNotNull()),
-        IDENTITY_KEY,
-        _K,
-    )
-    cond = null_safe_match(IDENTITY_KEY, _K) & (
-        F.col("dropoff_datetime") == F.col("keep_dropoff_datetime")
+    keyed, keys = _with_identity_keys(trips)
+    winners = _surviving_identities(keyed, keys)
+    # The earliest dropoff is the identity's minimum, so no dropoff of the
+    # identity lies below it and "at most" means "equal". Written as a range,
+    # the test stays a join condition rather than a join key, and the join
+    # keeps the aggregate's partitioning instead of shuffling it again.
+    return (
+        keyed.join(winners.hint(DATA_SIDE_JOIN), keys, "inner")
+        .where(F.col("dropoff_datetime") <= F.col("_keep_dropoff"))
+        .select(*trips.columns)
     )
-    return trips.join(winners.hint(DATA_SIDE_JOIN), cond, "left_semi")
 
 
 def flag_voided_trips(trips: DataFrame) -> DataFrame:
