@@ -94,3 +94,13 @@ def test_lone_reversals_are_negatives_without_a_positive_twin(spark):
             trip(vendor_id=4, fare="6.00")]
     got = cleaning.lone_reversals(trips_df(spark, rows)).collect()
     assert [(r.rows, str(r.fare_amount), str(r.total_amount)) for r in got] == [(1, "-4.000", "-5.000")]
+
+
+def test_identities_with_null_pickup_or_service_still_group(spark):
+    rows = [trip(pickup=None, fare="10.00"), trip(pickup=None, fare="-10.00"),
+            trip(pickup=None, vendor_id=2, dropoff="2019-10-01 10:10:00"),
+            trip(pickup=None, vendor_id=2, dropoff="2019-10-01 10:11:00"),
+            trip(taxi_type=None, vendor_id=3), trip(vendor_id=None, pickup_location_id=None)]
+    kept = cleaning.keep_earliest_dropoff(trips_df(spark, rows)).collect()
+    assert sorted((r.vendor_id or 0, r.dropoff_datetime.minute) for r in kept) == [(0, 10), (2, 10), (3, 10)]
+    assert cleaning.drop_voided_trips(trips_df(spark, rows)).count() == 4

@@ -5,6 +5,7 @@ import io
 from contextlib import redirect_stdout
 
 from tests.support import data_dir
+from tripyard import jobs
 from tripyard.operators import reports
 from tripyard.plans.models import TripModels
 
@@ -16,10 +17,12 @@ def plan(df) -> str:
     return out.getvalue()
 
 
-def test_period_filter_reaches_the_scan_and_prunes_yellow(spark):
-    m = TripModels(spark, data_dir("sf0.001"))
-    text = plan(reports.service_period_trip_count(m.fact_trips))
-    assert "PushedFilters" in text and "lpep_pickup_datetime,2019-10-01" in text.replace(" ", "")
+def test_period_filter_reaches_every_scan_and_prunes_yellow(spark):
+    text = plan(jobs.service_period_trip_count(spark, data_dir("sf0.001")))
+    green_scans = [b for b in text.split("\n\n") if "Scan parquet" in b and "green_tripdata" in b]
+    # Both the rows and the identity aggregate read only October 2019.
+    assert len(green_scans) >= 2
+    assert all("GreaterThanOrEqual(lpep_pickup_datetime,2019-10-01" in b for b in green_scans)
     assert "yellow_tripdata" not in text
 
 

@@ -37,6 +37,11 @@ def models(spark: SparkSession, folder: str) -> TripModels:
     return TripModels(spark, folder)
 
 
+def period_models(spark: SparkSession, folder: str, service: str, start: str, end: str) -> TripModels:
+    """Models restricted, before cleaning, to one service's pickups in [start, end)."""
+    return TripModels(spark, folder, reports.period_predicate(service, start, end))
+
+
 # Staging and union -------------------------------------------------------
 
 def stage_green(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,12 +173,14 @@ def monthly_grain_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_period_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Fact trips of green service picked up in October 2019 (half-open range)."""
-    return reports.service_period_filter(models(spark, folder).fact_trips)
+    m = period_models(spark, folder, reports.DEFAULT_SERVICE, reports.DEFAULT_START, reports.DEFAULT_END)
+    return reports.service_period_filter(m.fact_trips)
 
 
 def service_period_trip_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of green fact trips picked up in October 2019."""
-    return reports.service_period_trip_count(models(spark, folder).fact_trips)
+    m = period_models(spark, folder, reports.DEFAULT_SERVICE, reports.DEFAULT_START, reports.DEFAULT_END)
+    return reports.service_period_trip_count(m.fact_trips)
 
 
 def payment_type_trip_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,12 +200,14 @@ def fhv_trip_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_zone_from_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Green pickup zone with the highest 2020 revenue, re-aggregated from the monthly mart."""
-    return reports.top_zone_from_monthly(models(spark, folder).monthly_revenue)
+    m = period_models(spark, folder, "green", "2020-01-01", "2021-01-01")
+    return reports.top_zone_from_monthly(m.monthly_revenue)
 
 
 def top_zone_from_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Green pickup zone with the highest 2020 revenue, straight from the fact."""
-    return reports.top_zone_from_trips(models(spark, folder).fact_trips)
+    m = period_models(spark, folder, "green", "2020-01-01", "2021-01-01")
+    return reports.top_zone_from_trips(m.fact_trips)
 
 
 def top_zones_per_service_year(spark: SparkSession, folder: str) -> DataFrame:

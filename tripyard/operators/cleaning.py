@@ -57,17 +57,48 @@ def fare_sign_profile(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*IDENTITY_KEY).agg(*_sign_flags(F.col("fare_amount")))
 
 
-def _with_identity_keys(trips: DataFrame) -> tuple[DataFrame, list[str]]:
-    """trips with the identity as one struct column, and that column's name.
+def _keys_by_value(trips: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Identity key columns for rows whose service and pickup time are set.
+
+    Service and pickup time join by plain equality, so a predicate on them
+    (a period, a service) is inferred for the aggregate side too and reaches
+    its scan. Vendor and pickup zone may be NULL, so each becomes its value
+    with NULL replaced plus a NULL flag. The aggregate groups on exactly these
+    columns, so it keeps its hash partitioning into the join and is never
+    shuffled a second time.
+    """
+    keyed = trips
+    keys = ["taxi_type", "pickup_datetime"]
+    for c in ("vendor_id", "pickup_location_id"):
+        keyed = keyed.withColumn(f"_kv_{c}", F.coalesce(F.col(c), F.lit(0).cast("int"))).withColumn(
+            f"_kn_{c}", F.col(c).isNull()
+        )
+        keys += [f"_kv_{c}", f"_kn_{c}"]
+    return keyed, keys
+
+
+def _keys_by_struct(trips: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The identity as one struct column, for rows lacking a service or pickup time.
 
-    A struct compares and groups NULL parts as equal, so plain equality on it
-    is NULL-safe. Grouping and joining on the same single column lets the
-    identity aggregate keep its hash partitioning into the join, so the
-    aggregate is never shuffled a second time.
+    A struct compares and groups NULL parts as equal. Feeds promise a pickup
+    time, so this part is normally empty, and Parquet skips it by null counts.
     """
     return trips.withColumn("_identity", F.struct(*IDENTITY_KEY)), ["_identity"]
 
 
+def _per_identity(trips: DataFrame, rule) -> DataFrame:
+    """Apply an identity-level rule(keyed, keys) to trips, NULL parts grouping together.
+
+    Identities with a NULL service or pickup time can never share rows with
+    the others, so the two parts are judged apart and stacked.
+    """
+    has_plain_keys = F.col("taxi_type").isNotNull() & F.col("pickup_datetime").isNotNull()
+    lacks_plain_keys = F.col("taxi_type").isNull() | F.col("pickup_datetime").isNull()
+    main = rule(*_keys_by_value(trips.where(has_plain_keys)))
+    rest = rule(*_keys_by_struct(trips.where(lacks_plain_keys)))
+    return main.select(*trips.columns).unionByName(rest.select(*trips.columns))
+
+
 def _surviving_identities(keyed: DataFrame, keys: list[str]) -> DataFrame:
     """Identities that are not reversals, with their earliest non-NULL dropoff."""
     return (
@@ -83,9 +114,11 @@ def drop_voided_trips(trips: DataFrame) -> DataFrame:
 
     Judged by sign only: fares +10, -10 and +12 all go; a lone -10 stays.
     """
-    keyed, keys = _with_identity_keys(trips)
-    kept = _surviving_identities(keyed, keys).select(*keys)
-    return keyed.join(kept.hint(DATA_SIDE_JOIN), keys, "left_semi").select(*trips.columns)
+    def rule(keyed: DataFrame, keys: list[str]) -> DataFrame:
+        kept = _surviving_identities(keyed, keys).select(*keys)
+        return keyed.join(kept.hint(DATA_SIDE_JOIN), keys, "left_semi")
+
+    return _per_identity(trips, rule)
 
 
 def earliest_dropoff(trips: DataFrame) -> DataFrame:
@@ -104,17 +137,17 @@ def keep_earliest_dropoff(trips: DataFrame) -> DataFrame:
     so an identity whose dropoffs are all NULL disappears. Each identity has
     one aggregate row, so the join on the identity repeats no trip row.
     """
-    keyed, keys = _with_identity_keys(trips)
-    winners = _surviving_identities(keyed, keys)
-    # The earliest dropoff is the identity's minimum, so no dropoff of the
-    # identity lies below it and "at most" means "equal". Written as a range,
-    # the test stays a join condition rather than a join key, and the join
-    # keeps the aggregate's partitioning instead of shuffling it again.
-    return (
-        keyed.join(winners.hint(DATA_SIDE_JOIN), keys, "inner")
-        .where(F.col("dropoff_datetime") <= F.col("_keep_dropoff"))
-        .select(*trips.columns)
-    )
+    def rule(keyed: DataFrame, keys: list[str]) -> DataFrame:
+        winners = _surviving_identities(keyed, keys)
+        # The earliest dropoff is the identity's minimum, so no dropoff of the
+        # identity lies below it and "at most" means "equal". Written as a
+        # range, the test stays a join condition rather than a join key, and
+        # the join keeps the aggregate's partitioning.
+        return keyed.join(winners.hint(DATA_SIDE_JOIN), keys, "inner").where(
+            F.col("dropoff_datetime") <= F.col("_keep_dropoff")
+        )
+
+    return _per_identity(trips, rule)
 
 
 def flag_voided_trips(trips: DataFrame) -> DataFrame:

@@ -14,6 +14,16 @@ DEFAULT_START = "2019-10-01 00:00:00"
 DEFAULT_END = "2019-11-01 00:00:00"
 
 
+def period_predicate(service: str = DEFAULT_SERVICE, start: str = DEFAULT_START,
+                     end: str = DEFAULT_END):
+    """Service (trimmed, lower-cased) equal to service and pickup in [start, end)."""
+    return (
+        (normalize_label(F.col("taxi_type")) == service)
+        & (F.col("pickup_datetime") >= ntz(start))
+        & (F.col("pickup_datetime") < ntz(end))
+    )
+
+
 def service_period_filter(fact: DataFrame, service: str = DEFAULT_SERVICE,
                           start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Fact rows of one service picked up in the half-open range [start, end).
@@ -21,11 +31,7 @@ def service_period_filter(fact: DataFrame, service: str = DEFAULT_SERVICE,
     The time bounds are plain comparisons, so they reach the Parquet scan; the
     service label is compared trimmed and lower-cased.
     """
-    return fact.where(
-        (normalize_label(F.col("taxi_type")) == service)
-        & (F.col("pickup_datetime") >= ntz(start))
-        & (F.col("pickup_datetime") < ntz(end))
-    )
+    return fact.where(period_predicate(service, start, end))
 
 
 def service_period_trip_count(fact: DataFrame, service: str = DEFAULT_SERVICE,

@@ -32,11 +32,20 @@ def with_pickup_month(df: DataFrame) -> DataFrame:
 
 
 class TripModels:
-    """Lazily built models of one warehouse, from raw tables in `folder`."""
+    """Lazily built models of one warehouse, from raw tables in `folder`.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    identity_filter, if given, is a predicate on identity parts only (service,
+    pickup time, vendor, pickup zone). Cleaning judges each identity on its
+    own rows, so keeping whole identities before cleaning yields exactly the
+    clean rows that filtering afterwards would: a question about one service
+    and period then reads and cleans only that slice, on both sides of every
+    identity join.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, identity_filter=None):
         self.spark = spark
         self.folder = folder
+        self.identity_filter = identity_filter
         self.sources = TripSources.load(spark, folder)
 
     @cached_property
@@ -58,7 +67,8 @@ class TripModels:
 
     @cached_property
     def union_trips(self) -> DataFrame:
-        return staging.union_trips(self.stage_green, self.stage_yellow)
+        trips = staging.union_trips(self.stage_green, self.stage_yellow)
+        return trips if self.identity_filter is None else trips.where(self.identity_filter)
 
     @cached_property
     def union_trips_positional(self) -> DataFrame:
