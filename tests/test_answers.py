@@ -106,3 +106,50 @@ def test_quality_suite_and_build(spark):
     if fact_errors:
         assert built["monthly_revenue"].status == "skipped" and built["monthly_revenue"].row_count is None
     assert built["clean_trips"].row_count == TripModels(spark, folder).clean_trips.count()
+
+
+def _check_sql(check) -> str:
+    """One check's failure count, stated in plain SQL over the model CTEs."""
+    table, col = check.model, check.column
+    if check.check == "not_null":
+        return f"SELECT count(*) FROM {table} WHERE {col} IS NULL"
+    if check.check == "unique":
+        return (f"SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL "
+                f"GROUP BY {col} HAVING count(*) > 1)")
+    if check.check == "accepted_values":
+        values = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in check.values)
+        return (f"SELECT count(DISTINCT {col}) FROM {table} "
+                f"WHERE {col} IS NOT NULL AND {col} NOT IN ({values})")
+    return (f"SELECT count(*) FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN "
+            f"(SELECT {check.parent_field} FROM {check.parent} WHERE {check.parent_field} IS NOT NULL)")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_quality_suite_failures_match_sql(spark, scale):
+    from tripyard.operators import quality
+
+    folder = data_dir(scale)
+    got = {(r.model, r.column_name, r.check_name): (r.failures, r.status)
+           for r in jobs.run_quality_suite(spark, folder).collect()}
+    dims = (
+        ", dim_zones AS (SELECT CAST(LocationID AS INTEGER) AS location_id FROM zone_lookup)"
+        ", dim_vendors AS (SELECT DISTINCT vendor_id FROM union_trips WHERE vendor_id IS NOT NULL)"
+        ", dim_payment_type AS (SELECT CAST(payment_type AS INTEGER) AS payment_type_id FROM payment_type_lookup)"
+    )
+    for check in quality.WAREHOUSE_CHECKS:
+        sql = "WITH " + expected_sql.MODEL_CTES.strip() + dims + "\n" + _check_sql(check)
+        _, rows = duckdb_rows(folder, sql)
+        failures = rows[0][0]
+        status = "pass" if failures == 0 else check.severity
+        assert got[(check.model, check.column, check.check)] == (failures, status), check
+
+
+def test_raw_tables_load_with_their_row_counts(spark):
+    folder = data_dir("sf0.001")
+    first = {r.table_name: r.row_count for r in jobs.load_raw_tables(spark, folder, "raw_test").collect()}
+    again = {r.table_name: r.row_count for r in jobs.load_raw_tables(spark, folder, "raw_test").collect()}
+    m = TripModels(spark, folder)
+    expected = {"green_tripdata": m.sources.green.count(), "yellow_tripdata": m.sources.yellow.count(),
+                "fhv_tripdata": m.sources.fhv.count()}
+    assert first == again == expected
+    assert spark.table("raw_test.yellow_tripdata").count() == expected["yellow_tripdata"]
