@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from tripyard.session import build_session
+from tripyard.session import build_session, shared_dir
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +17,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="tripyard-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
@@ -26,6 +25,8 @@ def spark():
 @pytest.fixture()
 def scratch(spark):
     """A new folder under the session's shared folder, for one test."""
-    root = spark.conf.get("spark.checkpoint.dir")
+    root = shared_dir(spark)
+    if root.startswith("file:"):
+        root = "/" + root[len("file:"):].lstrip("/")
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix="test-", dir=root)

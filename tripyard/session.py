@@ -39,16 +39,16 @@ def build_session(master: str = "local[*]", app_name: str = "tripyard",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
-    Read from spark.checkpoint.dir. Only when the session names none, as in a
-    local test, a fresh folder is made and set as the session's checkpoint dir.
+    Read from spark.checkpoint.dir, or from a checkpoint folder already set on
+    the context. Only when neither exists, as in a local test, a fresh folder
+    is made and set as the context's checkpoint folder (the setting itself
+    cannot change once the session runs).
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
+    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    folder = tempfile.mkdtemp(prefix="tripyard-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripyard-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def warehouse_dir(spark: SparkSession, source_folder: str) -> str:
