@@ -153,3 +153,17 @@ def test_raw_tables_load_with_their_row_counts(spark):
                 "fhv_tripdata": m.sources.fhv.count()}
     assert first == again == expected
     assert spark.table("raw_test.yellow_tripdata").count() == expected["yellow_tripdata"]
+
+
+def test_models_published_as_views_answer_sql(spark):
+    folder = data_dir("sf0.001")
+    m = TripModels(spark, folder)
+    names = m.register_views(prefix="v_")
+    assert "v_fact_trips" in names
+    assert spark.sql("SELECT count(*) FROM v_fact_trips").first()[0] == m.fact_trips.count()
+    top = spark.sql("""
+        SELECT pickup_zone, CAST(sum(total_revenue) AS DECIMAL(38,3)) AS revenue_2020
+        FROM v_monthly_revenue
+        WHERE taxi_type = 'green' AND revenue_month >= DATE '2020-01-01' AND revenue_month < DATE '2021-01-01'
+        GROUP BY pickup_zone ORDER BY revenue_2020 DESC, pickup_zone LIMIT 1""").collect()
+    assert [tuple(r) for r in top] == [tuple(r) for r in jobs.top_zone_from_monthly(spark, folder).collect()]

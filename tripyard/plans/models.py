@@ -98,6 +98,23 @@ class TripModels:
     def monthly_revenue(self) -> DataFrame:
         return marts.monthly_revenue(self.fact_trips)
 
+    VIEW_MODELS = (
+        "stage_green", "stage_yellow", "stage_fhv", "union_trips", "dim_zones",
+        "dim_payment_type", "dim_vendors", "clean_trips", "fact_trips", "monthly_revenue",
+    )
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Publish every model as a temporary view, so SQL can query it by name.
+
+        A view stores no rows: each query over it is planned from the raw
+        tables like the DataFrame it names. Returns the view names.
+        """
+        names = []
+        for model in self.VIEW_MODELS:
+            getattr(self, model).createOrReplaceTempView(prefix + model)
+            names.append(prefix + model)
+        return names
+
     # Stored tables -----------------------------------------------------
 
     def path(self, name: str) -> str:
