@@ -57,46 +57,42 @@ def fare_sign_profile(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*IDENTITY_KEY).agg(*_sign_flags(F.col("fare_amount")))
 
 
-def _keys_by_value(trips: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Identity key columns for rows whose service and pickup time are set.
-
-    Service and pickup time join by plain equality, so a predicate on them
-    (a period, a service) is inferred for the aggregate side too and reaches
-    its scan. Vendor and pickup zone may be NULL, so each becomes its value
-    with NULL replaced plus a NULL flag. The aggregate groups on exactly these
-    columns, so it keeps its hash partitioning into the join and is never
-    shuffled a second time.
+# Stand-in values of NULL identity parts, by type; each comes with a NULL
+# flag, so a real zero never meets a NULL.
+_ZEROS = {
+    "int": ("0", "int"),
+    "bigint": ("0", "bigint"),
+    "string": ("", "string"),
+    "timestamp_ntz": ("1970-01-01 00:00:00", "timestamp_ntz"),
+}
+
+
+def _identity_keys(trips: DataFrame) -> tuple[DataFrame, list[str]]:
+    """trips with NULL-safe identity key columns, and their names.
+
+    A part that may be NULL becomes its value with NULL replaced plus a NULL
+    flag, so plain equality on the key columns groups and joins NULL parts
+    together; a part that cannot be NULL is used as it is. The aggregate
+    groups on exactly these columns, so it keeps its hash partitioning into
+    the join and is never shuffled a second time.
     """
-    keyed = trips
-    keys = ["taxi_type", "pickup_datetime"]
-    for c in ("vendor_id", "pickup_location_id"):
-        keyed = keyed.withColumn(f"_kv_{c}", F.coalesce(F.col(c), F.lit(0).cast("int"))).withColumn(
+    keyed, keys = trips, []
+    for c in IDENTITY_KEY:
+        field = trips.schema[c]
+        if not field.nullable:
+            keys.append(c)
+            continue
+        text, dtype = _ZEROS[field.dataType.simpleString()]
+        keyed = keyed.withColumn(f"_kv_{c}", F.coalesce(F.col(c), F.lit(text).cast(dtype))).withColumn(
             f"_kn_{c}", F.col(c).isNull()
         )
         keys += [f"_kv_{c}", f"_kn_{c}"]
     return keyed, keys
 
 
-def _keys_by_struct(trips: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The identity as one struct column, for rows lacking a service or pickup time.
-
-    A struct compares and groups NULL parts as equal. Feeds promise a pickup
-    time, so this part is normally empty, and Parquet skips it by null counts.
-    """
-    return trips.withColumn("_identity", F.struct(*IDENTITY_KEY)), ["_identity"]
-
-
 def _per_identity(trips: DataFrame, rule) -> DataFrame:
-    """Apply an identity-level rule(keyed, keys) to trips, NULL parts grouping together.
-
-    Identities with a NULL service or pickup time can never share rows with
-    the others, so the two parts are judged apart and stacked.
-    """
-    has_plain_keys = F.col("taxi_type").isNotNull() & F.col("pickup_datetime").isNotNull()
-    lacks_plain_keys = F.col("taxi_type").isNull() | F.col("pickup_datetime").isNull()
-    main = rule(*_keys_by_value(trips.where(has_plain_keys)))
-    rest = rule(*_keys_by_struct(trips.where(lacks_plain_keys)))
-    return main.select(*trips.columns).unionByName(rest.select(*trips.columns))
+    """Apply an identity-level rule(keyed, keys) to trips; NULL parts group together."""
+    return rule(*_identity_keys(trips)).select(*trips.columns)
 
 
 def _surviving_identities(keyed: DataFrame, keys: list[str]) -> DataFrame:
