@@ -167,3 +167,16 @@ def test_models_published_as_views_answer_sql(spark):
         WHERE taxi_type = 'green' AND revenue_month >= DATE '2020-01-01' AND revenue_month < DATE '2021-01-01'
         GROUP BY pickup_zone ORDER BY revenue_2020 DESC, pickup_zone LIMIT 1""").collect()
     assert [tuple(r) for r in top] == [tuple(r) for r in jobs.top_zone_from_monthly(spark, folder).collect()]
+
+
+def test_mart_totals_equal_fact_totals_and_green_unions_agree(spark):
+    folder = data_dir("odd")
+    m = TripModels(spark, folder)
+    fact = m.fact_trips.agg(F.count(F.lit(1)), F.sum("total_amount"), F.sum("passenger_count")).first()
+    mart = m.monthly_revenue.agg(F.sum("total_trips"), F.sum("total_revenue"), F.sum("total_passengers")).first()
+    assert tuple(fact) == tuple(mart)
+    diff = jobs.union_mode_revenue_diff(spark, folder).where(F.col("taxi_type") == "green").collect()
+    assert diff and all(r.difference == 0 for r in diff)
+    by_name = m.union_trips.where(F.col("taxi_type") == "green")
+    positional = m.union_trips_positional.where(F.col("taxi_type") == "green")
+    assert by_name.exceptAll(positional).count() == 0 and positional.exceptAll(by_name).count() == 0
