@@ -16,13 +16,17 @@ import zlib
 import numpy as np
 
 #: Words and parts kept per Python worker; a full memory is emptied, no text is shortened.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 800_000
 REMEMBERED_PARTS = 400_000
 #: Longer ones are encoded every time instead of being remembered.
 LONGEST_REMEMBERED = 40
 
 #: Marks that form one pre-token when they close a word; the apostrophe may open a contraction.
 MARKS = ".,;:!?%*&$#()[]{}<>=+-/|~^@\""
+#: How byte-level models spell a byte: printable ones as themselves, the others from U+0100 on.
+_PRINTABLE = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+SPELLING = {b: chr(b) for b in _PRINTABLE} | {
+    b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 SPACED_RUN = re.compile(r" [\t-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|"
                         r"[\t-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000] ")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -49,7 +53,7 @@ class Encoder:
     """Texts to little-endian id bytes of one tokenizer definition (the text of its JSON file)."""
 
     def __init__(self, definition: str, dtype: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
@@ -58,7 +62,6 @@ class Encoder:
         self.dtype = "<" + dtype
         self.normalize = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str
         self.cut = self.tokenizer.pre_tokenizer and self.tokenizer.pre_tokenizer.pre_tokenize_str
-        self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.merge = self.tokenizer.model.tokenize
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
@@ -75,23 +78,30 @@ class Encoder:
                 self.words[word] = ids
         return ids
 
+    def _plain(self, lead: str, piece: str) -> bytes | None:
+        """Ids of one word and its closing marks, by far the most frequent case; None for anything else."""
+        core = piece.rstrip(MARKS)
+        if not core.isalpha():
+            return None
+        if self.rule == "drop":
+            word = core.lower() if core.isascii() else self.normalize(core)
+        else:
+            word = core
+        if not core.isascii():
+            word = word.encode().decode("latin-1").translate(SPELLING)
+        ids = self._word(lead + word)
+        return ids + self._word(piece[len(core):]) if len(core) < len(piece) else ids
+
     def _part(self, part: str) -> bytes:
         """Ids of what stands between two spaces; the space before it belongs to it under "lead"."""
-        core = part.rstrip(MARKS)
-        if core.isalpha() and core.isascii():  # one word and its closing marks, by far the most frequent case
-            ids = self._word("Ġ" + core if self.rule == "lead" else core.lower())
-            if len(core) < len(part):
-                ids += self._word(part[len(core):])
-        else:
-            if self.rule == "lead":
-                part = " " + part
-            elif self.normalize:
-                part = self.normalize(part)
-            if core.isalpha() and len(core) == len(part.lstrip(" ")):
-                ids = self._word(self.spell(part)[0][0])
-            else:
-                ids = b"".join([self._word(w) for w, _ in self.cut(part)])
-        return ids
+        lead, line_break = (SPELLING[32], self._word(SPELLING[10])) if self.rule == "lead" else ("", b"")
+        first, *others = part.split("\n")
+        pieces = [self._plain(lead, first), *[self._plain("", piece) for piece in others]]
+        if None not in pieces:
+            return line_break.join(pieces)
+        if self.rule == "lead":
+            part = " " + part
+        return b"".join([self._word(w) for w, _ in self.cut(self.normalize(part) if self.normalize else part)])
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text; none for a null or empty one."""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripyard.llm import token_files
+from tripyard.llm import exact_dedup, language, line_dedup, packing, token_files
 from tripyard.llm.storage import new_folder, tokenizer_definition
 from tripyard.sources.tables import read_table
 
@@ -15,3 +16,29 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, folder, "documents"), files,
                                   tokenizer_definition("byte_bpe_50k.json"))
     return token_files.read_documents(spark, files, with_ids=False)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_definition("word_bpe_49k.json"))
+
+
+def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop repeated lines from all documents and report each document's lines and remaining text."""
+    cleaned = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped",
+                          F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents by equal text and mark the one of each group that stays."""
+    return exact_dedup.equal_texts(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document; a fifth of all documents, told by a checksum of doc_id, is never learned from."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = language.learn_languages(docs.where(~held_out))
+    return language.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
