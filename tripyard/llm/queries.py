@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import exact_dedup, language, line_dedup, packing, token_files
-from tripyard.llm.storage import new_folder, tokenizer_definition
+from tripyard.llm import exact_dedup, language, line_dedup, main_text, near_dedup, neighbours, packing, pieces, token_files
+from tripyard.llm.storage import new_folder, tokenizer_definition, tokenizer_path
 from tripyard.sources.tables import read_table
 
 
@@ -42,3 +42,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn_languages(docs.where(~held_out))
     return language.identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article text of all web pages."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share at least 0.8 of their runs of five words, and mark the one of each group to keep."""
+    return near_dedup.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 nearest embeddings of every twentieth embedding."""
+    return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents into pieces, decode them again, and report ids and whether the text came back."""
+    docs = read_table(spark, folder, "documents")
+    model = pieces.PieceModel.load(tokenizer_path("piece_bpe_32k.model"))
+    decoded = pieces.decode_ids(pieces.encode_texts(docs, model), model)
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids",
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -26,7 +26,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer file in `folder` (default: the folder in TOKENIZER_DIR)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
-    """The JSON text of a tokenizer file in `folder` (default: the folder in TOKENIZER_DIR)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+    """The JSON text of a tokenizer file."""
+    with open(tokenizer_path(name, folder), encoding="utf-8") as file:
         return file.read()
