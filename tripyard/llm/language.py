@@ -240,6 +240,8 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 1500) -> Language
     model = LanguageModel({
         lang: (np.frombuffer(b"".join(own["gram"]), "<u4").reshape(-1, ORDER), own["n"].to_numpy())
         for lang, own in counted.groupby("lang")})
+    if not model.languages:
+        return model
     held = sample.where(checked).select("text", "lang").where(F.col("lang").isin(model.languages))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
