@@ -3,7 +3,7 @@ import os
 
 from tripyard.schemas import RAW_FHV_COLUMNS, ZONE_SEED_COLUMNS
 from tripyard.sources.csv import read_seed_csv, read_trip_csv
-from tripyard.sources.drift import list_files, read_drifting_parquet
+from tripyard.sources.drift import read_drifting_parquet
 from tripyard.sources.landing import land_monthly_files, read_landed
 
 # Made-up for-hire records for the tests; the second file lists its columns in another order.
@@ -60,5 +60,5 @@ def test_drifting_parquet_widens_back_and_fills_missing(spark, scratch):
     b = spark.createDataFrame([(7.0,)], "PUlocationID double")
     a.coalesce(1).write.parquet(os.path.join(scratch, "a"))
     b.coalesce(1).write.parquet(os.path.join(scratch, "b"))
-    df = read_drifting_parquet(spark, list_files(spark, scratch), [("PUlocationID", "bigint"), ("extra", "double")])
+    df = read_drifting_parquet(spark, scratch, [("PUlocationID", "bigint"), ("extra", "double")])
     assert sorted(tuple(r) for r in df.collect()) == [(1, 2.5), (7, None)]

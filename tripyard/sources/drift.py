@@ -9,45 +9,36 @@ columns as NULL.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.schemas import data_type
+from tripyard.sources.files import group_files, list_files, open_file
 
 
-def list_files(spark: SparkSession, root: str, pattern: str = "*.parquet") -> list[str]:
-    """Paths of the files under root; only paths are listed, no content is read."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path")
-        .orderBy("path")
-    )
-    return [r["path"] for r in files.collect()]
+def read_columns(path: str) -> str:
+    """Names and types of a Parquet file's columns, from its footer, as a JSON list."""
+    import pyarrow.parquet as pq
 
+    with open_file(path) as file:
+        return json.dumps([(f.name, str(f.type)) for f in pq.read_schema(file)])
 
-def read_drifting_parquet(spark: SparkSession, paths: list[str],
+
+def read_drifting_parquet(spark: SparkSession, paths: str | list[str],
                           columns: list[tuple[str, str]]) -> DataFrame:
-    """Rows of all files, columns aligned by name and cast to the declared types.
+    """Rows of all Parquet files under paths, columns aligned by name and cast to the declared types.
 
     Casting a widened column back (a double holding whole numbers to bigint)
-    keeps every value. Only file footers are read to group the files.
+    keeps every value. Tasks read the footers that group the files.
     """
-    groups: dict[tuple, list[str]] = {}
-    for path in paths:
-        schema = spark.read.parquet(path).schema
-        key = tuple((f.name.lower(), f.dataType.simpleString()) for f in schema.fields)
-        groups.setdefault(key, []).append(path)
     parts = []
-    for key, group_paths in groups.items():
-        present = {name for name, _ in key}
-        df = spark.read.parquet(*group_paths)
+    for kind, files in group_files(list_files(spark, paths, "*.parquet"), read_columns).items():
+        present = {name.lower() for name, _ in json.loads(kind)}
         parts.append(
-            df.select(*[
+            spark.read.parquet(*files).select(*[
                 (F.col(name) if name.lower() in present else F.lit(None)).cast(data_type(dtype)).alias(name)
                 for name, dtype in columns
             ])
