@@ -17,7 +17,7 @@ from tripyard import schemas
 from tripyard.functions import month_bucket
 from tripyard.operators import cleaning, dimensions, marts, staging
 from tripyard.session import warehouse_dir
-from tripyard.sources.sinks import read_back, replace_table
+from tripyard.sources.sinks import read_back, replace_table, table_exists
 from tripyard.sources.tables import TripSources
 
 # Stored trip tables are partitioned by service and pickup month: every
@@ -46,7 +46,7 @@ class TripModels:
         self.spark = spark
         self.folder = folder
         self.identity_filter = identity_filter
-        self.sources = TripSources.load(spark, folder)
+        self.sources = TripSources(spark, folder)
 
     @cached_property
     def target(self) -> str:
@@ -134,10 +134,21 @@ class TripModels:
     def write_monthly_revenue(self, fact: DataFrame | None = None) -> DataFrame:
         """Replace the stored monthly mart, built from `fact` or the lazy fact."""
         mart = self.monthly_revenue if fact is None else marts.monthly_revenue(fact)
-        # The mart holds one row per month, zone and service: a few files suffice.
-        replace_table(mart.coalesce(8), self.path("monthly_revenue"))
+        replace_table(mart, self.path("monthly_revenue"))
         return self.stored("monthly_revenue", mart)
 
+    def stored_fact(self) -> DataFrame:
+        """The trip fact as stored, left as it is; built and stored first if absent."""
+        if not table_exists(self.spark, self.path("fact_trips")):
+            return self.write_fact_trips()
+        return self.stored("fact_trips", self.fact_trips, _MONTH_PARTITION)
+
+    def stored_mart(self) -> DataFrame:
+        """The monthly mart as stored, left as it is; built from the stored fact first if absent."""
+        if not table_exists(self.spark, self.path("monthly_revenue")):
+            return self.write_monthly_revenue(self.stored_fact())
+        return self.stored("monthly_revenue", self.monthly_revenue)
+
     def write_small(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a small stored table (a dimension); return it as stored."""
         replace_table(df.coalesce(1), self.path(name))

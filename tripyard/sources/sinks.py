@@ -9,12 +9,13 @@ overwritten while they are being read.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators.joins import broadcast_if_small, null_safe_match, prefixed
+from tripyard.operators.joins import null_safe_match, prefixed
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -29,8 +30,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write df as the whole table at path, replacing every old partition."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Write df as the whole table at path, replacing every old partition.
+
+    Rows are gathered by partition first, in tasks of even size, so that a
+    partition holds a few large files instead of one from every task.
+    """
+    writer = df.hint("rebalance", *(partition_by or [])).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -55,35 +60,41 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, path: str, key: lis
     Each key must live in one partition (the partition columns depend on the
     key). Only partitions the batch touches are rewritten: their merged rows
     are written to a staging folder first, then swapped in with a dynamic
-    partition overwrite. The first run simply creates the table. Repeating a
+    partition overwrite; the staging folder is deleted at the end. The first run simply creates the table. Repeating a
     merge with the same batch leaves the table unchanged.
     """
     if not table_exists(spark, path):
-        batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            *partition_by
-        ).parquet(path)
+        replace_table(batch, path, partition_by)
         return spark.read.parquet(path)
 
-    stored = spark.read.parquet(path)
-    touched = batch.select(*partition_by).distinct()
-    # The touched partitions are bounded by the table's partitions (months),
-    # counted before broadcasting; the semi-join prunes the stored table.
-    stored_touched = stored.join(
-        broadcast_if_small(prefixed(touched, partition_by, "_part_")),
-        null_safe_match(partition_by, "_part_"),
-        "left_semi",
-    )
-    batch_keys = prefixed(batch.select(*key).distinct(), key, "_key_")
-    kept = stored_touched.join(batch_keys, null_safe_match(key, "_key_"), "left_anti")
-    merged = kept.unionByName(batch.select(*stored.columns))
     staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    spark.read.parquet(staging).select(*stored.columns).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(*partition_by).parquet(path)
+    try:
+        # The batch is computed once; its few partition values then prune the stored table by name.
+        replace_table(batch, f"{staging}/batch", partition_by)
+        fresh = spark.read.schema(batch.schema).parquet(f"{staging}/batch")
+        touched = fresh.select(*partition_by).distinct().collect()
+        if not touched:
+            return spark.read.parquet(path)
+        stored = spark.read.parquet(path)
+        inside = reduce(lambda a, b: a | b, [
+            reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(row[c])) for c in partition_by]) for row in touched])
+        batch_keys = prefixed(fresh.select(*key).distinct(), key, "_key_")
+        kept = stored.where(inside).join(batch_keys, null_safe_match(key, "_key_"), "left_anti")
+        replace_table(kept.unionByName(fresh.select(*stored.columns)), f"{staging}/merged", partition_by)
+        merged = spark.read.schema(stored.schema).parquet(f"{staging}/merged").select(*stored.columns)
+        merged.hint("rebalance", *partition_by).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    finally:
+        remove_folder(spark, staging)
     return spark.read.parquet(path)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made in this run, in whatever store it is."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
 class ContractError(ValueError):
     """A table's columns do not match its declared contract."""
 

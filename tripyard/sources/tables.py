@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard import schemas
+from tripyard.sources.sinks import table_exists
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,25 +15,40 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-@dataclass
 class TripSources:
-    """The raw trip tables and lookups a warehouse is built from."""
-
-    green: DataFrame
-    yellow: DataFrame
-    fhv: DataFrame
-    zones: DataFrame
-    payments: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TripSources":
-        return cls(
-            green=read_table(spark, folder, schemas.RAW_TABLES["green"]),
-            yellow=read_table(spark, folder, schemas.RAW_TABLES["yellow"]),
-            fhv=read_table(spark, folder, schemas.RAW_TABLES["fhv"]),
-            zones=read_table(spark, folder, schemas.ZONE_TABLE),
-            payments=read_table(spark, folder, schemas.PAYMENT_TABLE),
-        )
+    """The raw trip tables and lookups a warehouse is built from, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    @cached_property
+    def green(self) -> DataFrame:
+        return self.raw_table("green")
+
+    @cached_property
+    def yellow(self) -> DataFrame:
+        return self.raw_table("yellow")
+
+    @cached_property
+    def fhv(self) -> DataFrame:
+        return self.raw_table("fhv")
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        return read_table(self.spark, self.folder, schemas.ZONE_TABLE)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return read_table(self.spark, self.folder, schemas.PAYMENT_TABLE)
+
+    def raw_table(self, service: str) -> DataFrame:
+        return read_table(self.spark, self.folder, schemas.RAW_TABLES[service])
 
     def raw(self, service: str) -> DataFrame:
-        return {"green": self.green, "yellow": self.yellow, "fhv": self.fhv}[service]
+        return {"green": lambda: self.green, "yellow": lambda: self.yellow, "fhv": lambda: self.fhv}[service]()
+
+    def present(self) -> dict[str, DataFrame | None]:
+        """The raw table of each service, None where the folder has none."""
+        return {service: self.raw(service) if table_exists(self.spark, f"{self.folder.rstrip('/')}/{name}.parquet") else None
+                for service, name in schemas.RAW_TABLES.items()}
