@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions import trip_duration_minutes
+from tripyard.functions import surrogate_key, trip_duration_minutes
 
 from tripyard.operators import (
     approx,
@@ -27,6 +27,7 @@ from tripyard.operators import (
 )
 from tripyard.plans import warehouse
 from tripyard.plans.models import TripModels, raw_with_pickup
+from tripyard.schemas import IDENTITY_KEY
 from tripyard.session import warehouse_dir
 from tripyard.sources import landing
 from tripyard.sources.sinks import publish_table
@@ -167,8 +168,8 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_grain_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Grain check of the monthly mart as stored."""
-    return marts.monthly_grain_check(models(spark, folder).write_monthly_revenue())
+    """Grain check of the monthly mart as stored, which is built only if there is none."""
+    return marts.monthly_grain_check(models(spark, folder).stored_mart())
 
 
 def service_period_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,6 +226,33 @@ def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return marts.payment_mix_by_month(models(spark, folder).fact_trips)
 
 
+def airport_trip_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue of trips from or to an airport, per service and month."""
+    m = models(spark, folder)
+    return marts.airport_trip_revenue(m.fact_trips, m.sources.zones)
+
+
+def vendor_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of trips per vendor, service and month."""
+    return marts.vendor_monthly_share(models(spark, folder).fact_trips)
+
+
+def revenue_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pickup zone's months of 2020 compared with those of 2019."""
+    return marts.revenue_year_over_year(models(spark, folder).monthly_revenue)
+
+
+def voided_trip_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing voided trips discards, per trip."""
+    return cleaning.voided_trip_balance(models(spark, folder).union_trips)
+
+
+def report_from_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Four report questions answered from the stored fact and mart, which are built only if absent."""
+    m = models(spark, folder)
+    return reports.warehouse_report(m.stored_fact(), m.stored_mart(), m.stage_fhv)
+
+
 def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue between pickup and dropoff zones per service and month."""
     return marts.zone_pair_flows(models(spark, folder).fact_trips)
@@ -250,13 +278,8 @@ def void_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per service at each cleaning stage, down to distinct trips."""
     m = models(spark, folder)
-    staged = m.union_trips
     return profiles.cleaning_funnel(
-        {"green": m.sources.green, "yellow": m.sources.yellow},
-        staged,
-        cleaning.drop_voided_trips(staged),
-        m.clean_trips,
-    )
+        {"green": m.sources.green, "yellow": m.sources.yellow}, cleaning.cleaning_counts(m.union_trips))
 
 
 def lone_reversals(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,19 +326,28 @@ def duplicate_id_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_lookup(spark: SparkSession, folder: str, trip_id: str | None = None) -> DataFrame:
     """Rows of one trip id; by default the most repeated id of the fact."""
-    fact = models(spark, folder).fact_trips
-    wanted = trip_id if trip_id is not None else duplicates.most_repeated(fact, "trip_id")
-    return duplicates.trip_lookup(fact, wanted)
+    m = models(spark, folder)
+    if trip_id is None:
+        trip_id = _single(duplicates.most_repeated(m.fact_trips, "trip_id"))
+    # A trip id names one identity, so all other rows can go before cleaning.
+    own = surrogate_key(m.union_trips.schema, IDENTITY_KEY) == F.lit(trip_id)
+    return duplicates.trip_lookup(TripModels(spark, folder, own).fact_trips, trip_id)
 
 
 def fingerprint_lookup(spark: SparkSession, folder: str, row_hash: str | None = None) -> DataFrame:
     """Uncleaned rows of one fingerprint; by default the most repeated one."""
     trips = models(spark, folder).union_trips
     if row_hash is None:
-        row_hash = duplicates.most_repeated(duplicates.with_fingerprint(trips), "row_hash")
+        row_hash = _single(duplicates.most_repeated(duplicates.with_fingerprint(trips), "row_hash"))
     return duplicates.fingerprint_lookup(trips, row_hash)
 
 
+def _single(df: DataFrame) -> str | None:
+    """The value of a table of at most one row and one column."""
+    row = df.first()
+    return row[0] if row else None
+
+
 # Checks ----------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,8 +457,7 @@ def load_raw_tables(spark: SparkSession, folder: str, namespace: str = "raw") ->
 
     The trip tables in `folder` are the landed months of each service.
     """
-    src = models(spark, folder).sources
     location = f"{warehouse_dir(spark, folder)}/{namespace}.db"
     return landing.load_raw_tables(
-        spark, {"green": src.green, "yellow": src.yellow, "fhv": src.fhv}, namespace, location
+        spark, models(spark, folder).sources.present(), namespace, location
     )

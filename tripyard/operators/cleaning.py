@@ -5,11 +5,12 @@ repeat trips: a reversal repeats a trip with negated charges, and a resent
 record repeats it with a later dropoff. Cleaning judges each identity over all
 of its rows, whichever monthly file they came in.
 
-Every identity-level decision is made by a grouped aggregate, which Spark
-pre-aggregates on the map side before the shuffle, and applied back to the
-rows with a hash join on the identity. A hot identity therefore never has to
-sit in one task's memory: its rows only stream past one aggregate row, and
-adaptive execution can split the skewed join partition.
+A grouped aggregate, which every task begins before the shuffle, finds the few
+identities that need a decision: those with charges and reversals, and those
+whose dropoffs differ. Only they are joined back to the rows. The aggregate
+groups on the identity as it is and the join compares it NULL-safely, so both
+sides of the join get a shuffle of their own and adaptive execution can split
+the rows of a hot identity between tasks.
 """
 
 from __future__ import annotations
@@ -19,18 +20,11 @@ from pyspark.sql import functions as F
 
 from tripyard.functions import month_bucket, surrogate_key
 from tripyard.operators.dimensions import payment_enrich
-from tripyard.operators.joins import all_not_null, plain_match, prefixed
+from tripyard.operators.joins import all_not_null, null_safe_match, prefixed
 from tripyard.schemas import CLEAN_NAMES, IDENTITY_KEY, VOID_KEY
 
 _K = "_key_"
 
-# Per-identity aggregates hold about one row per trip, so they are never
-# broadcast: each side is hash-partitioned on the identity and the aggregate
-# side builds a per-task hash table. Adaptive execution can still split a
-# skewed partition of the trip side.
-DATA_SIDE_JOIN = "shuffle_hash"
-
-
 def _sign_flags(fare: Column) -> list[Column]:
     """0/1 flags for a positive and a negative fare; zero and NULL set neither."""
     return [
@@ -57,52 +51,8 @@ def fare_sign_profile(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*IDENTITY_KEY).agg(*_sign_flags(F.col("fare_amount")))
 
 
-# Stand-in values of NULL identity parts, by type; each comes with a NULL
-# flag, so a real zero never meets a NULL.
-_ZEROS = {
-    "int": ("0", "int"),
-    "bigint": ("0", "bigint"),
-    "string": ("", "string"),
-    "timestamp_ntz": ("1970-01-01 00:00:00", "timestamp_ntz"),
-}
-
-
-def _identity_keys(trips: DataFrame) -> tuple[DataFrame, list[str]]:
-    """trips with NULL-safe identity key columns, and their names.
-
-    A part that may be NULL becomes its value with NULL replaced plus a NULL
-    flag, so plain equality on the key columns groups and joins NULL parts
-    together; a part that cannot be NULL is used as it is. The aggregate
-    groups on exactly these columns, so it keeps its hash partitioning into
-    the join and is never shuffled a second time.
-    """
-    keyed, keys = trips, []
-    for c in IDENTITY_KEY:
-        field = trips.schema[c]
-        if not field.nullable:
-            keys.append(c)
-            continue
-        text, dtype = _ZEROS[field.dataType.simpleString()]
-        keyed = keyed.withColumn(f"_kv_{c}", F.coalesce(F.col(c), F.lit(text).cast(dtype))).withColumn(
-            f"_kn_{c}", F.col(c).isNull()
-        )
-        keys += [f"_kv_{c}", f"_kn_{c}"]
-    return keyed, keys
-
-
-def _per_identity(trips: DataFrame, rule) -> DataFrame:
-    """Apply an identity-level rule(keyed, keys) to trips; NULL parts group together."""
-    return rule(*_identity_keys(trips)).select(*trips.columns)
-
-
-def _surviving_identities(keyed: DataFrame, keys: list[str]) -> DataFrame:
-    """Identities that are not reversals, with their earliest non-NULL dropoff."""
-    return (
-        keyed.groupBy(*keys)
-        .agg(*_sign_flags(F.col("fare_amount")), F.min("dropoff_datetime").alias("_keep_dropoff"))
-        .where(~_is_voided())
-        .select(*keys, "_keep_dropoff")
-    )
+def _voided_identities(trips: DataFrame) -> DataFrame:
+    return prefixed(fare_sign_profile(trips).where(_is_voided()).select(*IDENTITY_KEY), IDENTITY_KEY, _K)
 
 
 def drop_voided_trips(trips: DataFrame) -> DataFrame:
@@ -110,11 +60,7 @@ def drop_voided_trips(trips: DataFrame) -> DataFrame:
 
     Judged by sign only: fares +10, -10 and +12 all go; a lone -10 stays.
     """
-    def rule(keyed: DataFrame, keys: list[str]) -> DataFrame:
-        kept = _surviving_identities(keyed, keys).select(*keys)
-        return keyed.join(kept.hint(DATA_SIDE_JOIN), keys, "left_semi")
-
-    return _per_identity(trips, rule)
+    return trips.join(_voided_identities(trips), null_safe_match(IDENTITY_KEY, _K), "left_anti")
 
 
 def earliest_dropoff(trips: DataFrame) -> DataFrame:
@@ -130,20 +76,21 @@ def keep_earliest_dropoff(trips: DataFrame) -> DataFrame:
     """Rows of non-voided identities whose dropoff equals the identity's earliest.
 
     Ties all stay, exact copies included; rows with a NULL dropoff never stay,
-    so an identity whose dropoffs are all NULL disappears. Each identity has
-    one aggregate row, so the join on the identity repeats no trip row.
+    so an identity whose dropoffs are all NULL disappears. Identities that are
+    not voided and have one dropoff throughout need no look-up.
     """
-    def rule(keyed: DataFrame, keys: list[str]) -> DataFrame:
-        winners = _surviving_identities(keyed, keys)
-        # The earliest dropoff is the identity's minimum, so no dropoff of the
-        # identity lies below it and "at most" means "equal". Written as a
-        # range, the test stays a join condition rather than a join key, and
-        # the join keeps the aggregate's partitioning.
-        return keyed.join(winners.hint(DATA_SIDE_JOIN), keys, "inner").where(
-            F.col("dropoff_datetime") <= F.col("_keep_dropoff")
-        )
-
-    return _per_identity(trips, rule)
+    dropoff = F.col("dropoff_datetime")
+    special = (
+        trips.groupBy(*IDENTITY_KEY)
+        .agg(*_sign_flags(F.col("fare_amount")), F.min(dropoff).alias("_earliest"), F.max(dropoff).alias("_latest"))
+        .where(_is_voided() | (F.col("_earliest") < F.col("_latest")))
+        .select(*IDENTITY_KEY, F.when(~_is_voided(), F.col("_earliest")).alias("_keep"), F.lit(True).alias("_special"))
+    )
+    return (
+        trips.join(prefixed(special, IDENTITY_KEY, _K), null_safe_match(IDENTITY_KEY, _K), "left")
+        .where(dropoff.isNotNull() & (F.col("_special").isNull() | (dropoff == F.col("_keep"))))
+        .select(*trips.columns)
+    )
 
 
 def flag_voided_trips(trips: DataFrame) -> DataFrame:
@@ -152,17 +99,17 @@ def flag_voided_trips(trips: DataFrame) -> DataFrame:
     The group leaves the service out and compares by plain equality, so a row
     with a NULL in any of the seven columns gets a NULL flag.
     """
-    groups = (
+    voided = (
         trips.where(all_not_null(VOID_KEY))
         .groupBy(*VOID_KEY)
         .agg(*_sign_flags(F.col("fare_amount")))
+        .where(_is_voided())
+        .select(*VOID_KEY, F.lit(True).alias("_void"))
     )
-    flagged = trips.join(
-        prefixed(groups, VOID_KEY, _K).hint(DATA_SIDE_JOIN), plain_match(VOID_KEY, _K), "left"
-    )
+    flagged = trips.join(prefixed(voided, VOID_KEY, _K), null_safe_match(VOID_KEY, _K), "left")
     return flagged.select(
         *[F.col(c) for c in trips.columns],
-        F.when(all_not_null(VOID_KEY), _is_voided()).alias("is_void"),
+        F.when(all_not_null(VOID_KEY), F.coalesce(F.col("_void"), F.lit(False))).alias("is_void"),
     )
 
 
@@ -219,28 +166,55 @@ def void_rate_by_month(trips: DataFrame) -> DataFrame:
     )
 
 
+def voided_trip_balance(trips: DataFrame) -> DataFrame:
+    """Per voided identity: its rows, charges and reversals, and the money that its removal discards."""
+    fare, total = F.col("fare_amount"), F.col("total_amount")
+    return (
+        trips.groupBy(*IDENTITY_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("trip_rows"),
+            F.count_if(fare > 0).alias("charge_rows"),
+            F.count_if(fare < 0).alias("reversal_rows"),
+            F.sum(fare).cast("decimal(38,3)").alias("net_fare"),
+            F.sum(total).cast("decimal(38,3)").alias("net_total"),
+        )
+        .where((F.col("charge_rows") > 0) & (F.col("reversal_rows") > 0))
+        .select("vendor_id", "pickup_datetime", "pickup_location_id", "taxi_type", "trip_rows", "charge_rows",
+                "reversal_rows", "net_fare", "net_total")
+    )
+
+
+def cleaning_counts(trips: DataFrame) -> DataFrame:
+    """Per service: staged rows, rows left after void removal, clean rows and distinct trips, from one aggregate."""
+    dropoffs = trips.groupBy(*IDENTITY_KEY, "dropoff_datetime").agg(
+        *_sign_flags(F.col("fare_amount")), F.count(F.lit(1)).alias("n"))
+    first = F.min(F.when(F.col("dropoff_datetime").isNotNull(), F.struct("dropoff_datetime", "n")))
+    identities = dropoffs.groupBy(*IDENTITY_KEY).agg(
+        F.max("has_positive").alias("has_positive"), F.max("has_negative").alias("has_negative"),
+        F.sum("n").alias("n"), first["n"].alias("clean"))
+    kept = ~_is_voided()
+    return identities.groupBy("taxi_type").agg(
+        F.sum("n").alias("staged_rows"),
+        F.sum(F.when(kept, F.col("n"))).alias("after_void_rows"),
+        F.sum(F.when(kept, F.col("clean"))).alias("clean_rows"),
+        F.count_if(kept & F.col("clean").isNotNull()).alias("distinct_trips"),
+    )
+
 
 def lone_reversals(trips: DataFrame) -> DataFrame:
     """Per pickup month and service: negative-fare rows that cleaning keeps.
 
     A reversal normally shares its identity with the positive original and
     both vanish. A negative fare whose identity holds no positive fare has no
-    twin to cancel, so it stays in the clean trips and lowers revenue. Month
-    and service are parts of the identity, so one identity aggregate rolls
-    up directly, with no join back to the rows.
+    twin to cancel, so it stays in the clean trips and lowers revenue, unless
+    it goes for a later or missing dropoff.
     """
-    negative = F.col("fare_amount") < 0
-    per_identity = trips.groupBy(*IDENTITY_KEY).agg(
-        *_sign_flags(F.col("fare_amount")),
-        F.count_if(negative).alias("rows"),
-        F.sum(F.when(negative, F.col("fare_amount"))).alias("fare_amount"),
-        F.sum(F.when(negative, F.col("total_amount"))).alias("total_amount"),
-    )
     return (
-        per_identity.where((F.col("has_negative") == 1) & (F.col("has_positive") == 0))
+        keep_earliest_dropoff(trips)
+        .where(F.col("fare_amount") < 0)
         .groupBy(month_bucket(F.col("pickup_datetime")).alias("month"), "taxi_type")
         .agg(
-            F.sum("rows").cast("bigint").alias("rows"),
+            F.count(F.lit(1)).alias("rows"),
             F.sum("fare_amount").cast("decimal(38,3)").alias("fare_amount"),
             F.sum("total_amount").cast("decimal(38,3)").alias("total_amount"),
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import row_fingerprint
-from tripyard.operators.joins import broadcast_if_small, plain_match, prefixed
+from tripyard.operators.joins import plain_match, prefixed
 from tripyard.schemas import DUPLICATE_KEY, FINGERPRINT_COLUMNS
 
 _K = "_key_"
@@ -92,32 +92,15 @@ def duplicate_id_details(fact: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def trip_lookup(fact: DataFrame, trip_id) -> DataFrame:
-    """Every fact row of one trip id, by total_amount descending then pickup time.
-
-    trip_id is a 32-character hex text, or a one-column DataFrame of ids to
-    look up (for example the most repeated id), matched by a semi-join.
-    """
-    if isinstance(trip_id, DataFrame):
-        ids = broadcast_if_small(trip_id.select(F.col(trip_id.columns[0]).alias("_key_trip_id")))
-        rows = fact.join(ids, F.col("trip_id") == F.col("_key_trip_id"), "left_semi")
-    else:
-        rows = fact.where(F.col("trip_id") == F.lit(trip_id))
-    return rows.orderBy(F.desc_nulls_last("total_amount"), F.asc_nulls_last("pickup_datetime"))
+def trip_lookup(fact: DataFrame, trip_id: str) -> DataFrame:
+    """Every fact row of one trip id (32 hex digits), by total_amount descending then pickup time."""
+    return fact.where(F.col("trip_id") == F.lit(trip_id)).orderBy(
+        F.desc_nulls_last("total_amount"), F.asc_nulls_last("pickup_datetime"))
 
 
-def fingerprint_lookup(trips: DataFrame, row_hash) -> DataFrame:
-    """Uncleaned rows carrying one content fingerprint, row_hash first, by pickup time.
-
-    row_hash is a hex text or a one-column DataFrame of fingerprints.
-    """
-    hashed = with_fingerprint(trips)
-    if isinstance(row_hash, DataFrame):
-        wanted = broadcast_if_small(row_hash.select(F.col(row_hash.columns[0]).alias("_key_row_hash")))
-        rows = hashed.join(wanted, F.col("row_hash") == F.col("_key_row_hash"), "left_semi")
-    else:
-        rows = hashed.where(F.col("row_hash") == F.lit(row_hash))
-    return rows.orderBy(F.asc_nulls_last("pickup_datetime"))
+def fingerprint_lookup(trips: DataFrame, row_hash: str) -> DataFrame:
+    """Uncleaned rows carrying one content fingerprint, row_hash first, by pickup time."""
+    return with_fingerprint(trips).where(F.col("row_hash") == F.lit(row_hash)).orderBy(F.asc_nulls_last("pickup_datetime"))
 
 
 def most_repeated(table: DataFrame, column: str) -> DataFrame:

@@ -574,20 +574,11 @@ JOIN (
 ) p ON n.month IS NOT DISTINCT FROM p.month AND n.taxi_type = p.taxi_type
 """)
 LONE_REVERSALS_SQL = with_models("""
-SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, taxi_type,
-  CAST(sum(n) AS BIGINT) AS rows,
-  CAST(sum(fare) AS DECIMAL(38,3)) AS fare_amount,
-  CAST(sum(total) AS DECIMAL(38,3)) AS total_amount
-FROM (
-  SELECT vendor_id, pickup_datetime, pickup_location_id, taxi_type,
-    count(*) FILTER (WHERE fare_amount < 0) AS n,
-    sum(fare_amount) FILTER (WHERE fare_amount < 0) AS fare,
-    sum(total_amount) FILTER (WHERE fare_amount < 0) AS total
-  FROM union_trips
-  GROUP BY vendor_id, pickup_datetime, pickup_location_id, taxi_type
-  HAVING count(*) FILTER (WHERE fare_amount < 0) > 0
-     AND count(*) FILTER (WHERE fare_amount > 0) = 0
-)
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, taxi_type, count(*) AS rows,
+  CAST(sum(fare_amount) AS DECIMAL(38,3)) AS fare_amount,
+  CAST(sum(total_amount) AS DECIMAL(38,3)) AS total_amount
+FROM clean_trips
+WHERE fare_amount < 0
 GROUP BY 1, 2
 """)
 ZONE_HOURLY_PICKUPS_SQL = with_models("""
@@ -596,3 +587,42 @@ SELECT taxi_type, pickup_location_id, pickup_zone, CAST(hour(pickup_datetime) AS
 FROM fact_trips
 GROUP BY 1, 2, 3, 4
 """)
+AIRPORT_TRIP_REVENUE_SQL = with_models("""
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, taxi_type, count(*) AS trips,
+  CAST(sum(total_amount) AS DECIMAL(38,3)) AS revenue
+FROM fact_trips
+WHERE pickup_location_id IN (SELECT LocationID FROM zone_lookup WHERE service_zone = 'Airports')
+   OR dropoff_location_id IN (SELECT LocationID FROM zone_lookup WHERE service_zone = 'Airports')
+GROUP BY 1, 2
+""")
+VENDOR_MONTHLY_SHARE_SQL = with_models("""
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, taxi_type,
+  CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.' WHEN 4 THEN 'Unknown/Other' END
+    AS vendor_name,
+  count(*) AS trips,
+  count(*) / sum(count(*)) OVER (PARTITION BY CAST(date_trunc('month', pickup_datetime) AS DATE), taxi_type) AS trip_share
+FROM fact_trips
+GROUP BY 1, 2, 3
+""")
+REVENUE_YEAR_OVER_YEAR_SQL = with_models("""
+SELECT *, revenue_2020 - revenue_2019 AS revenue_change,
+  CAST(revenue_2020 - revenue_2019 AS DOUBLE) / nullif(CAST(revenue_2019 AS DOUBLE), 0) AS change_ratio
+FROM (
+  SELECT taxi_type, pickup_location_id, CAST(month(revenue_month) AS INTEGER) AS month, any_value(pickup_zone) AS pickup_zone,
+    CAST(coalesce(sum(total_trips) FILTER (WHERE year(revenue_month) = 2019), 0) AS BIGINT) AS trips_2019,
+    CAST(coalesce(sum(total_trips) FILTER (WHERE year(revenue_month) = 2020), 0) AS BIGINT) AS trips_2020,
+    CAST(coalesce(sum(total_revenue) FILTER (WHERE year(revenue_month) = 2019), 0) AS DECIMAL(38,3)) AS revenue_2019,
+    CAST(coalesce(sum(total_revenue) FILTER (WHERE year(revenue_month) = 2020), 0) AS DECIMAL(38,3)) AS revenue_2020
+  FROM monthly_revenue
+  WHERE year(revenue_month) IN (2019, 2020)
+  GROUP BY 1, 2, 3
+)
+""")
+VOIDED_TRIP_BALANCE_SQL = with_models("""
+SELECT vendor_id, pickup_datetime, pickup_location_id, taxi_type, count(*) AS trip_rows,
+  count(*) FILTER (WHERE fare_amount > 0) AS charge_rows, count(*) FILTER (WHERE fare_amount < 0) AS reversal_rows,
+  CAST(sum(fare_amount) AS DECIMAL(38,3)) AS net_fare, CAST(sum(total_amount) AS DECIMAL(38,3)) AS net_total
+FROM union_trips
+GROUP BY 1, 2, 3, 4
+HAVING count(*) FILTER (WHERE fare_amount > 0) > 0 AND count(*) FILTER (WHERE fare_amount < 0) > 0
+""")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions import month_bucket
+from tripyard.functions import month_bucket, vendor_label
+from tripyard.operators.joins import broadcast_if_small
 from tripyard.schemas import MONEY_TOTAL, MONTHLY_GRAIN, MONTHLY_REVENUE_COLUMNS
 
 
@@ -179,3 +180,52 @@ def monthly_revenue_schema():
     from tripyard.schemas import struct
 
     return struct(MONTHLY_REVENUE_COLUMNS)
+
+
+def airport_trip_revenue(fact: DataFrame, zone_lookup: DataFrame) -> DataFrame:
+    """Trips that start or end at an airport, and their revenue, per pickup month and service."""
+    airports = broadcast_if_small(zone_lookup.where(F.col("service_zone") == "Airports").select(
+        F.col("LocationID").alias("_airport")).distinct())
+    at_airport = (F.col("pickup_location_id") == F.col("_airport")) | (F.col("dropoff_location_id") == F.col("_airport"))
+    return (
+        fact.join(airports, at_airport, "left_semi")
+        .groupBy(month_bucket(F.col("pickup_datetime")).alias("month"), "taxi_type")
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").cast("decimal(38,3)").alias("revenue"))
+    )
+
+
+def vendor_monthly_share(fact: DataFrame) -> DataFrame:
+    """Each vendor's trips and its share of all trips of the month and service; unknown vendors share a NULL name."""
+    per_vendor = fact.groupBy(
+        month_bucket(F.col("pickup_datetime")).alias("month"), "taxi_type",
+        vendor_label(F.col("vendor_id")).alias("vendor_name"),
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    together = F.sum("trips").over(Window.partitionBy("month", "taxi_type"))
+    return per_vendor.withColumn("trip_share", F.col("trips").cast("double") / together)
+
+
+def revenue_year_over_year(mart: DataFrame, before: int = 2019, after: int = 2020) -> DataFrame:
+    """Trips and revenue of each pickup zone and calendar month in two years, side by side, with the change.
+
+    A year without trips counts as 0, so zones that lost or gained all their
+    trips stay visible; the ratio is NULL where there was no revenue before.
+    """
+    year = F.year("revenue_month")
+
+    def of(which: int, column: str, dtype: str) -> Column:
+        return F.coalesce(F.sum(F.when(year == which, F.col(column))), F.lit(0)).cast(dtype)
+
+    money = "decimal(38,3)"
+    change = F.col(f"revenue_{after}") - F.col(f"revenue_{before}")
+    return (
+        mart.where(year.isin(before, after))
+        .groupBy("taxi_type", "pickup_location_id", F.month("revenue_month").alias("month"))
+        .agg(
+            F.max("pickup_zone").alias("pickup_zone"),
+            *[of(y, "total_trips", "bigint").alias(f"trips_{y}") for y in (before, after)],
+            *[of(y, "total_revenue", money).alias(f"revenue_{y}") for y in (before, after)],
+        )
+        .withColumn("revenue_change", change.cast(money))
+        .withColumn("change_ratio", F.when(F.col(f"revenue_{before}") != 0,
+                                           F.col("revenue_change").cast("double") / F.col(f"revenue_{before}").cast("double")))
+    )

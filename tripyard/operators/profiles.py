@@ -96,34 +96,16 @@ def exact_repeat_rows(raw: dict[str, DataFrame], ignore: tuple[str, ...] = ("sou
 FUNNEL_STAGES = ["raw_rows", "staged_rows", "after_void_rows", "clean_rows", "distinct_trips"]
 
 
-def cleaning_funnel(raw: dict[str, DataFrame], staged: DataFrame, after_void: DataFrame,
-                    clean: DataFrame) -> DataFrame:
+def cleaning_funnel(raw: dict[str, DataFrame], counts: DataFrame) -> DataFrame:
     """Rows per service through each cleaning stage, down to distinct trips.
 
-    Each stage is counted per service, tagged, stacked, and pivoted back into
-    one row per service; the pivot values are listed, so no extra job runs.
+    counts holds the stages after the raw rows, one row per service; a service
+    without staged rows still shows its raw ones.
     """
-    def counted(df: DataFrame, stage: str) -> DataFrame:
-        return df.groupBy("taxi_type").agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit(stage))
-
     raw_counts = reduce(DataFrame.unionByName, [
-        df.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(service).alias("taxi_type"), "n", F.lit("raw_rows").alias("stage"))
+        df.agg(F.count(F.lit(1)).alias("raw_rows")).select(F.lit(service).alias("taxi_type"), "raw_rows")
         for service, df in raw.items()
     ])
-    distinct = (
-        clean.groupBy("taxi_type")
-        .agg(F.countDistinct("trip_id").alias("n"))
-        .withColumn("stage", F.lit("distinct_trips"))
-    )
-    stacked = reduce(DataFrame.unionByName, [
-        raw_counts,
-        counted(staged, "staged_rows"),
-        counted(after_void, "after_void_rows"),
-        counted(clean, "clean_rows"),
-        distinct,
-    ])
-    pivoted = stacked.groupBy("taxi_type").pivot("stage", FUNNEL_STAGES).agg(F.sum("n"))
-    return pivoted.select(
-        "taxi_type", *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in FUNNEL_STAGES]
-    )
+    stacked = counts.unionByName(raw_counts, allowMissingColumns=True)
+    return stacked.groupBy("taxi_type").agg(
+        *[F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(s) for s in FUNNEL_STAGES])

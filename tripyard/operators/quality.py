@@ -115,40 +115,35 @@ class Check:
 
 
 def _failures(tables: dict[str, DataFrame], checks: list[Check]) -> list[DataFrame]:
-    """One small (model, column_name, check_name, failures) frame per group of checks."""
+    """One small (model, column_name, check_name, failures) frame per table and pass.
+
+    NULLs, accepted values and relationships of a table are counted in one
+    pass, repeated values in one more for each unique column.
+    """
     parts: list[DataFrame] = []
-    by_model: dict[str, list[Check]] = {}
-    for c in checks:
-        by_model.setdefault(c.model, []).append(c)
-    for model, model_checks in by_model.items():
-        df = tables[model]
-        nulls = [c.column for c in model_checks if c.check == NOT_NULL]
-        if nulls:
-            parts.append(
-                check_not_null(df, nulls).select(
-                    F.lit(model).alias("model"), "column_name",
-                    F.lit(NOT_NULL).alias("check_name"), "failures",
-                )
-            )
-        for c in model_checks:
+    for model in dict.fromkeys(c.model for c in checks):
+        df, counts, names = tables[model], [], []
+        for i, c in enumerate(c for c in checks if c.model == model):
+            value = F.col(c.column)
             if c.check == UNIQUE:
-                failing = check_unique(df, c.column)
+                repeated = check_unique(tables[model], c.column).agg(F.count(F.lit(1)).alias("failures"))
+                parts.append(repeated.select(F.lit(model).alias("model"), F.lit(c.column).alias("column_name"),
+                                             F.lit(UNIQUE).alias("check_name"), "failures"))
+                continue
+            if c.check == NOT_NULL:
+                count = F.count_if(value.isNull())
             elif c.check == ACCEPTED:
-                failing = check_accepted_values(df, c.column, list(c.values))
-            elif c.check == RELATIONSHIPS:
-                parent = tables[c.parent]
-                keys = broadcast_if_small(parent.select(F.col(c.parent_field).alias("_pk")).distinct())
-                failing = df.where(F.col(c.column).isNotNull()).join(
-                    keys, F.col(c.column) == F.col("_pk"), "left_anti"
-                )
+                count = F.count_distinct(F.when(~value.isin(list(c.values)), value))
             else:
-                continue
-            parts.append(
-                failing.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(model).alias("model"), F.lit(c.column).alias("column_name"),
-                    F.lit(c.check).alias("check_name"), "failures",
-                )
-            )
+                known = broadcast_if_small(
+                    tables[c.parent].select(F.col(c.parent_field).alias(f"_parent_{i}")).distinct())
+                df = df.join(known, F.col(c.column) == F.col(f"_parent_{i}"), "left")
+                count = F.count_if(value.isNotNull() & F.col(f"_parent_{i}").isNull())
+            counts.append(count.alias(f"_{i}"))
+            names.append(F.struct(F.lit(c.column).alias("column_name"), F.lit(c.check).alias("check_name"),
+                                  F.col(f"_{i}").alias("failures")))
+        if counts:
+            parts.append(df.agg(*counts).select(F.lit(model).alias("model"), F.inline(F.array(*names))))
     return parts
 
 

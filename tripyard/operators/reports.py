@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions import normalize_label, ntz, year_bounds
+from tripyard.operators.marts import monthly_grain_check
 from tripyard.schemas import MONEY_TOTAL
 
 # Default period of the service-period questions: green trips of October 2019.
@@ -104,3 +105,25 @@ def top_zones_per_service_year(monthly: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("taxi_type", "year", "rank", "pickup_zone", "revenue")
     )
+
+
+def warehouse_report(fact: DataFrame, mart: DataFrame, fhv_trips: DataFrame) -> DataFrame:
+    """(question, subject, value): four standing questions about a built warehouse.
+
+    Q3 counts repeated grain keys of the mart, Q4 names the green pickup zone
+    with the most revenue in 2020, Q5 counts green trips of October 2019 and Q6
+    the for-hire trips.
+    """
+    money, nobody = "decimal(38,3)", F.lit(None).cast("string")
+
+    def count(df: DataFrame, question: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).cast(money).alias("value")).select(
+            F.lit(question).alias("question"), nobody.alias("subject"), "value")
+
+    zones = mart.where((F.col("taxi_type") == "green") & (F.year("revenue_month") == 2020)).groupBy("pickup_zone").agg(
+        F.sum("total_revenue").cast(money).alias("revenue"))
+    # A global aggregate gives a row even when there is no such zone.
+    best = zones.agg(F.max(F.when(F.col("revenue").isNotNull(), F.struct("revenue", "pickup_zone"))).alias("best")).select(
+        F.lit("Q4").alias("question"), F.col("best.pickup_zone").alias("subject"), F.col("best.revenue").alias("value"))
+    return (count(monthly_grain_check(mart), "Q3").unionByName(best)
+            .unionByName(count(service_period_filter(fact), "Q5")).unionByName(count(fhv_trips, "Q6")))
