@@ -104,3 +104,31 @@ def test_identities_with_null_pickup_or_service_still_group(spark):
     kept = cleaning.keep_earliest_dropoff(trips_df(spark, rows)).collect()
     assert sorted((r.vendor_id or 0, r.dropoff_datetime.minute) for r in kept) == [(0, 10), (2, 10), (3, 10)]
     assert cleaning.drop_voided_trips(trips_df(spark, rows)).count() == 4
+
+
+def test_rows_of_a_hot_trip_are_split_between_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    hot = trips_df(spark, [trip(vendor_id=7)]).crossJoin(spark.range(0, 20_000, 1, 8)).withColumn(
+        "passenger_count", F.col("id").cast("int")).drop("id")
+    others = trips_df(spark, [trip(vendor_id=i, fare=f) for i in range(10, 300) for f in ("5.00", "-5.00")])
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        for rule in (cleaning.drop_voided_trips, cleaning.keep_earliest_dropoff):
+            kept = rule(hot.unionByName(others))
+            assert len(kept.collect()) == 20_000
+            assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+
+
+def test_balance_of_voided_trips(spark):
+    rows = [trip(fare="10.00", total="12.00"), trip(fare="-10.00", total="-12.00"), trip(fare="12.00", total=None),
+            trip(fare=None, total="1.00"), trip(vendor_id=2, fare="-3.00")]
+    balance = cleaning.voided_trip_balance(trips_df(spark, rows)).collect()
+    assert [(r.trip_rows, r.charge_rows, r.reversal_rows, str(r.net_fare), str(r.net_total)) for r in balance] == [
+        (4, 2, 1, "12.000", "1.000")]

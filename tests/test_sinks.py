@@ -62,3 +62,16 @@ def test_replace_table_drops_old_partitions(spark, scratch):
     replace_table(spark.createDataFrame([(3, "z")], "v int, p string"), path, ["p"])
     out = spark.read.parquet(path)
     assert [tuple(r) for r in out.select("v", "p").collect()] == [(3, "z")]
+
+
+def test_merge_reads_only_touched_partitions_and_cleans_up(spark, scratch):
+    path, staging_root = os.path.join(scratch, "t"), os.path.join(scratch, "staging")
+    rows = spark.createDataFrame([(str(i), f"p{i % 5}", i) for i in range(50)], "k string, part string, v int")
+    upsert_partitions(spark, rows, path, ["k"], ["part"], staging_root)
+    before = {p: sorted(os.listdir(os.path.join(path, p))) for p in os.listdir(path) if p.startswith("part=")}
+    assert all(len([f for f in files if f.endswith(".parquet")]) == 1 for files in before.values())
+    merged = upsert_partitions(spark, rows.where("v = 7").withColumn("v", F.lit(700)), path, ["k"], ["part"], staging_root)
+    assert merged.where("v = 700").count() == 1 and merged.count() == 50
+    changed = [p for p, files in before.items() if sorted(os.listdir(os.path.join(path, p))) != files]
+    assert changed == ["part=p2"]
+    assert os.listdir(staging_root) == []

@@ -1,10 +1,13 @@
 import gzip
 import os
 
-from tripyard.schemas import RAW_FHV_COLUMNS, ZONE_SEED_COLUMNS
+import pytest
+
+from tripyard.schemas import PAYMENT_SEED_COLUMNS, RAW_FHV_COLUMNS, RAW_GREEN_COLUMNS, ZONE_SEED_COLUMNS
 from tripyard.sources.csv import read_seed_csv, read_trip_csv
 from tripyard.sources.drift import read_drifting_parquet
-from tripyard.sources.landing import land_monthly_files, read_landed
+from tripyard.sources.files import arrow_uri
+from tripyard.sources.landing import land_monthly_files, landed_tables, read_landed
 
 # Made-up for-hire records for the tests; the second file lists its columns in another order.
 HEADER_A = "dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,SR_Flag,Affiliated_base_number"
@@ -62,3 +65,50 @@ def test_drifting_parquet_widens_back_and_fills_missing(spark, scratch):
     b.coalesce(1).write.parquet(os.path.join(scratch, "b"))
     df = read_drifting_parquet(spark, scratch, [("PUlocationID", "bigint"), ("extra", "double")])
     assert sorted(tuple(r) for r in df.collect()) == [(1, 2.5), (7, None)]
+
+
+def test_csv_reads_wide_files_in_folders_with_blanks(spark, scratch):
+    folder = os.path.join(scratch, "with blank")
+    os.makedirs(folder)
+    extra = [f"extra{i}" for i in range(30)]
+    _write(folder, "fhv_tripdata_2019-01.csv.gz", ",".join(extra) + "," + HEADER_A, ["," * 30 + line for line in FILE_A])
+    rows = read_trip_csv(spark, folder, RAW_FHV_COLUMNS).orderBy("dispatching_base_num").collect()
+    assert [(r.dispatching_base_num, r.PUlocationID, r.DOlocationID) for r in rows] == [("B00001", 5.0, None), ("B00002", None, 7.0)]
+
+
+@pytest.mark.parametrize("line", ["B00001,2019-01-01 10:00:00", FILE_A[0] + ",surplus", FILE_A[0].replace(",1,", ",1.5,")])
+def test_damaged_csv_lines_are_errors(spark, scratch, line):
+    _write(scratch, "fhv_tripdata_2019-01.csv.gz", HEADER_A, [*FILE_A, line])
+    with pytest.raises(Exception, match="(?i)malformed|not a whole number"):
+        read_trip_csv(spark, scratch, RAW_FHV_COLUMNS).collect()
+
+
+def test_stores_have_the_names_that_arrow_knows():
+    assert arrow_uri("s3a://bucket/a folder/x.csv.gz") == "s3://bucket/a%20folder/x.csv.gz"
+    assert arrow_uri("dbfs:/feeds/x.csv") == "file:///dbfs/feeds/x.csv"
+    assert arrow_uri("file:/feeds/x.csv") == arrow_uri("file:///feeds/x.csv") == "file:///feeds/x.csv"
+
+
+def test_landing_goes_on_after_a_stop_and_reports_empty_files(spark, scratch):
+    src, dst = os.path.join(scratch, "src"), os.path.join(scratch, "landed")
+    os.makedirs(src)
+    green = ",".join(name for name, _ in RAW_GREEN_COLUMNS)
+    _write(src, "green_tripdata_2019-01.csv.gz", green, [])
+    _write(src, "fhv_tripdata_2019-01.csv.gz", HEADER_A, ["cut short"])
+    with pytest.raises(Exception, match="(?i)malformed"):
+        land_monthly_files(spark, src, dst)
+    _write(src, "fhv_tripdata_2019-01.csv.gz", HEADER_A, FILE_A)
+    again = land_monthly_files(spark, src, dst).collect()
+    assert [(r.file_name, r.row_count) for r in again] == [("fhv_tripdata_2019-01.csv.gz", 2)]
+    log = spark.read.parquet(os.path.join(dst, "_landed_files")).collect()
+    assert sorted(r.file_name for r in log) == ["fhv_tripdata_2019-01.csv.gz", "green_tripdata_2019-01.csv.gz"]
+    tables = landed_tables(spark, dst)
+    assert tables["green"] is None and tables["fhv"].count() == 2
+
+
+def test_seed_keeps_quoted_empty_text(spark, scratch):
+    path = os.path.join(scratch, "payments.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('payment_type,description\n0,"Unknown"\n1,""\n2,\n')
+    rows = {r.payment_type: r.description for r in read_seed_csv(spark, path, PAYMENT_SEED_COLUMNS).collect()}
+    assert rows == {0: "Unknown", 1: "", 2: None}
