@@ -439,6 +439,11 @@ def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.run_quality_suite(spark, folder)
 
 
+def quarantine_failing_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows that fail a declared check, with the names of those checks; the others are stored as accepted."""
+    return warehouse.quarantine_failing_trips(models(spark, folder))
+
+
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build every model in dependency order, checking each; one row per model."""
     return warehouse.build_warehouse(spark, folder)

@@ -204,3 +204,24 @@ WAREHOUSE_CHECKS: list[Check] = [
 
 def checks_for(model: str) -> list[Check]:
     return [c for c in WAREHOUSE_CHECKS if c.model == model]
+
+
+def failed_checks(fact: DataFrame, zone_lookup: DataFrame) -> DataFrame:
+    """The fact with failed_checks, the sorted names of the error checks that each row fails.
+
+    Repeated trip ids are a warning of the whole table and never a row's fault.
+    """
+    checks = [c for c in checks_for("fact_trips") if c.severity == "error"]
+    df, failures = fact, []
+    for i, c in enumerate(checks):
+        value = F.col(c.column)
+        if c.check == NOT_NULL:
+            failed = value.isNull()
+        elif c.check == ACCEPTED:
+            failed = value.isNotNull() & ~value.isin(list(c.values))
+        else:
+            known = broadcast_if_small(zone_lookup.select(F.col("LocationID").alias(f"_known_{i}")).distinct())
+            df = df.join(known, value == F.col(f"_known_{i}"), "left")
+            failed = value.isNotNull() & F.col(f"_known_{i}").isNull()
+        failures.append(F.when(failed, F.lit(f"{c.column} {c.check}")))
+    return df.select(*fact.columns, F.array_sort(F.array_compact(F.array(*failures))).alias("failed_checks"))

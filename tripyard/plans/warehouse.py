@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from tripyard.operators import quality
 from tripyard.plans.models import TripModels
+from tripyard.schemas import PAYMENT_SEED_COLUMNS
+from tripyard.sources.csv import read_seed_csv
+from tripyard.sources.sinks import replace_table
 
 # Models in build order, each with the models it reads.
 MODEL_DEPENDENCIES: dict[str, list[str]] = {
@@ -101,3 +104,23 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
                 blocked.add(name)
         report.append((name, "built", int(rows), failed))
     return spark.createDataFrame(report, BUILD_SCHEMA)
+
+
+def quarantine_failing_trips(m: TripModels) -> DataFrame:
+    """Split the trip fact into accepted rows and rows that fail a check; store both and return the failing ones."""
+    judged = quality.failed_checks(m.fact_trips, m.sources.zones)
+    bad = F.size("failed_checks") > 0
+    replace_table(judged.where(~bad).drop("failed_checks"), m.path("accepted_trips"))
+    replace_table(judged.where(bad), m.path("quarantined_trips"))
+    return m.stored("quarantined_trips", judged)
+
+
+def load_payment_seed(spark: SparkSession, csv_path: str, target: str) -> DataFrame:
+    """Read the payment lookup from CSV, check that its codes are filled and unique, and store it at target."""
+    payments = read_seed_csv(spark, csv_path, PAYMENT_SEED_COLUMNS)
+    checks = quality.checks_for("payment_type_lookup")
+    failed = quality.run_checks({"payment_type_lookup": payments}, checks).where("failures > 0").collect()
+    if failed:
+        raise ValueError("; ".join(f"{r.column_name} {r.check_name}: {r.failures} failures" for r in failed))
+    replace_table(payments, target)
+    return spark.read.schema(payments.schema).parquet(target)
