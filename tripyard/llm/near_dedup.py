@@ -2,10 +2,11 @@
 
 A document is the multiset of its runs of five words. Documents of equal words
 count once. Signatures of the multisets are cut into bands; documents that
-share a band are compared exactly, first with one document of the band, then
-with every document of the band that they are not yet connected to. No link
-between documents that share a band is lost, and a group of many copies costs
-one comparison per copy instead of one per pair.
+share a band are compared exactly, first with the document of the band that
+shares most bands with others. Those that this does not connect are then
+compared, block by block, with everything their bands connect them to. No link
+between documents that share a band is lost, a group of many copies costs about
+one comparison per copy, and no table of all pairs is made.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -24,6 +26,8 @@ from tripyard.llm.storage import stored
 
 #: At a similarity of 0.8, all 40 bands of 7 places differ for one pair in 12,000.
 BANDS, BAND_PLACES = 40, 7
+#: Texts of a block, and texts not yet connected that one task compares with it.
+BLOCK_TEXTS, LOOSE_TEXTS = 1000, 500
 #: Texts whose signatures are made together.
 TOGETHER = 256
 
@@ -115,6 +119,50 @@ def _similar(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
         compare, "a bigint, b bigint")
 
 
+def _block_links(loose: pd.DataFrame, block: pd.DataFrame, least: float) -> pd.DataFrame:
+    """For each loose text, one link to each component that has a text like it in the block."""
+    a, b = [], []
+    if len(loose) and len(block):
+        bags = [np.frombuffer(bag, "<u4") for bag in block["bag"]]
+        sizes = np.array([len(bag) for bag in bags])
+        units = np.concatenate(bags)
+        order = np.argsort(units, kind="stable")
+        units, owners = units[order], np.repeat(np.arange(len(bags)), sizes)[order]
+        nodes, roots = block["node"].to_numpy(), block["root"].to_numpy()
+        for node, root, bag in zip(loose["node"], loose["root"], loose["bag"]):
+            own = np.frombuffer(bag, "<u4")
+            low, high = np.searchsorted(units, own), np.searchsorted(units, own, side="right")
+            times = high - low
+            places = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+            common = np.bincount(owners[places], minlength=len(bags))
+            alike = np.flatnonzero((common >= least * (len(own) + sizes - common)) & (roots != root))
+            first = alike[np.unique(roots[alike], return_index=True)[1]]
+            a += [node] * len(first)
+            b += nodes[first].tolist()
+    return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
+
+
+def _links_of_the_rest(members: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Links between different components among texts that bands connect; members has node, root and group."""
+    counts = members.groupBy("group", "root").count()
+    # The largest component of a group is never compared with itself.
+    groups = stored(counts.groupBy("group").agg(
+        F.max_by("root", F.struct("count", "root")).alias("usual"), F.max("count").alias("most"), F.sum("count").alias("all"))
+        .where("most < all").select(
+            "group", "usual", F.ceil((F.col("all") - F.col("most")) / LOOSE_TEXTS).alias("parts"),
+            F.ceil(F.col("all") / BLOCK_TEXTS).alias("blocks")), "open-groups")
+    texts = stored(members.join(groups, "group").join(bags, "node"), "open-texts")
+    spread = F.xxhash64("node")
+    block = texts.select("group", F.pmod(spread, "blocks").alias("block"),
+                         F.explode(F.expr("sequence(0L, parts - 1L)")).alias("part"), "node", "root", "bag")
+    loose = texts.where("root != usual").select(
+        "group", F.explode(F.expr("sequence(0L, blocks - 1L)")).alias("block"), F.pmod(spread, "parts").alias("part"),
+        "node", "root", "bag")
+    key = ["group", "block", "part"]
+    return loose.groupBy(*key).cogroup(block.groupBy(*key)).applyInPandas(
+        lambda some, rest: _block_links(some, rest, least), "a bigint, b bigint")
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = 0.8, run: int = 5) -> DataFrame:
     """One row per row of docs: doc_id, group_id (smallest doc_id of its group), group_size, kept.
 
@@ -131,28 +179,26 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8, run: int = 5) ->
     equal = stored(worded.groupBy("words").agg(F.min("node").alias("node")), "equal-words")
     single = described.join(equal.select("node"), "node", "left_semi")
     banded = single.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = stored(banded.join(stored(shared.drop("n"), "shared-bands"), "band"), "band-members")
+    shared = stored(banded.groupBy("band").count().where("count > 1"), "shared-bands")
+    members = stored(banded.join(shared, "band"), "band-members")
+    known = members.groupBy("node").agg(F.sum("count").alias("known"))
+    centres = members.join(known, "node").groupBy("band").agg(
+        F.max_by("node", F.struct("known", "node")).alias("centre"))
+    members = stored(members.select("band", "node").join(stored(centres, "centres"), "band"), "centred-members")
 
     bags = described.select("node", "bag")
-    compared = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    compared = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_similar(compared, bags, least), "first-links")
     roots = connected_components(links)
 
-    # What shares a band but no component yet: compare it with everything there.
+    # Bands that still hold several components connect their texts loosely.
     placed = stored(members.join(roots, "node", "left").select(
-        "band", "first", "node", F.coalesce("root", "node").alias("root")), "placed-members")
-    open_bands = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    left = stored(placed.join(open_bands.select("band"), "band", "left_semi"), "open-members")
-    usual = left.groupBy("band", "root").count().groupBy("band").agg(
-        F.max_by("root", F.struct("count", "root")).alias("usual"))
-    # One of the two is outside its band's largest component, so that component is never paired with itself.
-    outside = left.join(usual, "band").where("root != usual").select(
-        "band", F.col("node").alias("b"), F.col("root").alias("b_root"))
-    rest = (left.join(outside, "band").where("root != b_root and node != first and b != first")
-            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-    links = links.unionByName(_similar(rest, bags, least))
-    roots = connected_components(links)
+        "band", "centre", "node", F.coalesce("root", "node").alias("root")), "placed-members")
+    several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    left = stored(placed.join(several.select("band"), "band", "left_semi"), "open-members")
+    groups = connected_components(left.select(F.col("centre").alias("a"), F.col("node").alias("b")))
+    rest = left.select("node", "root").distinct().join(groups.withColumnRenamed("root", "group"), "node")
+    roots = connected_components(links.unionByName(_links_of_the_rest(rest, bags, least)))
 
     nodes = described.select("doc_id", "words", "node").join(
         equal.select("words", F.col("node").alias("same")), "words", "left")
