@@ -106,16 +106,19 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     taken as they are: a model's own character rules are not applied, but a
     space mark is put before the text.
     """
-    rows = stored(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "texts")
+    docs = docs.select("doc_id", "text")
     marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
     # A word starts at a space mark after another character; line breaks stand alone.
-    parts = F.split(marked, f"(?<=[^{SPACE}])(?={SPACE})|(?<=\\n)|(?=\\n)")
-    words = rows.where("text != ''").select("row", F.posexplode(parts).alias("place", "word")).where("word != ''")
-    known = stored(encode_words(words.select("word").distinct(), model), "words")
-    ids = words.join(known, "word").groupBy("row").agg(
+    parts = F.filter(F.split(marked, f"(?<=[^{SPACE}])(?={SPACE})|(?<=\\n)|(?=\\n)"), lambda part: part != "")
+    filled = docs.where("text != ''")
+    known = stored(encode_words(filled.select(F.explode(parts).alias("word")).distinct(), model), "words")
+    words = filled.withColumn("row", F.monotonically_increasing_id()).select(
+        "row", "doc_id", F.posexplode(parts).alias("place", "word"))
+    encoded = words.join(known, "word").groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
         F.expr("flatten(transform(array_sort(collect_list(struct(place, ids))), w -> w.ids))").alias("ids"))
-    return rows.select("row", "doc_id").join(ids, "row", "left").select(
-        "doc_id", F.coalesce("ids", F.expr("array_repeat(0, 0)")).alias("ids"))
+    none = docs.where("text is null or text = ''").select("doc_id", F.expr("array_repeat(0, 0)").alias("ids"))
+    return encoded.select("doc_id", "ids").unionByName(none)
 
 
 def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
