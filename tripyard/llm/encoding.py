@@ -65,6 +65,7 @@ class Encoder:
         self.merge = self.tokenizer.model.tokenize
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.missed = 0
 
     def _word(self, word: str) -> bytes:
         """Ids of one pre-token, spelled in the model's own characters."""
@@ -78,6 +79,16 @@ class Encoder:
                 self.words[word] = ids
         return ids
 
+    def _remember(self, part: str, ids: bytes) -> None:
+        """Keep the parts seen first, the frequent ones among them, and start anew after as many misses as are worth it."""
+        if len(self.parts) < REMEMBERED_PARTS:
+            self.parts[part] = ids
+            return
+        self.missed += 1
+        if self.missed > 10 * REMEMBERED_PARTS:
+            self.parts.clear()
+            self.missed = 0
+
     def _plain(self, lead: str, piece: str) -> bytes | None:
         """Ids of one word and its closing marks, by far the most frequent case; None for anything else."""
         core = piece.rstrip(MARKS)
@@ -85,6 +96,8 @@ class Encoder:
             return None
         if self.rule == "drop":
             word = core.lower() if core.isascii() else self.normalize(core)
+            if not word.isalpha():  # lowering can add a mark that is no letter
+                return None
         else:
             word = core
         if not core.isascii():
@@ -125,9 +138,7 @@ class Encoder:
                     part = rest[i]
                     found[i] = ids = self._part(part)
                     if len(part) <= LONGEST_REMEMBERED:
-                        if len(parts) >= REMEMBERED_PARTS:
-                            parts.clear()
-                        parts[part] = ids
+                        self._remember(part, ids)
         return first + b"".join(found)
 
 
