@@ -5,7 +5,7 @@ expressions, so it runs in whole-stage generated code with no Python per row.
 """
 
 from tripyard.functions.keys import row_fingerprint, surrogate_key, timestamp_text
-from tripyard.functions.labels import normalize_label, null_default, vendor_label
+from tripyard.functions.labels import normalize_label, vendor_label
 from tripyard.functions.time import (
     minute_index,
     month_bucket,
@@ -13,21 +13,19 @@ from tripyard.functions.time import (
     trip_duration_minutes,
     year_bounds,
 )
-from tripyard.functions.casts import to_int, to_money, typed_select
+from tripyard.functions.casts import to_int, to_money
 
 __all__ = [
     "minute_index",
     "month_bucket",
     "normalize_label",
     "ntz",
-    "null_default",
     "row_fingerprint",
     "surrogate_key",
     "timestamp_text",
     "to_int",
     "to_money",
     "trip_duration_minutes",
-    "typed_select",
     "vendor_label",
     "year_bounds",
 ]

@@ -25,8 +25,3 @@ def vendor_label(col: Column, names: dict[int, str] | None = None) -> Column:
 def normalize_label(col: Column) -> Column:
     """Trimmed, lower-cased text, for comparing service labels loosely."""
     return F.lower(F.trim(col))
-
-
-def null_default(col: Column, value) -> Column:
-    """The column, with NULL replaced by a constant."""
-    return F.coalesce(col, F.lit(value))

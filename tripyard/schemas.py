@@ -85,11 +85,6 @@ FACT_NAMES = (
     + ["payment_type", "payment_type_description"]
 )
 
-FHV_NAMES = [
-    "taxi_type", "dispatching_base_num", "pickup_datetime", "dropoff_datetime",
-    "pickup_location_id", "dropoff_location_id", "sr_flag", "affiliated_base_number",
-]
-
 # The four notions of "the same trip" used across the warehouse.
 # A trip identity: the grain that cleaning reduces to one trip.
 IDENTITY_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "taxi_type"]
