@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.texts import ODD_TEXTS, documents, sentence
+from tests.llm.texts import documents, sentence
 from tripyard.llm import language, neighbours
 from tripyard.llm.main_text import extract_main_text, main_text
 
