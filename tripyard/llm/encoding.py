@@ -15,9 +15,9 @@ import zlib
 
 import numpy as np
 
-#: Words and parts kept per Python worker; a full memory is emptied, no text is shortened.
-REMEMBERED_WORDS = 800_000
-REMEMBERED_PARTS = 400_000
+#: Words and parts kept per Python worker, some 200 bytes each. More are encoded anew each time; no text is shortened.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PARTS = 300_000
 #: Longer ones are encoded every time instead of being remembered.
 LONGEST_REMEMBERED = 40
 
@@ -73,9 +73,7 @@ class Encoder:
         if ids is None:
             pack = self.pack
             ids = b"".join([pack(t.id) for t in self.merge(word)])
-            if len(word) <= LONGEST_REMEMBERED:
-                if len(self.words) >= REMEMBERED_WORDS:
-                    self.words.clear()
+            if len(word) <= LONGEST_REMEMBERED and len(self.words) < REMEMBERED_WORDS:
                 self.words[word] = ids
         return ids
 
@@ -87,6 +85,7 @@ class Encoder:
         self.missed += 1
         if self.missed > 10 * REMEMBERED_PARTS:
             self.parts.clear()
+            self.words.clear()
             self.missed = 0
 
     def _plain(self, lead: str, piece: str) -> bytes | None:

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Characters that an unseen one is drawn from.
 ALPHABET = 1 << 16
 #: Characters scored at a time.
-BLOCK = 1 << 19
+BLOCK = 1 << 17
+#: Texts held as code points at a time.
+TOGETHER = 200
 UNKNOWN = "und"
 
 _LETTERS: list[np.ndarray] = []
@@ -236,10 +239,12 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 1500) -> Language
                         "n": pa.array(times, pa.int64())})
 
     counted = (sample.where(~checked).select("lang", "text").mapInArrow(count, "lang string, gram binary, n bigint")
-               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    model = LanguageModel({
-        lang: (np.frombuffer(b"".join(own["gram"]), "<u4").reshape(-1, ORDER), own["n"].to_numpy())
-        for lang, own in counted.groupby("lang")})
+               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
+    grams = {}
+    for lang in counted["lang"].unique().to_pylist():
+        own = counted.filter(pc.equal(counted["lang"], lang))
+        grams[lang] = (np.frombuffer(b"".join(own["gram"].to_pylist()), "<u4").reshape(-1, ORDER), own["n"].to_numpy())
+    model = LanguageModel(grams)
     if not model.languages:
         return model
     held = sample.where(checked).select("text", "lang").where(F.col("lang").isin(model.languages))
@@ -268,8 +273,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double, rejected boolean")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    def some(texts: pd.Series) -> pd.DataFrame:
         known = shared.value
         codes = [letters(t) if t else np.zeros(0, np.uint32) for t in texts]
         rows = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "rejected": True}, index=range(len(codes)))
@@ -282,6 +286,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             rows.loc[real, "rejected"] = rejected
         return rows
 
+    @F.pandas_udf("lang_pred string, score double, rejected boolean")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.concat([some(texts[i:i + TOGETHER]) for i in range(0, max(1, len(texts)), TOGETHER)], ignore_index=True)
+
     added = ("lang_pred", "score", "rejected")
     kept = [c for c in docs.columns if c.lower() not in added]
     return docs.select(*kept, predict("text").alias("__found")).select(*kept, *[f"__found.{c}" for c in added])
