@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -27,6 +28,14 @@ def test_best_block_without_an_article_element():
     assert main_text(page).split("\n") == ["Title", (LONG * 2).strip(), LONG.strip(), "End."]
 
 
+@pytest.mark.parametrize("icon", [
+    '<svg class="a>b" />', "<svg/>", "<math />", '<svg-icon name="x"></svg-icon>', "<title-bar>", "<object-list/>",
+    "<svg><path d='M0'>", "<svg><title>Icon</title><foreignObject><div>Label</div></foreignObject></svg>"])
+def test_icons_do_not_swallow_the_article(icon):
+    page = f"<body><div>{icon}<p>{LONG}</p><p>{LONG * 2}</p><svg><text>Axis</text></svg><p>End.</p></div>"
+    assert main_text(page).split("\n") == [LONG.strip(), (LONG * 2).strip(), "End."]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>x < y<p>z", "<!-- only a comment", "<nav>menu</nav>", "<p>" * 3000 + "deep",
              "<div>" * 3000 + "deep"]

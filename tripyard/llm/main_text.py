@@ -16,10 +16,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A drawing or formula ends at its end tag, or where a block of the page starts if that was forgotten.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|title|math|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+    r"""|<(?:svg|math|object)(?=[\s/])(?:[^>"'/]++|/(?!>)|"[^"]*+"|'[^']*+')*+/>"""
+    r"|<(?P<drawn>svg|math)(?=[\s/>])[^>]*>(?:[^<]++|<!--.*?(?:-->|\Z)"
+    r"|<(?P<inner>foreignobject|script|style)(?=[\s/>]).*?(?:</(?P=inner)\s*>|\Z)"
+    r"|<(?!/(?P=drawn)\s*>|/?(?:p|div|h[1-6]|ul|ol|table|article|main|section|body)[\s/>]))*+(?:</(?P=drawn)\s*>)?"
+    r"|<(?P<skipped>script|style|noscript|template|textarea|iframe|title|object)(?=[\s/>])[^>]*>.*?(?:</(?P=skipped)\s*>|\Z)"
+    r"""|<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|</?[a-z][^>]*>|<[!?/][^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?(?=[\s/>]|$)""", re.I)
 
@@ -107,7 +112,7 @@ def read_page(html: str, keep_forms: bool = False) -> Page:
     for token in TOKEN.finditer(html):
         add(html[at:token.start()])
         at = token.end()
-        closing, tag, attributes = token[2], token[3], token[4]
+        closing, tag, attributes = token["closing"], token["tag"], token["attributes"]
         if not tag:
             continue
         tag = tag.lower()
