@@ -36,6 +36,15 @@ def test_icons_do_not_swallow_the_article(icon):
     assert main_text(page).split("\n") == [LONG.strip(), (LONG * 2).strip(), "End."]
 
 
+@pytest.mark.parametrize("attributes, kept", [
+    ('data-title="Hidden treasures of Rome"', True), ('title="a hidden valley"', True), ("title='the class=ad story'", True),
+    ("data-hidden x-class=ad", True), ("title=hidden", True), ("hidden", False), ('title="a" HIDDEN=""', False),
+    ("title = 'b'class = ad", False), ('style="display: none"', False), ("aria-hidden=true", False)])
+def test_only_whole_attribute_names_count(attributes, kept):
+    page = f"<body><div><p>{LONG}</p><p {attributes}>{LONG * 2}</p></div>"
+    assert main_text(page).split("\n") == [LONG.strip()] + [(LONG * 2).strip()] * kept
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>x < y<p>z", "<!-- only a comment", "<nav>menu</nav>", "<p>" * 3000 + "deep",
              "<div>" * 3000 + "deep"]

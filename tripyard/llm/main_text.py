@@ -26,7 +26,8 @@ TOKEN = re.compile(
     r"|<(?P<skipped>script|style|noscript|template|textarea|iframe|title|object)(?=[\s/>])[^>]*>.*?(?:</(?P=skipped)\s*>|\Z)"
     r"""|<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|</?[a-z][^>]*>|<[!?/][^>]*>", re.S | re.I)
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?(?=[\s/>]|$)""", re.I)
+#: A name and its value; read one after another, so that no value is taken for a name.
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table
@@ -79,7 +80,7 @@ def is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 return True
-        elif tag not in HEADINGS:
+        elif name in ("class", "id", "role") and tag not in HEADINGS:
             words = re.split(r"[^a-z]+", re.sub(r"\b(has|with|no|without)[-_]\w+", "", value))
             if not LEFT_OUT_WORDS.isdisjoint(words) and not (in_article and tag == "header"):
                 return True
