@@ -3,12 +3,15 @@
 The page is read into a tree of blocks. Each paragraph passes points for its
 length and commas to the blocks around it, less for text that is mostly links.
 The best block is the article, together with siblings that score well too.
-Menus, adverts, comments and the like are left out wherever they stand.
+Menus, adverts, comments and the like are left out wherever they stand. Names
+that only suggest such a part are not believed if much of the page's text
+stands under them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -43,6 +46,9 @@ LEFT_OUT_WORDS = frozenset("""ad ads advert adverts advertisement advertising ad
     foot masthead header notice notices cookie cookies consent gdpr popup modal overlay newsletter subscribe subscription
     signup login share sharing social related recommended recommendations widget widgets toolbar pagination pager skip
     contentinfo complementary search tags disclaimer alert outbrain taboola paywall""".split())
+#: Those of them that mark comments, adverts and the like, which may well be longer than the article.
+STRONG_WORDS = frozenset("""comment comments disqus respond replies ad ads advert adverts advertisement advertising
+    adsense sponsor sponsored promo promotion cookie cookies consent gdpr outbrain taboola""".split())
 #: A start tag ends an open element of the first group that stands inside one of the second.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"),
         "option": ("option", "select")}
@@ -54,6 +60,8 @@ class Block:
     tag: str
     parent: int
     out: bool
+    marks: frozenset[str] = frozenset()
+    sure: bool = False
     score: float = 0.0
     size: int = 0
     linked: int = 0
@@ -61,34 +69,86 @@ class Block:
 
 @dataclass
 class Page:
-    """The blocks of a page (parents first) and its pieces of text: block, text, characters inside links."""
+    """The blocks of a page (parents first) and its pieces of text: block, text, characters inside links.
+
+    Texts left out only for the names around them stand apart, in `doubted`.
+    """
 
     blocks: list[Block] = field(default_factory=lambda: [Block("", -1, False)])
     texts: list[tuple[int, str, int]] = field(default_factory=list)
+    doubted: list[tuple[int, str, int]] = field(default_factory=list)
+
+
+def left_out_words(name: str) -> frozenset[str]:
+    """The words in a class, id or role that mark menus, adverts, comments and the like."""
+    return LEFT_OUT_WORDS.intersection(re.split(r"[^a-z]+", re.sub(r"\b(has|with|no|without)[-_]\w+", "", name)))
 
 
-def is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is a menu, advert, comment or the like, by its name or by what it calls itself."""
+def is_left_out(tag: str, attributes: str, in_article: bool) -> tuple[bool, frozenset[str]]:
+    """Whether an element surely is no part of an article, and those of its names that suggest so."""
     if tag in LEFT_OUT or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    for name, value in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
-        if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-        if name == "style":
-            if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-                return True
-        elif name in ("class", "id", "role") and tag not in HEADINGS:
-            words = re.split(r"[^a-z]+", re.sub(r"\b(has|with|no|without)[-_]\w+", "", value))
-            if not LEFT_OUT_WORDS.isdisjoint(words) and not (in_article and tag == "header"):
-                return True
-    return False
-
-
-def read_page(html: str, keep_forms: bool = False) -> Page:
-    """Read HTML as found, with end tags missing or left over."""
+        return True, frozenset()
+    marks = []
+    if attributes and tag not in ("html", "body"):
+        for name, value in ATTRIBUTE.findall(attributes):
+            name, value = name.lower(), value.strip("\"'").lower()
+            if name == "hidden" or (name == "aria-hidden" and value == "true") or \
+                    (name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value)):
+                return True, frozenset()
+            if name in ("class", "id", "role") and tag not in HEADINGS and tag != "header":
+                marks += [v for v in value.split() if left_out_words(v)]
+    return False, frozenset(marks)
+
+
+def wrong_marks(page: Page) -> frozenset[str]:
+    """Names that suggest a menu, sidebar or the like, but hold a good part of the page's unlinked paragraphs.
+
+    A quarter is enough, of the article elements or of the page; in the latter
+    case the article elements must be tiny beside it. What is named like
+    comments or adverts must be nearly all there is.
+    """
+    if not page.doubted:
+        return frozenset()
+    strong = {name for block in page.blocks for name in block.marks if not STRONG_WORDS.isdisjoint(left_out_words(name))}
+    around: list[tuple[frozenset[str], bool]] = []
+    in_articles = set()
+    for block in page.blocks:
+        names, in_article = around[block.parent] if around else (frozenset(), False)
+        if block.marks:
+            names |= block.marks
+            if in_article:
+                in_articles |= block.marks
+        around.append((names, in_article or block.tag in ("article", "main")))
+    held, held_in_articles, links = Counter(), Counter(), Counter()
+    total = articles = others = 0
+    for owner, text, linked in page.texts + page.doubted:
+        names, in_article = around[owner]
+        plain = len(text) - linked
+        if strong.isdisjoint(names):
+            others += plain
+            articles += plain * in_article
+        if len(text) < 25 or page.blocks[owner].tag in HEADINGS:
+            continue
+        total += plain
+        for name in names:
+            held[name] += plain
+            held_in_articles[name] += plain * in_article
+            links[name] += linked
+
+    def is_wrong(name: str, size: int) -> bool:
+        if size <= links[name]:
+            return False
+        if name in strong:
+            return size >= 9 * others and size >= total / 2 and (not articles or name in in_articles)
+        return held_in_articles[name] >= max(1, articles / 4) or \
+            size >= total / 4 and (not articles or size > max(250, 4 * articles))
+
+    return frozenset(name for name, size in held.items() if is_wrong(name, size))
+
+
+def read_page(html: str, keep_forms: bool = False, wrong: frozenset[str] = frozenset()) -> Page:
+    """Read HTML as found, with end tags missing or left over; names in `wrong` mark nothing."""
+    excused = {name: left_out_words(name) for name in wrong}
     page = Page()
     blocks, stack, parts, linked = page.blocks, [0], [], 0
     in_link, at = False, 0
@@ -98,13 +158,13 @@ def read_page(html: str, keep_forms: bool = False) -> Page:
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                page.texts.append((stack[-1], text, min(linked, len(text))))
+                (page.doubted if blocks[stack[-1]].out else page.texts).append((stack[-1], text, min(linked, len(text))))
             parts.clear()
         linked = 0
 
     def add(raw: str) -> None:
         nonlocal linked
-        if raw and not blocks[stack[-1]].out:
+        if raw and not blocks[stack[-1]].sure:
             text = unescape(raw) if "&" in raw else raw
             parts.append(text)
             if in_link:
@@ -133,7 +193,12 @@ def read_page(html: str, keep_forms: bool = False) -> Page:
             continue
         starts_article = tag in ("article", "main")
         in_article = any(blocks[i].tag in ("article", "main") for i in stack)
-        out = is_left_out(tag, attributes, in_article) and not (keep_forms and tag == "form")
+        sure, marks = is_left_out(tag, attributes, in_article)
+        sure = sure and not (keep_forms and tag == "form")
+        if excused and marks:
+            fine = frozenset().union(*(excused[name] for name in marks if name in excused))
+            marks = frozenset(name for name in marks if not left_out_words(name) <= fine)
+        out = sure or bool(marks and not starts_article)  # an article stays one whatever it is called
         if tag in EMPTY:
             if tag == "hr":
                 end_text()
@@ -152,10 +217,11 @@ def read_page(html: str, keep_forms: bool = False) -> Page:
                 if name in ended:
                     del stack[depth:]
                     break
-        if starts_article and not out and not in_article:  # a menu or form around the article was never closed
+        if starts_article and not out and not marks and not in_article:  # a menu or form around the article was never closed
             while len(stack) > 1 and blocks[stack[-1]].out:
                 stack.pop()
-        blocks.append(Block(tag, stack[-1], out or blocks[stack[-1]].out))
+        around = blocks[stack[-1]]
+        blocks.append(Block(tag, stack[-1], out or around.out, marks if out else frozenset(), sure or around.sure))
         stack.append(len(blocks) - 1)
     add(html[at:])
     end_text()
@@ -217,6 +283,8 @@ def main_text(html: str | None) -> str:
         return ""
     for keep_forms in (False, True):  # some pages stand in one form as a whole
         page = read_page(html, keep_forms)
+        if wrong := wrong_marks(page):
+            page = read_page(html, keep_forms, wrong)
         if page.texts:
             break
     score_blocks(page)
