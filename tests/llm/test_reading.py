@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.texts import documents, sentence
 from tripyard.llm import language, neighbours
-from tripyard.llm.main_text import extract_main_text, main_text, read_page, wrong_marks
+from tripyard.llm.main_text import extract_main_text, main_text
 
 LONG = "This paragraph is long enough to count, has commas, and tells a story about rivers. "
 
@@ -49,14 +49,20 @@ def test_names_do_not_drop_the_article():
     widget = '<div class="elementor-widget elementor-widget-{}"><div class="elementor-widget-container">{}</div></div>'
     page = "<body><div>" + widget.format("heading", "<h2>Title</h2>") + widget.format("text", f"<p>{LONG * 3}<p>{LONG}") + \
         widget.format("sidebar", f"<p>{LONG}") + f'</div><div id="comments"><p>{LONG * 6}</p></div>'
-    assert (LONG * 3).strip() in main_text(page) and (LONG * 6).strip() not in main_text(page)
-    assert [text for _, text, _ in read_page(page, wrong=wrong_marks(read_page(page))).texts] == \
-        ["Title", (LONG * 3).strip(), LONG.strip()]
+    assert main_text(page).split("\n") == ["Title", (LONG * 3).strip(), LONG.strip()]
     page = f"""<article class="post category-social"><p>{LONG * 2}</p><div class="share">Share this, with friends, today</div>
       </article><ol class="comment-list"><li class="comment"><article class="comment-body"><p>{LONG * 9}</p></article></ol>"""
     assert main_text(page) == (LONG * 2).strip()
 
 
+def test_article_in_several_containers():
+    page = f"""<body><div class=menu><a href=1>{LONG}</a></div><h1>Title</h1><div>{f"<p>{LONG * 3}</p>" * 6}</div>
+      <div class=ad>Buy now, cheap, good, and so on.</div><h2>Then</h2><div><p>{LONG * 3}</p></div><p>Short end.</p>
+      <div><ul><li><a href=2>One more page to read</a><li><a href=3>Another</a></ul></div>"""
+    part = (LONG * 3).strip()
+    assert main_text(page).split("\n") == ["Title", *[part] * 6, "Then", part, "Short end."]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>x < y<p>z", "<!-- only a comment", "<nav>menu</nav>", "<p>" * 3000 + "deep",
              "<div>" * 3000 + "deep"]

@@ -2,7 +2,8 @@
 
 The page is read into a tree of blocks. Each paragraph passes points for its
 length and commas to the blocks around it, less for text that is mostly links.
-The best block is the article, together with siblings that score well too.
+The article is the article element around the best block, with siblings that
+score well too, or on pages without one all that stands around the paragraphs.
 Menus, adverts, comments and the like are left out wherever they stand. Names
 that only suggest such a part are not believed if much of the page's text
 stands under them.
@@ -250,8 +251,31 @@ def score_blocks(page: Page) -> None:
         block.score *= 1 - block.linked / max(1, block.size)
 
 
+def common_parent(page: Page, best: int) -> int:
+    """The smallest block around `best` and all unlinked headings and paragraphs; leaves out lists of links in it."""
+    blocks = page.blocks
+    pieces, holding, direct = [0] * len(blocks), [False] * len(blocks), set()
+    pieces[best], holding[best] = 1, True
+    for owner, text, linked in page.texts:
+        tag = blocks[owner].tag
+        if linked <= len(text) / 2 and (len(text) >= 25 or tag in HEADINGS or tag in ("p", "pre", "blockquote")):
+            container = blocks[owner].parent if tag in PARAGRAPHS or tag in HEADINGS else owner
+            pieces[container] += 1
+            if tag not in HEADINGS:
+                holding[container] = True
+                direct.add(container)
+    for i in range(len(blocks) - 1, 0, -1):
+        pieces[blocks[i].parent] += pieces[i]
+        holding[blocks[i].parent] |= holding[i]
+    for i, block in enumerate(blocks):
+        if i and not holding[i] and block.parent not in direct and block.linked > block.size / 2 and \
+                block.tag not in PARAGRAPHS and block.tag not in HEADINGS and pieces[best] < pieces[0]:
+            block.out = True
+    return max(i for i, n in enumerate(pieces) if n == pieces[0])
+
+
 def article_blocks(page: Page) -> set[int]:
-    """The best block, widened to the article element around it, and its good siblings."""
+    """The article element around the best block and its good siblings, or else what is around all paragraphs."""
     blocks = page.blocks
     best = max(range(len(blocks)), key=lambda i: (blocks[i].score, -i))
     if not blocks[best].score:  # only short texts: take the article element, or else the whole page
@@ -266,6 +290,8 @@ def article_blocks(page: Page) -> set[int]:
         if named:
             best = named[-1]
             break
+    else:
+        return {common_parent(page, best)}
     enough = max(10, blocks[best].score / 5)
     chosen = {best}
     for i, block in enumerate(blocks):
@@ -291,7 +317,7 @@ def main_text(html: str | None) -> str:
     chosen = article_blocks(page)
     inside = [False] * len(page.blocks)
     for i, block in enumerate(page.blocks):
-        inside[i] = i in chosen or (i > 0 and inside[block.parent])
+        inside[i] = not block.out and (i in chosen or (i > 0 and inside[block.parent]))
     return "\n".join(text for owner, text, _ in page.texts if inside[owner])
 
 
