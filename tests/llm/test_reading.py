@@ -96,6 +96,18 @@ def test_languages_of_unseen_texts(spark):
     assert language.identify_languages(foreign, model).first()["rejected"]
 
 
+@pytest.mark.parametrize("texts", [20, 200])
+def test_unlearned_languages_are_rejected_at_any_length(spark, texts):
+    rows = [(speech(lang, i, 30), lang) for i in range(texts) for lang in ("aa", "bb")]
+    rows[7] = ("щу".join("ъыэ" * 30), "bb")  # made up: a text with the wrong label
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    model = language.learn_languages(labelled)
+    other = "".join(speech("aa", 1, 20_000)[::-1])  # made up: the letters of a known language in another order
+    asked = spark.createDataFrame([(t,) for t in (other, other[:300], speech("aa", 9000, 20_000), speech("bb", 9001, 40))],
+                                  "text string")
+    assert [r["rejected"] for r in language.identify_languages(asked, model).collect()] == [True, True, False, False]
+
+
 def test_no_labelled_text_means_unknown(spark):
     model = language.learn_languages(documents(spark, [None]))
     assert language.identify_languages(documents(spark, ["abc"]), model).first()["lang_pred"] == "und"

@@ -33,6 +33,10 @@ BLOCK = 1 << 17
 #: Texts held as code points at a time.
 TOGETHER = 200
 UNKNOWN = "und"
+#: Classes of length, by log2.
+LENGTHS = 32
+#: Bits per character of a text most of whose letters are unknown; no language accepts more without examples.
+STRANGE = 12.0
 
 _LETTERS: list[np.ndarray] = []
 
@@ -116,7 +120,7 @@ class LanguageModel:
         self.languages = sorted(grams)
         self.levels: list[Level] = []
         self.sharpness = 1.0
-        self.limits = np.full(32, np.inf)  # highest accepted cross-entropy by log2 of the length
+        self.limits = np.full((LENGTHS, len(self.languages)), STRANGE)  # highest accepted cross-entropy
         own = [_estimate(*grams[name]) for name in self.languages]
         for n in range(ORDER if own else 0):
             rows = np.concatenate([o[n][0] for o in own])
@@ -190,9 +194,16 @@ class LanguageModel:
         best = entropies.argmin(1)
         lowest = entropies.min(1)
         belief = 1 / np.exp2((lowest[:, None] - entropies) * self.sharpness).sum(1)
-        return best, belief, lowest > self.limits[np.log2(np.maximum(lengths, 1)).astype(int)]
+        return best, belief, lowest > self.limits[np.log2(np.maximum(lengths, 1)).astype(int), best]
 
-    def calibrate(self, entropies: np.ndarray, lengths: np.ndarray, truth: np.ndarray) -> None:
+    def beginnings(self, text: np.ndarray, language: int) -> np.ndarray:
+        """Bits per character of the text's first 1, 2, 4, ... characters in one language; nan where it is shorter."""
+        bits = np.full(LENGTHS, np.nan)
+        cuts = [text[:1 << k] for k in range(len(text).bit_length())]
+        bits[:len(cuts)] = self.entropies(cuts)[:, language]
+        return bits
+
+    def calibrate(self, entropies: np.ndarray, truth: np.ndarray, beginnings: np.ndarray) -> None:
         """Set sharpness and limits from labelled texts that the counts have not seen."""
         if not len(truth):
             return
@@ -200,13 +211,19 @@ class LanguageModel:
             belief = np.exp2((entropies.min(1)[:, None] - entropies) * sharpness)
             return -np.log(belief[np.arange(len(truth)), truth] / belief.sum(1) + 1e-6).mean()
         self.sharpness = min((2.0 ** k for k in range(-2, 9)), key=loss)
-        # Short texts vary more: a length may cost what any text of at least half that length did, and one bit.
-        kind = np.log2(np.maximum(lengths, 1)).astype(int)
-        own = entropies[np.arange(len(truth)), truth]
-        for k in range(len(self.limits)):
-            longer = own[kind >= k - 1]
-            if len(longer) >= 20:
-                self.limits[k] = longer.max() + 1
+        # Short texts vary more, so each length has its limit: what nearly all texts of the language cost after so many
+        # characters, and 1.25 bits, which texts with passages in another language need. Few texts get two bits; lengths
+        # without any take the limit of the next shorter one.
+        for i in range(len(self.languages)):
+            limit = STRANGE
+            for k in range(LENGTHS):
+                own = beginnings[truth == i, k]
+                own = own[~np.isnan(own)]
+                if len(own) >= 20:
+                    limit = np.quantile(own, 0.99, method="lower") + 1.25
+                elif len(own):
+                    limit = min(limit, own.max() + 2)
+                self.limits[k, i] = limit
 
 
 def learn_languages(docs: DataFrame, texts_per_language: int = 1500) -> LanguageModel:
@@ -252,14 +269,19 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 1500) -> Language
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            known = shared.value
             texts = [letters(t.as_py()) for t in batch.column("text")]
+            own = [known.languages.index(x) for x in batch.column("lang").to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "lang": batch.column("lang"), "size": pa.array(map(len, texts), pa.int64()),
-                "bits": pa.array(list(shared.value.entropies(texts)), pa.list_(pa.float64()))})
-
-    scored = held.mapInArrow(score, "lang string, size bigint, bits array<double>").where("size > 0").toPandas()
-    model.calibrate(np.array(scored["bits"].tolist()).reshape(len(scored), -1), scored["size"].to_numpy(),
-                    np.array([model.languages.index(x) for x in scored["lang"]], int))
+                "bits": pa.array(list(known.entropies(texts)), pa.list_(pa.float64())),
+                "starts": pa.array([known.beginnings(t, i) for t, i in zip(texts, own)], pa.list_(pa.float64()))})
+
+    scored = held.mapInArrow(score, "lang string, size bigint, bits array<double>, starts array<double>")
+    scored = scored.where("size > 0").toPandas()
+    model.calibrate(np.array(scored["bits"].tolist()).reshape(len(scored), -1),
+                    np.array([model.languages.index(x) for x in scored["lang"]], int),
+                    np.array(scored["starts"].tolist(), float).reshape(len(scored), LENGTHS))
     return model
 
 
