@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import exact_dedup, language, line_dedup, main_text, near_dedup, neighbours, packing, pieces, token_files
-from tripyard.llm.storage import new_folder, tokenizer_definition, tokenizer_path
+from tripyard.llm import (
+    alignment,
+    exact_dedup,
+    language,
+    line_dedup,
+    main_text,
+    near_dedup,
+    neighbours,
+    packing,
+    pieces,
+    token_files,
+    whitening,
+)
+from tripyard.llm.storage import new_folder, stored, tokenizer_definition, tokenizer_path
 from tripyard.sources.tables import read_table
 
 
@@ -66,3 +78,19 @@ def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     decoded = pieces.decode_ids(pieces.encode_texts(docs, model), model)
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids",
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of two tokenizers over all documents, and rate each document's links by the whole corpus."""
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as file:
+        pairs = alignment.TokenPairs.load(tokenizer_definition("byte_bpe_50k.json"), file.read())
+    aligned = alignment.align_texts(read_table(spark, folder, "documents"), pairs)
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    digested = stored(aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"), "aligned")
+    return alignment.rate_links(digested, pairs).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings along their four main axes; the fit takes each different vector once."""
+    return whitening.whiten(whitening.stepped_vectors(read_table(spark, folder, "embeddings")))
