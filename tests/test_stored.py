@@ -25,7 +25,8 @@ def test_grain_check_finds_a_doubled_mart_and_leaves_it(spark, folder):
     m = TripModels(spark, folder)
     mart = m.stored_mart()
     rows = mart.count()
-    mart.write.mode("append").parquet(m.path("monthly_revenue"))
+    with m.store.release() as release:
+        release.write("monthly_revenue", mart.unionByName(mart))
     repeated = jobs.monthly_grain_check(spark, folder)
     assert repeated.count() == rows and repeated.where("n != 2").count() == 0
     assert m.stored_mart().count() == 2 * rows

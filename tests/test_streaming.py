@@ -86,7 +86,7 @@ def test_fhv_counts_stream_without_double_counting(spark, scratch):
     os.makedirs(src)
     _write(src, "fhv_tripdata_2019-01.csv.gz", RAW_FHV_COLUMNS, [
         ("B00001", d(1, 2), None, 5.0, None, 1, None), ("b00001 ", d(1, 3), None, None, None, None, None)], 1_000_000)
-    args = (os.path.join(scratch, "counts"), os.path.join(scratch, "cp"), os.path.join(scratch, "staging"))
+    args = (os.path.join(scratch, "counts"), os.path.join(scratch, "cp"))
     run_fhv_base_stream(spark, src, *args)
     _write(src, "fhv_tripdata_2019-02.csv.gz", RAW_FHV_COLUMNS, [
         ("B00001", d(1, 28), None, 7.0, None, None, None), ("B00002", d(2, 1), None, 1.0, None, None, None)], 1_000_100)

@@ -30,7 +30,6 @@ from tripyard.plans.models import TripModels, raw_with_pickup
 from tripyard.schemas import IDENTITY_KEY
 from tripyard.session import warehouse_dir
 from tripyard.sources import landing
-from tripyard.sources.sinks import publish_table
 
 
 def models(spark: SparkSession, folder: str) -> TripModels:
@@ -451,10 +450,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_monthly_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the monthly mart only if it matches its declared contract."""
-    m = models(spark, folder)
-    return publish_table(
-        m.monthly_revenue, marts.monthly_revenue_schema(), m.path("published/monthly_revenue")
-    )
+    return warehouse.publish_monthly_mart(models(spark, folder))
 
 
 def load_raw_tables(spark: SparkSession, folder: str, namespace: str = "raw") -> DataFrame:

@@ -9,22 +9,19 @@ are rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tripyard.plans.models import TRIP_PARTITIONS, with_pickup_month
 from tripyard.schemas import CLEAN_NAMES
-from tripyard.sources.sinks import upsert_partitions
+from tripyard.sources.releases import TableStore
 
 
-def refresh_clean_trips(spark: SparkSession, new_run: DataFrame, path: str,
-                        staging_root: str) -> DataFrame:
-    """Merge a new clean-trips run into the table at path; return the stored table.
+def refresh_clean_trips(store: TableStore, new_run: DataFrame) -> DataFrame:
+    """Merge a new clean-trips run into the stored clean trips; return them as stored.
 
     The first run creates the table. Repeating a merge with the same rows
     leaves the table unchanged.
     """
-    stored = upsert_partitions(
-        spark, with_pickup_month(new_run.select(*CLEAN_NAMES)), path, ["trip_id"],
-        TRIP_PARTITIONS, staging_root,
-    )
-    return stored.select(*[stored[c].cast(new_run.schema[c].dataType).alias(c) for c in CLEAN_NAMES])
+    with store.release() as release:
+        release.merge("clean_trips", with_pickup_month(new_run.select(*CLEAN_NAMES)), ["trip_id"], TRIP_PARTITIONS)
+    return store.read("clean_trips").select(*CLEAN_NAMES)

@@ -11,20 +11,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripyard import schemas
 from tripyard.functions import month_bucket
 from tripyard.operators import cleaning, dimensions, marts, staging
 from tripyard.session import warehouse_dir
-from tripyard.sources.sinks import read_back, replace_table, table_exists
+from tripyard.sources.releases import Release, TableStore
 from tripyard.sources.tables import TripSources
 
 # Stored trip tables are partitioned by service and pickup month: every
 # trip identity, and so every trip id, lives in exactly one partition.
 TRIP_PARTITIONS = ["taxi_type", "pickup_month"]
-# The derived partition column; taxi_type is already a column of the rows.
-_MONTH_PARTITION = T.StructType([T.StructField("pickup_month", T.DateType())])
+# Each row group of a stored fact keeps a Bloom filter of its trip ids.
+TRIP_LOOKUPS = ["trip_id"]
 
 
 def with_pickup_month(df: DataFrame) -> DataFrame:
@@ -48,11 +47,6 @@ class TripModels:
         self.identity_filter = identity_filter
         self.sources = TripSources(spark, folder)
 
-    @cached_property
-    def target(self) -> str:
-        """Folder, under the cluster's shared folder, where built tables are stored."""
-        return warehouse_dir(self.spark, self.folder)
-
     @cached_property
     def stage_green(self) -> DataFrame:
         return staging.stage_green(self.sources.green)
@@ -117,46 +111,56 @@ class TripModels:
 
     # Stored tables -----------------------------------------------------
 
-    def path(self, name: str) -> str:
-        return f"{self.target}/{name}"
+    @cached_property
+    def store(self) -> TableStore:
+        """The tables stored for this folder, under the cluster's shared folder."""
+        return TableStore(self.spark, warehouse_dir(self.spark, self.folder))
+
+    def release_clean_trips(self, release: Release) -> DataFrame:
+        """Put the clean trips into a release; return them as written."""
+        release.write("clean_trips", with_pickup_month(self.clean_trips), TRIP_PARTITIONS, TRIP_LOOKUPS)
+        return release.read("clean_trips").select(*self.clean_trips.columns)
+
+    def release_fact_trips(self, release: Release, clean: DataFrame | None = None) -> DataFrame:
+        """Put the trip fact, built from `clean` or the lazy clean trips, into a release; return it as written."""
+        fact = self.fact_trips if clean is None else dimensions.fact_trips(clean, self.sources.zones)
+        release.write("fact_trips", with_pickup_month(fact), TRIP_PARTITIONS, TRIP_LOOKUPS)
+        return release.read("fact_trips").select(*fact.columns)
+
+    def release_monthly_revenue(self, release: Release, fact: DataFrame | None = None) -> DataFrame:
+        """Put the monthly mart, built from `fact` or the lazy fact, into a release; return it as written."""
+        return release.write("monthly_revenue", self.monthly_revenue if fact is None else marts.monthly_revenue(fact))
 
     def write_clean_trips(self) -> DataFrame:
         """Replace the stored clean trips; return them as stored."""
-        replace_table(with_pickup_month(self.clean_trips), self.path("clean_trips"), TRIP_PARTITIONS)
-        return self.stored("clean_trips", self.clean_trips, _MONTH_PARTITION)
+        with self.store.release() as release:
+            return self.release_clean_trips(release)
 
-    def write_fact_trips(self, clean: DataFrame | None = None) -> DataFrame:
-        """Replace the stored trip fact, built from `clean` or the lazy clean trips."""
-        fact = self.fact_trips if clean is None else dimensions.fact_trips(clean, self.sources.zones)
-        replace_table(with_pickup_month(fact), self.path("fact_trips"), TRIP_PARTITIONS)
-        return self.stored("fact_trips", fact, _MONTH_PARTITION)
+    def write_fact_trips(self) -> DataFrame:
+        """Replace the stored trip fact; return it as stored."""
+        with self.store.release() as release:
+            return self.release_fact_trips(release)
 
-    def write_monthly_revenue(self, fact: DataFrame | None = None) -> DataFrame:
-        """Replace the stored monthly mart, built from `fact` or the lazy fact."""
-        mart = self.monthly_revenue if fact is None else marts.monthly_revenue(fact)
-        replace_table(mart, self.path("monthly_revenue"))
-        return self.stored("monthly_revenue", mart)
+    def write_monthly_revenue(self) -> DataFrame:
+        """Replace the stored monthly mart; return it as stored."""
+        with self.store.release() as release:
+            return self.release_monthly_revenue(release)
 
     def stored_fact(self) -> DataFrame:
         """The trip fact as stored, left as it is; built and stored first if absent."""
-        if not table_exists(self.spark, self.path("fact_trips")):
+        stored = self.store.current()
+        if "fact_trips" not in stored:
             return self.write_fact_trips()
-        return self.stored("fact_trips", self.fact_trips, _MONTH_PARTITION)
+        return stored.read("fact_trips").drop("pickup_month")
 
     def stored_mart(self) -> DataFrame:
         """The monthly mart as stored, left as it is; built from the stored fact first if absent."""
-        if not table_exists(self.spark, self.path("monthly_revenue")):
-            return self.write_monthly_revenue(self.stored_fact())
-        return self.stored("monthly_revenue", self.monthly_revenue)
-
-    def write_small(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a small stored table (a dimension); return it as stored."""
-        replace_table(df.coalesce(1), self.path(name))
-        return self.stored(name, df)
-
-    def stored(self, name: str, like: DataFrame, partitions: T.StructType | None = None) -> DataFrame:
-        """A stored table, read with the schema of the DataFrame it was written from."""
-        return read_back(self.spark, self.path(name), like.schema, partitions)
+        stored = self.store.current()
+        if "monthly_revenue" not in stored:
+            fact = self.stored_fact()
+            with self.store.release() as release:
+                return self.release_monthly_revenue(release, fact)
+        return stored.read("monthly_revenue")
 
 
 def raw_with_pickup(sources: TripSources, services=("green", "yellow", "fhv")) -> dict:

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators import quality
+from tripyard.operators import marts, quality
 from tripyard.plans.models import TripModels
 from tripyard.schemas import PAYMENT_SEED_COLUMNS
 from tripyard.sources.csv import read_seed_csv
-from tripyard.sources.sinks import replace_table
+from tripyard.sources.releases import Release, TableStore
+from tripyard.sources.sinks import enforce_contract
 
 # Models in build order, each with the models it reads.
 MODEL_DEPENDENCIES: dict[str, list[str]] = {
@@ -44,32 +45,28 @@ BUILD_SCHEMA = T.StructType([
 
 
 def build_tables(m: TripModels) -> dict[str, DataFrame]:
-    """Write every stored model in order; return all models, stored ones as stored."""
-    tables: dict[str, DataFrame] = {"payment_type_lookup": m.sources.payments}
-    tables["dim_zones"] = m.write_small("dim_zones", m.dim_zones)
-    tables["dim_payment_type"] = m.write_small("dim_payment_type", m.dim_payment_type)
-    tables["dim_vendors"] = m.write_small("dim_vendors", m.dim_vendors)
-    tables["clean_trips"] = m.write_clean_trips()
-    tables["fact_trips"] = m.write_fact_trips(tables["clean_trips"])
-    tables["monthly_revenue"] = m.write_monthly_revenue(tables["fact_trips"])
-    return tables
+    """Write every stored model in order, as one release; return all models, stored ones as stored."""
+    built: dict[str, DataFrame] = {"payment_type_lookup": m.sources.payments}
+    with m.store.release() as release:
+        for name in ("dim_zones", "dim_payment_type", "dim_vendors", "clean_trips", "fact_trips", "monthly_revenue"):
+            built[name] = _build_one(m, release, name, built)
+    return built
 
 
 def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse, then run its 31 declared checks on the stored tables."""
-    tables = build_tables(TripModels(spark, folder))
-    return quality.run_checks(tables, quality.WAREHOUSE_CHECKS)
+    return quality.run_checks(build_tables(TripModels(spark, folder)), quality.WAREHOUSE_CHECKS)
 
 
-def _build_one(m: TripModels, name: str, built: dict[str, DataFrame]) -> DataFrame:
+def _build_one(m: TripModels, release: Release, name: str, built: dict[str, DataFrame]) -> DataFrame:
     if name in ("dim_zones", "dim_payment_type", "dim_vendors"):
-        return m.write_small(name, getattr(m, name))
+        return release.write(name, getattr(m, name).coalesce(1))
     if name == "clean_trips":
-        return m.write_clean_trips()
+        return m.release_clean_trips(release)
     if name == "fact_trips":
-        return m.write_fact_trips(built["clean_trips"])
+        return m.release_fact_trips(release, built["clean_trips"])
     if name == "monthly_revenue":
-        return m.write_monthly_revenue(built["fact_trips"])
+        return m.release_monthly_revenue(release, built["fact_trips"])
     return getattr(m, name)
 
 
@@ -92,7 +89,8 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
             blocked.add(name)
             report.append((name, "skipped", None, None))
             continue
-        built[name] = _build_one(m, name, built)
+        with m.store.release() as release:
+            built[name] = _build_one(m, release, name, built)
         rows = built[name].agg(F.count(F.lit(1))).first()[0]
         checks = quality.checks_for(name)
         failed = 0
@@ -107,20 +105,34 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_failing_trips(m: TripModels) -> DataFrame:
-    """Split the trip fact into accepted rows and rows that fail a check; store both and return the failing ones."""
+    """Store the trip fact with the checks that each row fails, apart from the rest if it fails any; return the failing rows.
+
+    Reports read the partition `accepted = true` of the stored table judged_trips.
+    """
     judged = quality.failed_checks(m.fact_trips, m.sources.zones)
-    bad = F.size("failed_checks") > 0
-    replace_table(judged.where(~bad).drop("failed_checks"), m.path("accepted_trips"))
-    replace_table(judged.where(bad), m.path("quarantined_trips"))
-    return m.stored("quarantined_trips", judged)
+    with m.store.release() as release:
+        stored = release.write("judged_trips", judged.withColumn("accepted", F.size("failed_checks") == 0), ["accepted"])
+    return stored.where("not accepted").select(*judged.columns)
 
 
-def load_payment_seed(spark: SparkSession, csv_path: str, target: str) -> DataFrame:
-    """Read the payment lookup from CSV, check that its codes are filled and unique, and store it at target."""
+def load_payment_seed(spark: SparkSession, csv_path: str, store: TableStore) -> DataFrame:
+    """Read the payment lookup from CSV, check that its codes are filled and unique, and store it."""
     payments = read_seed_csv(spark, csv_path, PAYMENT_SEED_COLUMNS)
     checks = quality.checks_for("payment_type_lookup")
     failed = quality.run_checks({"payment_type_lookup": payments}, checks).where("failures > 0").collect()
     if failed:
         raise ValueError("; ".join(f"{r.column_name} {r.check_name}: {r.failures} failures" for r in failed))
-    replace_table(payments, target)
-    return spark.read.schema(payments.schema).parquet(target)
+    with store.release() as release:
+        return release.write("payment_type_lookup", payments)
+
+
+def publish_monthly_mart(m: TripModels) -> DataFrame:
+    """Publish the monthly mart only if its columns match the declared contract; else the published one stays."""
+    return publish_table(m.store, "published_monthly_revenue", m.monthly_revenue, marts.monthly_revenue_schema())
+
+
+def publish_table(store: TableStore, name: str, df: DataFrame, declared: T.StructType) -> DataFrame:
+    """Check the contract before writing; on success replace the table and return it."""
+    checked = enforce_contract(df, declared)
+    with store.release() as release:
+        return release.write(name, checked)

@@ -1,22 +1,10 @@
-"""Writing tables: full replacement, keyed upsert of touched partitions, contracts.
-
-Tables are Parquet folders on the cluster's shared filesystem. A full
-rebuild replaces the folder; an upsert rewrites only the partitions its
-batch touches, through a staging folder, because Parquet tables cannot be
-overwritten while they are being read.
-"""
+"""What a table must look like before it is written, and looking after its folders."""
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators.joins import null_safe_match, prefixed
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a readable Parquet table is stored at path."""
@@ -29,66 +17,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write df as the whole table at path, replacing every old partition.
-
-    Rows are gathered by partition first, in tasks of even size, so that a
-    partition holds a few large files instead of one from every task.
-    """
-    writer = df.hint("rebalance", *(partition_by or [])).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_back(spark: SparkSession, path: str, schema: T.StructType,
-              partitions: T.StructType | None = None) -> DataFrame:
-    """A stored table with exactly the declared columns, in order and typed.
-
-    The stored schema is given, not inferred, so no file footer is read;
-    partition columns, if any, are listed in `partitions`.
-    """
-    stored_schema = T.StructType(schema.fields + (partitions.fields if partitions else []))
-    stored = spark.read.schema(stored_schema).parquet(path)
-    return stored.select(*[F.col(f.name) for f in schema.fields])
-
-
-def upsert_partitions(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
-                      partition_by: list[str], staging_root: str) -> DataFrame:
-    """Replace stored rows whose key occurs in batch, insert the batch, keep the rest.
-
-    Each key must live in one partition (the partition columns depend on the
-    key). Only partitions the batch touches are rewritten: their merged rows
-    are written to a staging folder first, then swapped in with a dynamic
-    partition overwrite; the staging folder is deleted at the end. The first run simply creates the table. Repeating a
-    merge with the same batch leaves the table unchanged.
-    """
-    if not table_exists(spark, path):
-        replace_table(batch, path, partition_by)
-        return spark.read.parquet(path)
-
-    staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
-    try:
-        # The batch is computed once; its few partition values then prune the stored table by name.
-        replace_table(batch, f"{staging}/batch", partition_by)
-        fresh = spark.read.schema(batch.schema).parquet(f"{staging}/batch")
-        touched = fresh.select(*partition_by).distinct().collect()
-        if not touched:
-            return spark.read.parquet(path)
-        stored = spark.read.parquet(path)
-        inside = reduce(lambda a, b: a | b, [
-            reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(row[c])) for c in partition_by]) for row in touched])
-        batch_keys = prefixed(fresh.select(*key).distinct(), key, "_key_")
-        kept = stored.where(inside).join(batch_keys, null_safe_match(key, "_key_"), "left_anti")
-        replace_table(kept.unionByName(fresh.select(*stored.columns)), f"{staging}/merged", partition_by)
-        merged = spark.read.schema(stored.schema).parquet(f"{staging}/merged").select(*stored.columns)
-        merged.hint("rebalance", *partition_by).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-    finally:
-        remove_folder(spark, staging)
-    return spark.read.parquet(path)
-
-
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the caller itself made in this run, in whatever store it is."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
@@ -123,11 +51,3 @@ def enforce_contract(df: DataFrame, declared: T.StructType) -> DataFrame:
     if problems:
         raise ContractError("; ".join(problems))
     return df.select(*[f.name for f in declared.fields])
-
-
-def publish_table(df: DataFrame, declared: T.StructType, path: str,
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Check the contract before writing; on success replace the table and return it."""
-    checked = enforce_contract(df, declared)
-    replace_table(checked, path, partition_by)
-    return read_back(df.sparkSession, path, checked.schema)

@@ -14,14 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.operators import fhv, staging
 from tripyard.schemas import RAW_FHV_COLUMNS, struct
-from tripyard.sources.sinks import table_exists, upsert_partitions
+from tripyard.sources.releases import TableStore
 
 KEY = ["month", "base"]
+TABLE = "fhv_base_counts"
 
 
-def start_fhv_base_stream(spark: SparkSession, fhv_folder: str, table_path: str,
-                          checkpoint: str, staging_root: str, files_per_trigger: int = 1,
-                          available_now: bool = True) -> StreamingQuery:
+def start_fhv_base_stream(spark: SparkSession, fhv_folder: str, table_root: str, checkpoint: str,
+                          files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Keep the counts current in a store of their own at table_root."""
     raw = (
         spark.readStream.schema(struct(RAW_FHV_COLUMNS + [("source_file", "string")]))
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -30,7 +31,8 @@ def start_fhv_base_stream(spark: SparkSession, fhv_folder: str, table_path: str,
     counts = fhv.fhv_monthly_trips_by_base(staging.stage_fhv(raw))
 
     def replace_groups(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, batch, table_path, KEY, ["month"], f"{staging_root}/{batch_id}")
+        with TableStore(spark, table_root).release() as release:
+            release.merge(TABLE, batch, KEY, ["month"])
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -41,22 +43,19 @@ def start_fhv_base_stream(spark: SparkSession, fhv_folder: str, table_path: str,
     return writer.start()
 
 
-def current_fhv_base_counts(spark: SparkSession, table_path: str) -> DataFrame:
+def current_fhv_base_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored per-base monthly counts, in their declared column order."""
-    if not table_exists(spark, table_path):
+    stored = TableStore(spark, table_root).current()
+    if TABLE not in stored:
         return spark.createDataFrame(
             [], "month date, base string, trips bigint, shared_trips bigint, trips_with_pickup_zone bigint"
         )
-    stored = spark.read.parquet(table_path)
-    return stored.select(
-        stored["month"].cast("date"), "base", "trips", "shared_trips", "trips_with_pickup_zone"
-    )
+    return stored.read(TABLE).select("month", "base", "trips", "shared_trips", "trips_with_pickup_zone")
 
 
-def run_fhv_base_stream(spark: SparkSession, fhv_folder: str, table_path: str, checkpoint: str,
-                        staging_root: str, files_per_trigger: int = 1) -> DataFrame:
+def run_fhv_base_stream(spark: SparkSession, fhv_folder: str, table_root: str, checkpoint: str,
+                        files_per_trigger: int = 1) -> DataFrame:
     """Process every file available now, one per trigger, and return the current counts."""
-    query = start_fhv_base_stream(spark, fhv_folder, table_path, checkpoint, staging_root,
-                                  files_per_trigger)
+    query = start_fhv_base_stream(spark, fhv_folder, table_root, checkpoint, files_per_trigger)
     query.awaitTermination()
-    return current_fhv_base_counts(spark, table_path)
+    return current_fhv_base_counts(spark, table_root)
