@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from tests.rows import trip, trips_df
 from tripyard.operators import cleaning
+from tripyard.operators.joins import split_by_keys
+from tripyard.schemas import IDENTITY_KEY
 
 
 def _fares(df):
@@ -132,3 +134,40 @@ def test_balance_of_voided_trips(spark):
     balance = cleaning.voided_trip_balance(trips_df(spark, rows)).collect()
     assert [(r.trip_rows, r.charge_rows, r.reversal_rows, str(r.net_fare), str(r.net_total)) for r in balance] == [
         (4, 2, 1, "12.000", "1.000")]
+
+
+def test_large_feeds_are_cleaned_alike_and_ordinary_rows_stay(spark):
+    # A third of the identities need a decision; NULL parts and hot identities are among both kinds.
+    rows = []
+    for i in range(400):
+        own = dict(vendor_id=None if i % 50 == 0 else i, pickup_location_id=None if i % 7 == 0 else 5)
+        rows.append(trip(**own))
+        if i % 3 == 0:
+            rows += [trip(**own, fare="-10.00")] if i % 2 else [trip(**own, dropoff="2019-10-01 10:12:00"), trip(**own, dropoff=None)]
+    trips = trips_df(spark, rows + [trip(vendor_id=1)] * 200)
+    for rule in (cleaning.drop_voided_trips, cleaning.keep_earliest_dropoff, cleaning.flag_voided_trips):
+        assert sorted(map(str, rule(trips, large=True).collect())) == sorted(map(str, rule(trips).collect()))
+
+    suspects, others = split_by_keys(trips, trips.where("vendor_id in (3, 13, 33)"), IDENTITY_KEY)
+    assert suspects.count() + others.count() == trips.count() and others.where("vendor_id in (3, 13, 33)").count() == 0
+    assert suspects.select(*IDENTITY_KEY).distinct().count() <= 5
+    full, _ = split_by_keys(trips, trips, IDENTITY_KEY, bits=64)  # an overfull filter only means more to check
+    assert full.count() == trips.count()
+
+
+def test_only_possible_exceptions_are_shuffled_whole(spark, scratch):
+    """With broadcast joins switched off, whole rows go through one exchange, below which the filter stands."""
+    trips_df(spark, [trip(vendor_id=i) for i in range(50)] + [trip(vendor_id=3, fare="-10.00")]).write.parquet(f"{scratch}/trips")
+    trips = spark.read.parquet(f"{scratch}/trips")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = cleaning.keep_earliest_dropoff(trips, large=True)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        _, others = split_by_keys(trips, trips.where("fare_amount < 0"), IDENTITY_KEY)
+        ordinary = others._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    # Ordinary rows meet the filter where they are read: the only exchange is the one that builds it.
+    assert "SortMergeJoin" not in ordinary and ordinary.count("Exchange hashpartitioning") == 1

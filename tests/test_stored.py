@@ -6,7 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir
+from tests.support import data_dir, normalized_bag
 from tripyard import jobs, session
 from tripyard.plans.models import TripModels
 
@@ -62,3 +62,46 @@ def test_a_uri_names_one_warehouse_from_everywhere(spark, monkeypatch, tmp_path)
     first = session.warehouse_dir(spark, "s3a://bucket/trips")
     monkeypatch.chdir(tmp_path)
     assert session.warehouse_dir(spark, "s3a://bucket/trips/") == first
+
+
+def test_report_tables_hold_the_reports(spark, folder):
+    first = {r.report: (r.row_count, r.trips) for r in jobs.build_report_tables(spark, folder).collect()}
+    m = TripModels(spark, folder)
+    stored, facts = m.store.current(), m.stored_fact().count()
+    for name in ("payment_mix_by_month", "vendor_monthly_share", "zone_pair_flows", "borough_monthly_revenue"):
+        assert first[name][1] == facts
+    for name in first:
+        assert normalized_bag(stored.read(name).collect()) == normalized_bag(getattr(jobs, name)(spark, folder).collect()), name
+    assert first["top_zones_per_service_year"][1] is None
+    assert {r.report: (r.row_count, r.trips) for r in jobs.build_report_tables(spark, folder).collect()} == first
+
+
+def test_lookups_read_the_stored_fact(spark, folder):
+    m = TripModels(spark, folder)
+    fact = m.fact_trips
+    top = fact.groupBy("trip_id").count().orderBy(F.desc("count"), "trip_id").first()[0]
+    expected = normalized_bag(fact.where(F.col("trip_id") == top).collect())
+    assert normalized_bag(jobs.trip_lookup(spark, folder).collect()) == expected
+    # Raw tables are no longer needed, so nothing is cleaned again.
+    for service in ("green", "yellow"):
+        path = os.path.join(folder, f"{service}_tripdata.parquet")
+        plan = jobs.trip_lookup(spark, folder, top)._jdf.queryExecution().executedPlan().toString()
+        assert os.path.basename(path) not in plan
+    assert normalized_bag(jobs.trip_lookup(spark, folder, top).collect()) == expected
+    assert jobs.duplicate_id_details(spark, folder).where(F.col("trip_id") == top).count() == sum(expected.values())
+
+
+def test_forecast_learns_only_from_earlier_trips(spark, folder):
+    from datetime import date
+
+    from tripyard.operators.forecast import forecast_zone_demand
+
+    m = TripModels(spark, folder)
+    fact = m.stored_fact()
+    whole = forecast_zone_demand(fact, m.sources.zones, date(2020, 12, 1), 31)
+    earlier = forecast_zone_demand(fact.where("pickup_datetime < '2020-12-01'"), m.sources.zones, date(2020, 12, 1), 31)
+    key = ["day", "taxi_type", "pickup_location_id", "predicted_trips"]
+    assert whole.count() == 31 * 2 * 265 and normalized_bag(whole.select(*key).collect()) == normalized_bag(earlier.select(*key).collect())
+    assert whole.where("predicted_trips < 0 or predicted_trips is null").count() == 0
+    assert whole.agg(F.sum("trips")).first()[0] == fact.where(
+        "pickup_datetime >= '2020-12-01' and pickup_datetime < '2021-01-01' and pickup_location_id between 1 and 265").count()

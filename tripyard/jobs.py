@@ -9,10 +9,12 @@ and return the table as stored.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions import surrogate_key, trip_duration_minutes
+from tripyard.functions import trip_duration_minutes
 
 from tripyard.operators import (
     approx,
@@ -20,16 +22,19 @@ from tripyard.operators import (
     dimensions,
     duplicates,
     fhv,
+    forecast,
     marts,
     profiles,
     quality,
     reports,
+    revisions,
+    vehicles,
 )
-from tripyard.plans import warehouse
+from tripyard.plans import report_tables, warehouse
 from tripyard.plans.models import TripModels, raw_with_pickup
-from tripyard.schemas import IDENTITY_KEY
 from tripyard.session import warehouse_dir
 from tripyard.sources import landing
+from tripyard.sources.tables import read_table
 
 
 def models(spark: SparkSession, folder: str) -> TripModels:
@@ -95,7 +100,8 @@ def fare_sign_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_voided_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Combined trips without the identities that hold both fare signs (reversals)."""
-    return cleaning.drop_voided_trips(models(spark, folder).union_trips)
+    m = models(spark, folder)
+    return cleaning.drop_voided_trips(m.union_trips, m.sources.large)
 
 
 def earliest_dropoff(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,12 +111,14 @@ def earliest_dropoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_earliest_dropoff(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of non-reversed identities with the identity's earliest dropoff; ties stay."""
-    return cleaning.keep_earliest_dropoff(models(spark, folder).union_trips)
+    m = models(spark, folder)
+    return cleaning.keep_earliest_dropoff(m.union_trips, m.sources.large)
 
 
 def flag_voided_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every combined trip with a void flag judged on its seven-column group."""
-    return cleaning.flag_voided_trips(models(spark, folder).union_trips)
+    m = models(spark, folder)
+    return cleaning.flag_voided_trips(m.union_trips, m.sources.large)
 
 
 def payment_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,8 +163,8 @@ def fact_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The trip fact reduced to exactly one row per trip id."""
-    return cleaning.strict_dedup(models(spark, folder).fact_trips)
+    """The stored trip fact, built only if absent, reduced to exactly one row per trip id."""
+    return cleaning.strict_dedup(models(spark, folder).stored_fact())
 
 
 # Marts and reports --------------------------------------------------------
@@ -291,6 +299,27 @@ def zone_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
     return marts.zone_hourly_pickups(models(spark, folder).fact_trips)
 
 
+def driver_shift_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Idle time between the trips of each vehicle; gaps of four hours or more end a shift."""
+    return vehicles.shift_gaps(read_table(spark, folder, "vehicle_trips"))
+
+
+def revenue_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue of each month and service as known after each monthly file."""
+    return revisions.revenue_revisions(models(spark, folder).trips_with_file)
+
+
+def forecast_zone_demand(spark: SparkSession, folder: str, first: date = date(2020, 12, 1), days: int = 31) -> DataFrame:
+    """Daily pickups of each zone and service in December 2020, next to their forecast from earlier trips."""
+    m = models(spark, folder)
+    return forecast.forecast_zone_demand(m.stored_fact(), m.sources.zones, first, days)
+
+
+def build_report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all recurring reports, built from the stored fact and mart; one row per report."""
+    return report_tables.build_report_tables(models(spark, folder))
+
+
 # Duplicates ----------------------------------------------------------------
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,18 +348,19 @@ def top_duplicate_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_id_details(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows of the twenty most repeated trip ids with their counts."""
-    return duplicates.duplicate_id_details(models(spark, folder).fact_trips)
+    """Rows of the stored trip fact, built only if absent, with the twenty most repeated trip ids, and their counts."""
+    return duplicates.duplicate_id_details(models(spark, folder).stored_fact())
 
 
 def trip_lookup(spark: SparkSession, folder: str, trip_id: str | None = None) -> DataFrame:
-    """Rows of one trip id; by default the most repeated id of the fact."""
-    m = models(spark, folder)
+    """Rows of one trip id in the stored fact, built only if absent; by default the most repeated id.
+
+    Bloom filters in the stored files let the scan skip row groups without the id.
+    """
+    fact = models(spark, folder).stored_fact()
     if trip_id is None:
-        trip_id = _single(duplicates.most_repeated(m.fact_trips, "trip_id"))
-    # A trip id names one identity, so all other rows can go before cleaning.
-    own = surrogate_key(m.union_trips.schema, IDENTITY_KEY) == F.lit(trip_id)
-    return duplicates.trip_lookup(TripModels(spark, folder, own).fact_trips, trip_id)
+        trip_id = _single(duplicates.most_repeated(fact, "trip_id"))
+    return duplicates.trip_lookup(fact, trip_id)
 
 
 def fingerprint_lookup(spark: SparkSession, folder: str, row_hash: str | None = None) -> DataFrame:

@@ -11,6 +11,11 @@ whose dropoffs differ. Only they are joined back to the rows. The aggregate
 groups on the identity as it is and the join compares it NULL-safely, so both
 sides of the join get a shuffle of their own and adaptive execution can split
 the rows of a hot identity between tasks.
+
+That join shuffles whole rows once the exceptions are too many to broadcast.
+For large feeds (`large=True`) a filter of exceptional keys, small enough for
+every task, first parts the rows: the rule then runs on those that may be
+exceptional, about one in fifty, and all others stay where they were read.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions import month_bucket, surrogate_key
 from tripyard.operators.dimensions import payment_enrich
-from tripyard.operators.joins import all_not_null, null_safe_match, prefixed
+from tripyard.operators.joins import all_not_null, null_safe_match, prefixed, split_by_keys
 from tripyard.schemas import CLEAN_NAMES, IDENTITY_KEY, VOID_KEY
 
 _K = "_key_"
@@ -55,11 +60,14 @@ def _voided_identities(trips: DataFrame) -> DataFrame:
     return prefixed(fare_sign_profile(trips).where(_is_voided()).select(*IDENTITY_KEY), IDENTITY_KEY, _K)
 
 
-def drop_voided_trips(trips: DataFrame) -> DataFrame:
+def drop_voided_trips(trips: DataFrame, large: bool = False) -> DataFrame:
     """All rows of identities that do not hold both a positive and a negative fare.
 
     Judged by sign only: fares +10, -10 and +12 all go; a lone -10 stays.
     """
+    if large:
+        suspects, others = split_by_keys(trips, fare_sign_profile(trips).where(_is_voided()), IDENTITY_KEY)
+        return drop_voided_trips(suspects).unionByName(others)
     return trips.join(_voided_identities(trips), null_safe_match(IDENTITY_KEY, _K), "left_anti")
 
 
@@ -72,7 +80,18 @@ def earliest_dropoff(trips: DataFrame) -> DataFrame:
     )
 
 
-def keep_earliest_dropoff(trips: DataFrame) -> DataFrame:
+def _undecided(trips: DataFrame) -> DataFrame:
+    """Identities that need a decision, with _keep, the dropoff whose rows stay (NULL if voided)."""
+    dropoff = F.col("dropoff_datetime")
+    return (
+        trips.groupBy(*IDENTITY_KEY)
+        .agg(*_sign_flags(F.col("fare_amount")), F.min(dropoff).alias("_earliest"), F.max(dropoff).alias("_latest"))
+        .where(_is_voided() | (F.col("_earliest") < F.col("_latest")))
+        .select(*IDENTITY_KEY, F.when(~_is_voided(), F.col("_earliest")).alias("_keep"), F.lit(True).alias("_special"))
+    )
+
+
+def keep_earliest_dropoff(trips: DataFrame, large: bool = False) -> DataFrame:
     """Rows of non-voided identities whose dropoff equals the identity's earliest.
 
     Ties all stay, exact copies included; rows with a NULL dropoff never stay,
@@ -80,20 +99,17 @@ def keep_earliest_dropoff(trips: DataFrame) -> DataFrame:
     not voided and have one dropoff throughout need no look-up.
     """
     dropoff = F.col("dropoff_datetime")
-    special = (
-        trips.groupBy(*IDENTITY_KEY)
-        .agg(*_sign_flags(F.col("fare_amount")), F.min(dropoff).alias("_earliest"), F.max(dropoff).alias("_latest"))
-        .where(_is_voided() | (F.col("_earliest") < F.col("_latest")))
-        .select(*IDENTITY_KEY, F.when(~_is_voided(), F.col("_earliest")).alias("_keep"), F.lit(True).alias("_special"))
-    )
+    if large:
+        suspects, others = split_by_keys(trips, _undecided(trips), IDENTITY_KEY)
+        return keep_earliest_dropoff(suspects).unionByName(others.where(dropoff.isNotNull()))
     return (
-        trips.join(prefixed(special, IDENTITY_KEY, _K), null_safe_match(IDENTITY_KEY, _K), "left")
+        trips.join(prefixed(_undecided(trips), IDENTITY_KEY, _K), null_safe_match(IDENTITY_KEY, _K), "left")
         .where(dropoff.isNotNull() & (F.col("_special").isNull() | (dropoff == F.col("_keep"))))
         .select(*trips.columns)
     )
 
 
-def flag_voided_trips(trips: DataFrame) -> DataFrame:
+def flag_voided_trips(trips: DataFrame, large: bool = False) -> DataFrame:
     """Every row with is_void: both fare signs within its seven-column group.
 
     The group leaves the service out and compares by plain equality, so a row
@@ -106,6 +122,10 @@ def flag_voided_trips(trips: DataFrame) -> DataFrame:
         .where(_is_voided())
         .select(*VOID_KEY, F.lit(True).alias("_void"))
     )
+    if large:
+        suspects, others = split_by_keys(trips, voided, VOID_KEY)
+        unflagged = F.when(all_not_null(VOID_KEY), F.lit(False)).alias("is_void")
+        return flag_voided_trips(suspects).unionByName(others.select("*", unflagged))
     flagged = trips.join(prefixed(voided, VOID_KEY, _K), null_safe_match(VOID_KEY, _K), "left")
     return flagged.select(
         *[F.col(c) for c in trips.columns],
@@ -118,29 +138,29 @@ def add_trip_id(trips: DataFrame) -> DataFrame:
     return trips.select(surrogate_key(trips.schema, IDENTITY_KEY).alias("trip_id"), *trips.columns)
 
 
-def clean_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
+def clean_trips(trips: DataFrame, payments: DataFrame, large: bool = False) -> DataFrame:
     """Cleaned trips: no reversals, earliest dropoff per identity, payment label, trip id.
 
     Reversals are removed before the earliest dropoff is chosen; the other
     order would let a reversal with a later dropoff hide behind its original.
     """
-    kept = keep_earliest_dropoff(trips)
+    kept = keep_earliest_dropoff(trips, large)
     return add_trip_id(payment_enrich(kept, payments)).select(*CLEAN_NAMES)
 
 
 def strict_dedup(table: DataFrame, key: str = "trip_id") -> DataFrame:
     """Exactly one row per key, the first by all remaining columns ascending.
 
-    A first-row window filter is planned with a partial group limit before the
-    shuffle, so each task forwards at most one row per key however hot it is.
+    Only keys are shuffled to find those that repeat; their rows alone are then
+    sorted, with a partial group limit before the shuffle, so that each task
+    forwards at most one row per key however hot it is.
     """
+    repeated = table.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
+    suspects, others = split_by_keys(table, repeated, [key])
     rest = [c for c in table.columns if c != key]
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
-    return (
-        table.withColumn("_first", F.row_number().over(w))
-        .where(F.col("_first") == 1)
-        .drop("_first")
-    )
+    first = suspects.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
+    return others.unionByName(first)
 
 
 def void_rate_by_month(trips: DataFrame) -> DataFrame:

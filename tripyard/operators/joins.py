@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Largest lookup shipped whole to every task. Zone and payment lookups hold
 # a few hundred rows; a lookup grown past this joins by shuffle instead.
 LOOKUP_MAX_ROWS = 100_000
+# Places of the filter that tells rows with exceptional keys from others: up to
+# 16 MB for each task, good for some ten million keys.
+FILTER_BITS = 1 << 26
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
@@ -22,6 +25,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFr
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, columns: list[str],
+                  bits: int = FILTER_BITS) -> tuple[DataFrame, DataFrame]:
+    """(rows that may hold one of the keys, rows that surely hold none), without a shuffle of rows.
+
+    A hash of each key sets one of `bits` bits; the bits go to every task, at
+    most 16 bytes for each 64 of them. Rows of equal key values always land on
+    the same side, so a rule that judges whole keys can treat the first side
+    alone. With very many keys more rows land there, and nothing is lost.
+    """
+    place = F.pmod(F.xxhash64(*columns), F.lit(bits))
+    words = keys.select(place.alias("_place")).groupBy(F.expr("shiftright(_place, 6)").alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(_place & 63))")).alias("_mask"))
+    looked = rows.withColumn("_place", place).join(F.broadcast(words), F.expr("shiftright(_place, 6)") == F.col("_word"), "left")
+    held = F.coalesce(F.expr("_mask & shiftleft(1L, int(_place & 63)) != 0"), F.lit(False))
+    return looked.where(held).select(*rows.columns), looked.where(~held).select(*rows.columns)
+
+
 def prefixed(df: DataFrame, columns: list[str], prefix: str) -> DataFrame:
     """Rename the listed columns with a prefix, keeping the others as they are."""
     return df.select(

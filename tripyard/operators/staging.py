@@ -44,8 +44,8 @@ def _staged(name: str, raw: str):
     return col.alias(name)
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
-    """Green meter records in the 20-column trip layout, rows without a vendor dropped."""
+def stage_green(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Green meter records in the 20-column trip layout, rows without a vendor dropped; `keep` names raw columns to add."""
     sources = {
         **_SHARED_RAW,
         "pickup_datetime": "lpep_pickup_datetime",
@@ -55,15 +55,15 @@ def stage_green(raw: DataFrame) -> DataFrame:
     }
     cols = [F.lit("green").alias("taxi_type")]
     cols += [_staged(name, sources[name]) for name in TRIP_NAMES[1:]]
-    return raw.where(F.col("VendorID").isNotNull()).select(*cols)
+    return raw.where(F.col("VendorID").isNotNull()).select(*cols, *keep)
 
 
 # Staged yellow ends with these four columns, in this order, unlike green.
 YELLOW_TAIL = ["improvement_surcharge", "total_amount", "payment_type", "ehail_fee"]
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
-    """Yellow meter records in the trip layout, with yellow's constants.
+def stage_yellow(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Yellow meter records in the trip layout, with yellow's constants; `keep` names raw columns to add.
 
     Yellow has no trip type or e-hail fee, so trip_type is 1 and ehail_fee the
     integer 0; the column order ends improvement_surcharge, total_amount,
@@ -83,7 +83,7 @@ def stage_yellow(raw: DataFrame) -> DataFrame:
             cols.append(_staged(name, sources[name]))
     cols += [_staged(n, sources[n]) for n in YELLOW_TAIL[:3]]
     cols.append(F.lit(0).cast("int").alias("ehail_fee"))
-    return raw.where(F.col("VendorID").isNotNull()).select(*cols)
+    return raw.where(F.col("VendorID").isNotNull()).select(*cols, *keep)
 
 
 def stage_fhv(raw: DataFrame) -> DataFrame:

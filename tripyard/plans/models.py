@@ -64,6 +64,13 @@ class TripModels:
         trips = staging.union_trips(self.stage_green, self.stage_yellow)
         return trips if self.identity_filter is None else trips.where(self.identity_filter)
 
+    @cached_property
+    def trips_with_file(self) -> DataFrame:
+        """The combined trips with source_file, the monthly file that each row came in."""
+        keep = ("source_file",)
+        green, yellow = staging.stage_green(self.sources.green, keep), staging.stage_yellow(self.sources.yellow, keep)
+        return green.unionByName(yellow.withColumn("ehail_fee", F.col("ehail_fee").cast(green.schema["ehail_fee"].dataType)))
+
     @cached_property
     def union_trips_positional(self) -> DataFrame:
         return staging.union_trips_positional(self.stage_green, self.stage_yellow)
@@ -82,7 +89,7 @@ class TripModels:
 
     @cached_property
     def clean_trips(self) -> DataFrame:
-        return cleaning.clean_trips(self.union_trips, self.sources.payments)
+        return cleaning.clean_trips(self.union_trips, self.sources.payments, self.sources.large)
 
     @cached_property
     def fact_trips(self) -> DataFrame:

@@ -11,15 +11,17 @@ stored table, so each layer is computed once and lineage stays short.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.operators import marts, quality
 from tripyard.plans.models import TripModels
-from tripyard.schemas import PAYMENT_SEED_COLUMNS
+from tripyard.schemas import MONEY_TOTAL, PAYMENT_SEED_COLUMNS
 from tripyard.sources.csv import read_seed_csv
-from tripyard.sources.releases import Release, TableStore
+from tripyard.sources.releases import Release, Snapshot, TableStore
 from tripyard.sources.sinks import enforce_contract
 
 # Models in build order, each with the models it reads.
@@ -104,6 +106,22 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(report, BUILD_SCHEMA)
 
 
+RELEASED_TABLES = {"clean_trips": "total_amount", "fact_trips": "total_amount", "monthly_revenue": "total_revenue"}
+
+
+def release_warehouse(m: TripModels) -> None:
+    """Replace the stored clean trips, trip fact and monthly mart together; if it fails, the last release stays."""
+    with m.store.release() as release:
+        m.release_monthly_revenue(release, m.release_fact_trips(release, m.release_clean_trips(release)))
+
+
+def released_totals(snapshot: Snapshot) -> DataFrame:
+    """(table_name, row_count, revenue) of the three tables as a reader of one release finds them."""
+    return reduce(DataFrame.unionByName, [
+        snapshot.read(name).agg(F.count("*").alias("row_count"), F.sum(money).cast(MONEY_TOTAL).alias("revenue")).select(
+            F.lit(name).alias("table_name"), "row_count", "revenue") for name, money in RELEASED_TABLES.items()])
+
+
 def quarantine_failing_trips(m: TripModels) -> DataFrame:
     """Store the trip fact with the checks that each row fails, apart from the rest if it fails any; return the failing rows.
 

@@ -10,6 +10,10 @@ from tripyard import schemas
 from tripyard.sources.sinks import table_exists
 
 
+#: Compressed size of the metered feeds beyond which their exceptional rows are parted from the others first.
+LARGE_BYTES = 20 << 30
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `name` stored in `folder`."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -48,6 +52,17 @@ class TripSources:
     def raw(self, service: str) -> DataFrame:
         return {"green": lambda: self.green, "yellow": lambda: self.yellow, "fhv": lambda: self.fhv}[service]()
 
+    @cached_property
+    def large(self) -> bool:
+        """Whether the metered feeds are so large that cleaning should leave ordinary rows where they are read."""
+        total = 0
+        for service in ("green", "yellow"):
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                f"{self.folder.rstrip('/')}/{schemas.RAW_TABLES[service]}.parquet")
+            store = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            total += store.getContentSummary(path).getLength() if store.exists(path) else 0
+        return total > LARGE_BYTES
+
     def present(self) -> dict[str, DataFrame | None]:
         """The raw table of each service, None where the folder has none."""
         return {service: self.raw(service) if table_exists(self.spark, f"{self.folder.rstrip('/')}/{name}.parquet") else None
