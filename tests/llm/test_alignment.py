@@ -14,15 +14,10 @@ def pairs():
         return alignment.TokenPairs.load(tokenizer_definition("byte_bpe_50k.json"), file.read())
 
 
-def plain_alignment(text, pairs):
+def plain_alignment(text, pairs, first, second):
     """Groups and links of one text by the libraries' own tokens and sets of byte offsets."""
-    from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
-
-    first = Tokenizer.from_str(pairs.definition)
-    first.encode_special_tokens = True
     a = first.encode(" " + text, add_special_tokens=False).ids if text else []
-    b = SentencePieceProcessor(model_proto=pairs.pieces).encode(text or "")
+    b = second.encode(text or "")
     whole = (" " + text).encode() if text else b""
     if b"".join(pairs.bytes_a[i] for i in a) != whole or b"".join(pairs.bytes_b[i] for i in b) != whole:
         return [], [], [], []
@@ -41,12 +36,17 @@ def plain_alignment(text, pairs):
 
 
 def test_alignment_equals_sets_of_offsets(spark, pairs):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
     draw = random.Random(8)
     bits = ["a", "The", " ", "  ", "\n", "'s", "ing", "é", "日本", "☃", "2024", " of", "<s>", "<0x41>", "<|endoftext|>", "▁"]
     texts = [t for t in ODD_TEXTS if not t or len(t) < 10_000] + [sentence(i, 40) for i in range(30)]
     texts += ["".join(draw.choice(bits) for _ in range(draw.randint(1, 30))) for _ in range(300)]
     aligned = stored(alignment.align_texts(documents(spark, texts), pairs), "aligned-test")
-    expected = [plain_alignment(text, pairs) for text in texts]
+    first, second = Tokenizer.from_str(pairs.definition), SentencePieceProcessor(model_proto=pairs.pieces)
+    first.encode_special_tokens = True
+    expected = [plain_alignment(text, pairs, first, second) for text in texts]
     counts = Counter(link for *_, links in expected for link in links)
     highest = {}
     for (_, b), n in counts.items():

@@ -28,6 +28,8 @@ from tripyard.llm.encoding import SPELLING, encoder
 
 #: Windows that a worker remembers, those seen first, some 300 bytes each. Others are aligned each time.
 REMEMBERED_WINDOWS = 200_000
+#: Words whose pieces a worker remembers, those seen first, some 150 bytes each.
+REMEMBERED_WORDS = 200_000
 #: Longer windows, in tokens of both sides, are aligned each time.
 LONGEST_REMEMBERED = 40
 
@@ -94,13 +96,50 @@ def piece_processor(pieces: bytes):
     return SentencePieceProcessor(model_proto=pieces)
 
 
+class PieceEncoder:
+    """Texts to little-endian id bytes of a SentencePiece model, None where its tokens do not give the text back.
+
+    No piece of a model trained on words goes past a space that follows another
+    character, so the ids of a text are those of its words in order. Texts with
+    runs of spaces, and all texts of other models, are encoded whole.
+    """
+
+    def __init__(self, pieces: bytes, tokens: list[bytes]):
+        self.encode_pieces = piece_processor(pieces).encode
+        self.tokens = tokens
+        self.by_word = not any(b" " in token.lstrip(b" ") for token in tokens) and self.matches(self.encode_pieces("a"), "a")
+        self.words: dict[str, bytes] = {}
+
+    def matches(self, ids: list[int], text: str) -> bool:
+        return b"".join(map(self.tokens.__getitem__, ids)) == f" {text}".encode("utf-8", "surrogatepass")
+
+    def encode(self, text: str) -> bytes | None:
+        if self.by_word and "  " not in text and text[0] != " " and text[-1] != " ":
+            words = text.split(" ")
+            found = list(map(self.words.get, words))
+            if None not in found:
+                return b"".join(found)
+            missing = [i for i, ids in enumerate(found) if ids is None]
+            for i, ids in zip(missing, self.encode_pieces([words[i] for i in missing], num_threads=1)):
+                if not self.matches(ids, words[i]):
+                    break
+                found[i] = struct.pack(f"<{len(ids)}I", *ids)
+                if len(self.words) < REMEMBERED_WORDS and len(ids) <= LONGEST_REMEMBERED:
+                    self.words[words[i]] = found[i]
+            else:
+                return b"".join(found)
+        ids = self.encode_pieces(text)
+        return struct.pack(f"<{len(ids)}I", *ids) if self.matches(ids, text) else None
+
+
 class Aligner:
     """Aligns texts in one worker."""
 
     def __init__(self, pairs: TokenPairs):
         self.pairs = pairs
         self.encode_a = encoder(pairs.definition).encode
-        self.encode_b = piece_processor(pairs.pieces).encode
+        self.keeps_bytes = not json.loads(pairs.definition).get("normalizer")
+        self.encode_b = PieceEncoder(pairs.pieces, pairs.bytes_b).encode
         self.sides = [(np.array([len(t) for t in tokens]), np.array([t[:1] == b" " for t in tokens]))
                       for tokens in (pairs.bytes_a, pairs.bytes_b)]
         self.lengths = [lengths.tolist() for lengths, _ in self.sides]
@@ -111,20 +150,19 @@ class Aligner:
         """(tokens of a, tokens of b, groups, the groups as text, places of the linked pairs); all empty if a side lost bytes."""
         if not text:
             return 0, 0, 0, "", b""
-        text = " " + text
-        a = np.frombuffer(self.encode_a(text), "<u4")
-        b = np.array(self.encode_b(text[1:]), "<u4")
-        whole = text.encode("utf-8", "surrogatepass")
-        for ids, tokens in ((a, self.pairs.bytes_a), (b, self.pairs.bytes_b)):
-            if b"".join(map(tokens.__getitem__, ids.tolist())) != whole:
-                return 0, 0, 0, "", b""
+        a, b = self.encode_a(f" {text}"), self.encode_b(text)
+        if b is None:
+            return 0, 0, 0, "", b""
+        ids_a, ids_b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+        if not self.keeps_bytes and b"".join(map(self.pairs.bytes_a.__getitem__, ids_a.tolist())) != f" {text}".encode():
+            return 0, 0, 0, "", b""
         starts, marked = [], []
-        for ids, (lengths, spaced) in zip((a, b), self.sides):
+        for ids, (lengths, spaced) in zip((ids_a, ids_b), self.sides):
             starts.append(np.cumsum(lengths[ids]) - lengths[ids])
             marked.append(starts[-1][spaced[ids]])
         anchors = np.intersect1d(*marked, assume_unique=True)  # the first token of both starts with the space put before
         cuts_a, cuts_b = [np.append(np.searchsorted(s, anchors), len(s)) * 4 for s in starts]
-        a, b, cuts_a, cuts_b = a.tobytes(), b.tobytes(), cuts_a.tolist(), cuts_b.tolist()
+        cuts_a, cuts_b = cuts_a.tolist(), cuts_b.tolist()
         windows = list(zip([a[i:j] for i, j in zip(cuts_a, cuts_a[1:])], [b[i:j] for i, j in zip(cuts_b, cuts_b[1:])]))
         found = list(map(self.windows.get, windows))
         for i, known in enumerate(found):
@@ -136,8 +174,11 @@ class Aligner:
 
     def align_window(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
         """Groups of a window between shared ends, and the place of the pair that ends each."""
-        a, b = (memoryview(side).cast("I").tolist() for side in window)
+        a, b = struct.unpack(f"<{len(window[0]) // 4}I", window[0]), struct.unpack(f"<{len(window[1]) // 4}I", window[1])
         (lengths_a, lengths_b), places, width = self.lengths, self.places, len(self.pairs.bytes_b)
+        if len(a) == 1 or len(b) == 1:  # one group
+            found = f"{','.join(map(str, a))}|{','.join(map(str, b))}", struct.pack("<i", places[a[-1] * width + b[-1]])
+            return self.remember(window, found)
         names_a, names_b = list(map(str, a)), list(map(str, b))
         groups, links, end_a, end_b, from_a, from_b, at_b = [], [], 0, 0, 0, 0, 0
         for at_a, last_a in enumerate(a, 1):
@@ -149,8 +190,10 @@ class Aligner:
                 groups.append(",".join(names_a[from_a:at_a]) + "|" + ",".join(names_b[from_b:at_b]))
                 links.append(places[last_a * width + b[at_b - 1]])
                 from_a, from_b = at_a, at_b
-        found = ";".join(groups), struct.pack(f"<{len(links)}i", *links)
-        if len(self.windows) < REMEMBERED_WINDOWS and len(a) + len(b) <= LONGEST_REMEMBERED:
+        return self.remember(window, (";".join(groups), struct.pack(f"<{len(links)}i", *links)))
+
+    def remember(self, window: tuple[bytes, bytes], found: tuple[str, bytes]) -> tuple[str, bytes]:
+        if len(self.windows) < REMEMBERED_WINDOWS and len(window[0]) + len(window[1]) <= 4 * LONGEST_REMEMBERED:
             self.windows[window] = found
         return found
 
