@@ -35,10 +35,10 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, columns: list[str],
     alone. With very many keys more rows land there, and nothing is lost.
     """
     place = F.pmod(F.xxhash64(*columns), F.lit(bits))
-    words = keys.select(place.alias("_place")).groupBy(F.expr("shiftright(_place, 6)").alias("_word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(_place & 63))")).alias("_mask"))
-    looked = rows.withColumn("_place", place).join(F.broadcast(words), F.expr("shiftright(_place, 6)") == F.col("_word"), "left")
-    held = F.coalesce(F.expr("_mask & shiftleft(1L, int(_place & 63)) != 0"), F.lit(False))
+    words = keys.select(place.alias("__place")).groupBy(F.expr("shiftright(__place, 6)").alias("__word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(__place & 63))")).alias("__mask"))
+    looked = rows.withColumn("__place", place).join(F.broadcast(words), F.expr("shiftright(__place, 6)") == F.col("__word"), "left")
+    held = F.coalesce(F.expr("__mask & shiftleft(1L, int(__place & 63)) != 0"), F.lit(False))
     return looked.where(held).select(*rows.columns), looked.where(~held).select(*rows.columns)
 
 
