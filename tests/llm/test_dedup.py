@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, sentence
 from tripyard.llm import exact_dedup, line_dedup, near_dedup
@@ -85,6 +86,15 @@ def changed(text: str, places: list[int]) -> str:
     return " ".join(words)
 
 
+def test_very_many_dropped_documents_leave_the_same_rest(spark, monkeypatch):
+    base = sentence(1, 100)
+    texts = [changed(base, [i]) for i in range(30)] + [sentence(s, 60) for s in range(2, 30)] + [None]
+    docs = documents(spark, texts, [*range(58), None]).withColumn("doc_id", F.col("doc_id").cast("int"))
+    usual = sorted(map(str, near_dedup.drop_near_duplicates(docs).collect()))
+    monkeypatch.setattr(near_dedup, "LOOKUP_MAX_ROWS", 5)
+    assert sorted(map(str, near_dedup.drop_near_duplicates(docs).collect())) == usual and len(usual) == 30
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = sentence(1, 200)
     texts = ODD_TEXTS + [base, base.upper(), base.replace(" ", "\n"), *[changed(base, [7 * i]) for i in range(25)],

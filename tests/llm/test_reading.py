@@ -156,3 +156,15 @@ def test_pipeline_stages_keep_clean_documents(spark):
     assert sorted(r["doc_id"] for r in docs.select("doc_id").collect()) == list(range(60))
     packed = corpus_pipeline.STAGES[3][1](spark, docs, "")
     assert packed.select("doc_id").distinct().count() == 60
+
+
+def test_pipeline_keeps_columns_named_like_its_own(spark):
+    texts = [sentence(i, 60) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), i / 7, f"pred {i}", -i) for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint, "
+                                 "Score double, lang_pred string, n_dropped bigint")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "stage")
+    rows = docs.collect()
+    assert len(rows) > 30 and docs.columns[5:] == ["Score", "lang_pred", "n_dropped"]
+    assert all((r.Score, r.lang_pred, r.n_dropped) == (r.doc_id / 7, f"pred {r.doc_id}", -r.doc_id) for r in rows)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tripyard.llm.bag_minhash import mixed, signatures
 from tripyard.llm.components import connected_components
 from tripyard.llm.storage import stored
+from tripyard.operators.joins import LOOKUP_MAX_ROWS, split_by_keys
 
 #: At a similarity of 0.8, all 40 bands of 7 places differ for one pair in 12,000.
 BANDS, BAND_PLACES = 40, 7
@@ -218,6 +219,12 @@ def drop_near_duplicates(docs: DataFrame, least: float = 0.8, run: int = 5) -> D
     Rows that share a doc_id stay or go together, and stay if one of them is
     kept; rows without a doc_id stay.
     """
-    groups = stored(near_duplicate_groups(docs, least, run), "near-duplicates")
-    gone = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    own_type = docs.schema["doc_id"].dataType
+    groups = near_duplicate_groups(docs, least, run)
+    gone = stored(groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
+                  .select(F.col("doc_id").cast(own_type).alias("doc_id")), "dropped-documents")
+    if gone.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS:
+        return docs.join(F.broadcast(gone), "doc_id", "left_anti").select(*docs.columns)
+    # Texts that surely stay are not shuffled, however many documents go.
+    suspects, others = split_by_keys(docs, gone, ["doc_id"])
+    return others.unionByName(suspects.join(gone, "doc_id", "left_anti").select(*docs.columns))
