@@ -136,3 +136,6 @@ def test_lookups_skip_files_by_bloom_filter(spark, scratch):
     assert size(os.path.join(scratch, "t", folder)) > size(plain) + 10_000  # the filter's own bytes
     assert pq.ParquetFile(os.path.join(scratch, "t", folder, file)).metadata.num_rows == 20_000
     assert store.read("t").where(F.col("key") == F.md5(F.lit("7"))).count() == 1
+    _write(store, "small", spark.range(5).select(F.col("id").cast("string").alias("key")), None, ["key"])
+    [folder] = os.listdir(os.path.join(scratch, "small"))
+    assert size(os.path.join(scratch, "small", folder)) < 5_000

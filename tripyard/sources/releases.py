@@ -89,7 +89,10 @@ class Release(Snapshot):
         # Gathered by partition in tasks of even size: a few large files each instead of one from every task.
         writer = rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
         for column in lookup_columns:
-            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+            # Sized by the values that a file holds; a fixed size would add a megabyte to the smallest file.
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option(
+                "parquet.bloom.filter.adaptive.enabled", "true").option(
+                f"parquet.bloom.filter.candidates.number#{column}", "10")
         writer.parquet(folder)
 
     def _folders(self, name: str, folder: str, depth: int) -> list[str]:
