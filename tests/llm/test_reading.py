@@ -86,11 +86,11 @@ def test_languages_of_unseen_texts(spark):
     rows = [(n, text, lang) for n, (_, text, lang) in enumerate(rows)] + [(9000, None, "aa"), (9001, "x", None)]
     model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     new = [(speech("aa", 5000, 5), "aa"), (speech("bb", 5001, 5), "bb"), (speech("aa", 5002, 30_000), "aa"),
-           (speech("bb", 5003, 40).upper() + " 12!", "bb"), (None, "und"), ("", "und"), ("12 % !", "und")]
+           (speech("bb", 5003, 40).upper() + " 12!", "bb"), (None, "und"), ("", "und"), ("12 % !", "und"), ("\u0301 \u0300", "und")]
     asked = spark.createDataFrame([(*row, "old") for row in new], "text string, truth string, score string")
     found = language.identify_languages(asked, model).collect()
     assert [r["lang_pred"] for r in found] == [r["truth"] for r in found]
-    assert [r["rejected"] for r in found] == [False] * 4 + [True] * 3
+    assert [r["rejected"] for r in found] == [False] * 4 + [True] * 4
     assert all(0 <= r["score"] <= 1 for r in found)
     foreign = spark.createDataFrame([("щу".join("ъыэ" * 30),)], "text string")
     assert language.identify_languages(foreign, model).first()["rejected"]

@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tests.llm.texts import ODD_TEXTS, documents, sentence
 from tripyard.llm import packing, pieces, token_counts, token_files
@@ -15,22 +16,21 @@ TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
 def library_ids(name, text):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_definition(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_str(tokenizer_definition(name)).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_encoder_equals_the_library(name):
     draw = random.Random(3)
-    bits = ["a", "The", "é", " ", "  ", "\n", "\t", "'s", "22", ".", "!?", " ", "Σ", "ς", "²", "日本", "İ", "-", " \n"]
+    bits = ["a", "The", "é", " ", "  ", "\n", "\t", "'s", "22", ".", "!?", " ", "Σ", "ς", "²", "日本", "İ", "-", " \n",
+            "<|endoftext|>", "<|startoftext|>", "<|endoftext"]
     texts = ODD_TEXTS[1:] + ["".join(draw.choice(bits) for _ in range(draw.randint(1, 30))) for _ in range(3000)]
-    encoder = Encoder(tokenizer_definition(name), "u4")
-    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    for text, ids in zip(texts, expected):
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids.ids, text
+    library = Tokenizer.from_str(tokenizer_definition(name))
+    for specials_as_text in (False, True):
+        library.encode_special_tokens = specials_as_text
+        encoder = Encoder(tokenizer_definition(name), "u4", specials_as_text)
+        for text, ids in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids.ids, text
 
 
 @pytest.mark.parametrize("count, largest", [(0, 1), (1, 0), (1, 10 ** 9), (3000, 10), (3000, 10 ** 7)])

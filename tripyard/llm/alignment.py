@@ -137,7 +137,7 @@ class Aligner:
 
     def __init__(self, pairs: TokenPairs):
         self.pairs = pairs
-        self.encode_a = encoder(pairs.definition).encode
+        self.encode_a = encoder(pairs.definition, specials_as_text=True).encode
         self.keeps_bytes = not json.loads(pairs.definition).get("normalizer")
         self.encode_b = PieceEncoder(pairs.pieces, pairs.bytes_b).encode
         self.sides = [(np.array([len(t) for t in tokens]), np.array([t[:1] == b" " for t in tokens]))

@@ -37,7 +37,9 @@ _ENCODERS: dict[tuple, Encoder] = {}
 def cutting_rule(definition: dict) -> str:
     """How single spaces behave: "lead" (they open the next word), "drop" (they vanish), or "whole"."""
     pre, model = definition.get("pre_tokenizer") or {}, definition["model"]
-    if model["type"] != "BPE" or any(not t.get("special") for t in definition.get("added_tokens", [])):
+    added = definition.get("added_tokens") or []
+    if model["type"] != "BPE" or any(not t.get("special") for t in added) or \
+            definition.get("normalizer") and any(t.get("normalized") for t in added):
         return "whole"
     if pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space") \
             and not definition.get("normalizer"):
@@ -50,14 +52,20 @@ def cutting_rule(definition: dict) -> str:
 
 
 class Encoder:
-    """Texts to little-endian id bytes of one tokenizer definition (the text of its JSON file)."""
+    """Texts to little-endian id bytes of one tokenizer definition (the text of its JSON file).
 
-    def __init__(self, definition: str, dtype: str):
+    The string of a special token inside a text becomes that token, as the
+    tokenizers library has it, or with `specials_as_text` ordinary text.
+    """
+
+    def __init__(self, definition: str, dtype: str, specials_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.rule = cutting_rule(json.loads(definition))
+        self.tokenizer.encode_special_tokens = specials_as_text
+        settings = json.loads(definition)
+        self.rule = cutting_rule(settings)
+        self.specials = [] if specials_as_text else [t["content"] for t in settings.get("added_tokens") or []]
         self.pack = struct.Struct("<H" if dtype == "u2" else "<I").pack
         self.dtype = "<" + dtype
         self.normalize = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str
@@ -119,7 +127,7 @@ class Encoder:
         """Ids of the whole text; none for a null or empty one."""
         if not text:
             return b""
-        if self.rule == "whole":
+        if self.rule == "whole" or any(map(text.__contains__, self.specials)):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         first = b""
         if self.rule == "lead":
@@ -141,11 +149,11 @@ class Encoder:
         return first + b"".join(found)
 
 
-def encoder(definition: str, dtype: str = "u4") -> Encoder:
+def encoder(definition: str, dtype: str = "u4", specials_as_text: bool = False) -> Encoder:
     """The worker's encoder of this definition, made once per Python worker."""
-    key = (zlib.crc32(definition.encode()), len(definition), dtype)
+    key = (zlib.crc32(definition.encode()), len(definition), dtype, specials_as_text)
     if key not in _ENCODERS:
-        _ENCODERS[key] = Encoder(definition, dtype)
+        _ENCODERS[key] = Encoder(definition, dtype, specials_as_text)
     return _ENCODERS[key]
 
 

@@ -42,7 +42,12 @@ _LETTERS: list[np.ndarray] = []
 
 
 def letters(text: str) -> np.ndarray:
-    """Code points of the text's letters in lower case; every run of other characters becomes one blank."""
+    """Code points of the text's letters in lower case; every run of other characters becomes one blank.
+
+    Combining marks count with the letters, but a text of marks alone has none.
+    """
+    if not any(map(str.isalpha, text)):
+        return np.empty(0, np.uint32)
     if not _LETTERS:
         _LETTERS.append(np.array([ord(chr(c).lower()[0]) if unicodedata.category(chr(c))[0] in "LM" else BLANK
                                   for c in range(sys.maxunicode + 1)], np.uint32))
