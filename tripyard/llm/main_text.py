@@ -12,7 +12,8 @@ stands under them.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -29,7 +30,12 @@ TOKEN = re.compile(
     r"|<(?!/(?P=drawn)\s*>|/?(?:p|div|h[1-6]|ul|ol|table|article|main|section|body)[\s/>]))*+(?:</(?P=drawn)\s*>)?"
     r"|<(?P<skipped>script|style|noscript|template|textarea|iframe|title|object)(?=[\s/>])[^>]*>.*?(?:</(?P=skipped)\s*>|\Z)"
     r"""|<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
-    r"|</?[a-z][^>]*>|<[!?/][^>]*>", re.S | re.I)
+    r"|(?P<open_quote></?[a-z][^>]*>)|<[!?/][^>]*>", re.S | re.I)
+#: The same for pages with many quotes left open: every tag ends at the next angle bracket.
+UNQUOTED_TOKEN = re.compile(TOKEN.pattern.replace(r"""|"[^"]*+"|'[^']*+'""", "").replace(r"""[^>"']""", "[^>]")
+                            .replace(r"""[^>"'/]""", "[^>/]"), re.S | re.I)
+#: So many tags with open quotes make a page one of those.
+OPEN_QUOTES = 20
 #: A name and its value; read one after another, so that no value is taken for a name.
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
@@ -56,13 +62,14 @@ ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl")
 ENDS = {tag: (frozenset(a.split()), frozenset(b.split())) for tag, (a, b) in ENDS.items()}
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
     tag: str
     parent: int
     out: bool
     marks: frozenset[str] = frozenset()
     sure: bool = False
+    in_article: bool = False
     score: float = 0.0
     size: int = 0
     linked: int = 0
@@ -147,31 +154,83 @@ def wrong_marks(page: Page) -> frozenset[str]:
     return frozenset(name for name, size in held.items() if is_wrong(name, size))
 
 
+def tokens(html: str) -> Iterator[re.Match]:
+    """Tags, comments and elements without text of their own, in time that grows with the length of the page alone."""
+    pattern, at, open_quotes = TOKEN, 0, 0
+    while token := pattern.search(html, at):
+        yield token
+        at = token.end()
+        if token["open_quote"]:
+            open_quotes += 1
+            if open_quotes == OPEN_QUOTES:
+                pattern = UNQUOTED_TOKEN
+
+
+def without_open_end(html: str) -> str:
+    """The page with the text after its last tag spelled so that nothing there looks like one."""
+    end = html.rfind(">") + 1
+    comment = html.find("<!--", end)
+    return html[:end] + html[end:comment if comment >= 0 else None].replace("<", "&lt;")
+
+
+class OpenBlocks:
+    """The blocks around the current place, and how deep those of each tag stand."""
+
+    def __init__(self, blocks: list[Block]):
+        self.blocks, self.stack, self.last = blocks, [0], blocks[0]
+        self.depths: dict[str, list[int]] = defaultdict(list)
+
+    def __len__(self) -> int:
+        return len(self.stack)
+
+    def depth(self, tags: Iterable[str]) -> int:
+        """Where the innermost open block with one of the tags stands; 0 if none is open."""
+        return max((found[-1] for tag in tags if (found := self.depths.get(tag))), default=0)
+
+    def open(self, block: Block) -> None:
+        self.depths[block.tag].append(len(self.stack))
+        if block.tag in BLOCKS:
+            self.depths["any block"].append(len(self.stack))
+        self.stack.append(len(self.blocks))
+        self.blocks.append(block)
+        self.last = block
+
+    def close(self, depth: int) -> None:
+        """End the block at this depth and all inside it."""
+        while len(self.stack) > depth:
+            tag = self.blocks[self.stack.pop()].tag
+            self.depths[tag].pop()
+            if tag in BLOCKS:
+                self.depths["any block"].pop()
+        self.last = self.blocks[self.stack[-1]]
+
+
 def read_page(html: str, keep_forms: bool = False, wrong: frozenset[str] = frozenset()) -> Page:
     """Read HTML as found, with end tags missing or left over; names in `wrong` mark nothing."""
     excused = {name: left_out_words(name) for name in wrong}
     page = Page()
-    blocks, stack, parts, linked = page.blocks, [0], [], 0
+    around, parts, linked = OpenBlocks(page.blocks), [], 0
     in_link, at = False, 0
+    html = without_open_end(html)
 
     def end_text() -> None:
         nonlocal linked
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                (page.doubted if blocks[stack[-1]].out else page.texts).append((stack[-1], text, min(linked, len(text))))
+                (page.doubted if around.last.out else page.texts).append((around.stack[-1], text, min(linked, len(text))))
             parts.clear()
         linked = 0
 
     def add(raw: str) -> None:
         nonlocal linked
-        if raw and not blocks[stack[-1]].sure:
+        if raw and not around.last.sure:
             text = unescape(raw) if "&" in raw else raw
             parts.append(text)
             if in_link:
                 linked += len(text)
 
-    for token in TOKEN.finditer(html):
+    for token in tokens(html):
         add(html[at:token.start()])
         at = token.end()
         closing, tag, attributes = token["closing"], token["tag"], token["attributes"]
@@ -183,17 +242,13 @@ def read_page(html: str, keep_forms: bool = False, wrong: frozenset[str] = froze
         if tag == "br" or tag in ("td", "th"):
             parts.append(" ")
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                name = blocks[stack[depth]].tag
-                if name == tag:
-                    end_text()
-                    del stack[depth:]
-                    break
-                if tag not in BLOCKS and name in BLOCKS:  # an inline element ends no block
-                    break
+            depth = around.depth([tag])
+            if depth and (tag in BLOCKS or depth > around.depth(["any block"])):  # an inline element ends no block
+                end_text()
+                around.close(depth)
             continue
         starts_article = tag in ("article", "main")
-        in_article = any(blocks[i].tag in ("article", "main") for i in stack)
+        in_article = around.last.in_article
         sure, marks = is_left_out(tag, attributes, in_article)
         sure = sure and not (keep_forms and tag == "form")
         if excused and marks:
@@ -207,23 +262,18 @@ def read_page(html: str, keep_forms: bool = False, wrong: frozenset[str] = froze
         if tag not in BLOCKS and not out:
             continue
         end_text()
-        if tag in BLOCKS and blocks[stack[-1]].tag == "p":
-            stack.pop()
+        if tag in BLOCKS and around.last.tag == "p":
+            around.close(len(around) - 1)
         if tag in ENDS:
-            ended, within = ENDS[tag]
-            for depth in range(len(stack) - 1, 0, -1):
-                name = blocks[stack[depth]].tag
-                if name in within:
-                    break
-                if name in ended:
-                    del stack[depth:]
-                    break
+            ended, within = map(around.depth, ENDS[tag])
+            if ended > within:
+                around.close(ended)
         if starts_article and not out and not marks and not in_article:  # a menu or form around the article was never closed
-            while len(stack) > 1 and blocks[stack[-1]].out:
-                stack.pop()
-        around = blocks[stack[-1]]
-        blocks.append(Block(tag, stack[-1], out or around.out, marks if out else frozenset(), sure or around.sure))
-        stack.append(len(blocks) - 1)
+            while len(around) > 1 and around.last.out:
+                around.close(len(around) - 1)
+        parent = around.last
+        around.open(Block(tag, around.stack[-1], out or parent.out, marks if out else frozenset(), sure or parent.sure,
+                          starts_article or parent.in_article))
     add(html[at:])
     end_text()
     return page
@@ -311,7 +361,7 @@ def main_text(html: str | None) -> str:
         page = read_page(html, keep_forms)
         if wrong := wrong_marks(page):
             page = read_page(html, keep_forms, wrong)
-        if page.texts:
+        if page.texts or not re.search("<form", html, re.I):
             break
     score_blocks(page)
     chosen = article_blocks(page)
