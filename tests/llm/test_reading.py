@@ -1,4 +1,5 @@
 import math
+import time
 
 import numpy as np
 import pytest
@@ -63,6 +64,23 @@ def test_article_in_several_containers():
     assert main_text(page).split("\n") == ["Title", *[part] * 6, "Then", part, "Short end."]
 
 
+def test_plain_footers_and_notices_go():
+    article = f"<h1>Title</h1><div>By Ann</div>{f'<p>{LONG * 3}</p>' * 4}<div>A short part.</div><p>End.</p>"
+    page = f"""<body><div>Free delivery, this week only, on all orders.</div><div>{article}</div>
+      <div><h3>Opening hours</h3><p>Monday to Friday, 9 to 5</p></div><div><p>Copyright 2024 The Bakery, all rights reserved.</p></div>"""
+    expected = ["Title", "By Ann", *[(LONG * 3).strip()] * 4, "A short part.", "End."]
+    assert main_text(page).split("\n") == expected
+    wrapped = "".join(f"<div><p>{text}</p></div>" for text in (LONG * 2, LONG, LONG * 2, "The end."))
+    assert main_text(f"<body>{wrapped}").split("\n")[-1] == "The end."
+
+
+@pytest.mark.parametrize("unit", ["<div>", "<svg ", '<a "', '<a">"', "<div></p>", "<li><ul><div>", '<svg a">"</p ">"', '<p a">"'])
+def test_broken_pages_take_time_in_proportion(unit):
+    started = time.process_time()
+    assert main_text(f"<p>{LONG}</p>" + unit * (300_000 // len(unit))).startswith(LONG.strip())
+    assert time.process_time() - started < 10  # quadratic work would take minutes
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>x < y<p>z", "<!-- only a comment", "<nav>menu</nav>", "<p>" * 3000 + "deep",
              "<div>" * 3000 + "deep"]

@@ -3,7 +3,8 @@
 The page is read into a tree of blocks. Each paragraph passes points for its
 length and commas to the blocks around it, less for text that is mostly links.
 The article is the article element around the best block, with siblings that
-score well too, or on pages without one all that stands around the paragraphs.
+score well too, or on pages without one all that stands around the paragraphs,
+less the containers at its edges that score next to nothing.
 Menus, adverts, comments and the like are left out wherever they stand. Names
 that only suggest such a part are not believed if much of the page's text
 stands under them.
@@ -324,6 +325,36 @@ def common_parent(page: Page, best: int) -> int:
     return max(i for i, n in enumerate(pieces) if n == pieces[0])
 
 
+def leave_out_edges(page: Page, root: int, best: int) -> None:
+    """Leave out containers before the title and after the article that score next to nothing beside it.
+
+    These are footers and notices without a telling name. Where no container
+    holds most of the text, each may be a paragraph of the article: all stay.
+    """
+    blocks = page.blocks
+    part = [-1] * len(blocks)  # the container right below the root that holds each block, or the root itself
+    part[root] = root
+    for i in range(root + 1, len(blocks)):
+        above = blocks[i].parent
+        part[i] = i if above == root and blocks[i].tag not in PARAGRAPHS | HEADINGS else part[above]
+    sizes = Counter()
+    for owner, text, linked in page.texts:
+        if part[owner] >= 0 and not blocks[part[owner]].out:
+            sizes[part[owner]] += len(text) - linked
+    main = max(sizes, key=sizes.get, default=root)
+    if 2 * sizes[main] <= sizes.total():
+        return
+    owners = [owner for owner, _, _ in page.texts if part[owner] in sizes]
+    titled = {part[owner] for owner in owners if blocks[owner].tag in HEADINGS}
+    enough = min(5, blocks[best].score / 10)
+    for order, kept in ((owners, titled), (reversed(owners), set())):
+        for owner in order:
+            block = part[owner]
+            if block in (root, main) or block in kept or blocks[block].score >= enough:
+                break
+            blocks[block].out = True
+
+
 def article_blocks(page: Page) -> set[int]:
     """The article element around the best block and its good siblings, or else what is around all paragraphs."""
     blocks = page.blocks
@@ -341,7 +372,9 @@ def article_blocks(page: Page) -> set[int]:
             best = named[-1]
             break
     else:
-        return {common_parent(page, best)}
+        root = common_parent(page, best)
+        leave_out_edges(page, root, best)
+        return {root}
     enough = max(10, blocks[best].score / 5)
     chosen = {best}
     for i, block in enumerate(blocks):
