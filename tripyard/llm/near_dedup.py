@@ -115,7 +115,9 @@ def _similar(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(
                 pa.array(keep, pa.bool_()))
 
-    side = lambda name: bags.select(F.col("node").alias(name), F.col("bag").alias(f"bag_{name}"))
+    # Most texts are like no other: their bags are not shuffled.
+    side = lambda name: split_by_keys(bags, pairs.select(F.col(name).alias("node")), ["node"])[0].select(
+        F.col("node").alias(name), F.col("bag").alias(f"bag_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "bag_a", "bag_b").mapInArrow(
         compare, "a bigint, b bigint")
 
@@ -152,7 +154,8 @@ def _links_of_the_rest(members: DataFrame, bags: DataFrame, least: float) -> Dat
         .where("most < all").select(
             "group", "usual", F.ceil((F.col("all") - F.col("most")) / LOOSE_TEXTS).alias("parts"),
             F.ceil(F.col("all") / BLOCK_TEXTS).alias("blocks")), "open-groups")
-    texts = stored(members.join(groups, "group").join(bags, "node"), "open-texts")
+    members = stored(members.join(groups, "group"), "open-nodes")
+    texts = stored(members.join(split_by_keys(bags, members, ["node"])[0], "node"), "open-texts")
     spread = F.xxhash64("node")
     block = texts.select("group", F.pmod(spread, "blocks").alias("block"),
                          F.explode(F.expr("sequence(0L, parts - 1L)")).alias("part"), "node", "root", "bag")
@@ -188,7 +191,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8, run: int = 5) ->
     members = stored(members.select("band", "node").join(stored(centres, "centres"), "band"), "centred-members")
 
     bags = described.select("node", "bag")
-    compared = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    compared = stored(members.where("node != centre").select(
+        F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), "compared-pairs")
     links = stored(_similar(compared, bags, least), "first-links")
     roots = connected_components(links)
 
