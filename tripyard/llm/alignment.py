@@ -17,6 +17,7 @@ import json
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,7 +37,7 @@ LONGEST_REMEMBERED = 40
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links binary")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TokenPairs:
     """The bytes of each token of both vocabularies, and all pairs of ids whose tokens can end together."""
 
@@ -107,6 +108,7 @@ class PieceEncoder:
     def __init__(self, pieces: bytes, tokens: list[bytes]):
         self.encode_pieces = piece_processor(pieces).encode
         self.tokens = tokens
+        self.spaced = np.array([token[:1] == b" " for token in tokens])
         self.by_word = not any(b" " in token.lstrip(b" ") for token in tokens) and self.matches(self.encode_pieces("a"), "a")
         self.words: dict[str, bytes] = {}
 
@@ -117,20 +119,27 @@ class PieceEncoder:
         if self.by_word and "  " not in text and text[0] != " " and text[-1] != " ":
             words = text.split(" ")
             found = list(map(self.words.get, words))
-            if None not in found:
-                return b"".join(found)
             missing = [i for i, ids in enumerate(found) if ids is None]
-            for i, ids in zip(missing, self.encode_pieces([words[i] for i in missing], num_threads=1)):
-                if not self.matches(ids, words[i]):
-                    break
-                found[i] = struct.pack(f"<{len(ids)}I", *ids)
-                if len(self.words) < REMEMBERED_WORDS and len(ids) <= LONGEST_REMEMBERED:
-                    self.words[words[i]] = found[i]
-            else:
+            if not missing or self.encode_words(words, missing, found):
                 return b"".join(found)
         ids = self.encode_pieces(text)
         return struct.pack(f"<{len(ids)}I", *ids) if self.matches(ids, text) else None
 
+    def encode_words(self, words: list[str], missing: list[int], found: list[bytes | None]) -> bool:
+        """Fill in the ids of the missing words, encoded together; False if tokens do not give them back."""
+        together = " ".join([words[i] for i in missing])
+        ids = self.encode_pieces(together)
+        if not self.matches(ids, together):
+            return False
+        ids = np.array(ids, "<u4")
+        cuts = (np.append(np.flatnonzero(self.spaced[ids]), len(ids)) * 4).tolist()  # each word begins with its space
+        packed = ids.tobytes()
+        for i, start, end in zip(missing, cuts, cuts[1:]):
+            found[i] = packed[start:end]
+            if len(self.words) < REMEMBERED_WORDS and end - start <= 4 * LONGEST_REMEMBERED:
+                self.words[words[i]] = found[i]
+        return True
+
 
 class Aligner:
     """Aligns texts in one worker."""
@@ -142,8 +151,9 @@ class Aligner:
         self.encode_b = PieceEncoder(pairs.pieces, pairs.bytes_b).encode
         self.sides = [(np.array([len(t) for t in tokens]), np.array([t[:1] == b" " for t in tokens]))
                       for tokens in (pairs.bytes_a, pairs.bytes_b)]
-        self.lengths = [lengths.tolist() for lengths, _ in self.sides]
-        self.places = {key: place for place, key in enumerate(pairs.keys.tolist())}
+        # Each id as text, followed by a comma within a group, by a bar at the end of its first side, and by a semicolon at its end.
+        self.width = max(len(pairs.bytes_a), len(pairs.bytes_b))
+        self.names = [f"{i}{mark}" for mark in ",|;" for i in range(self.width)]
         self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
     def align(self, text: str | None) -> tuple[int, int, int, str, bytes]:
@@ -156,46 +166,57 @@ class Aligner:
         ids_a, ids_b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
         if not self.keeps_bytes and b"".join(map(self.pairs.bytes_a.__getitem__, ids_a.tolist())) != f" {text}".encode():
             return 0, 0, 0, "", b""
-        starts, marked = [], []
+        ends, marked = [], []
         for ids, (lengths, spaced) in zip((ids_a, ids_b), self.sides):
-            starts.append(np.cumsum(lengths[ids]) - lengths[ids])
-            marked.append(starts[-1][spaced[ids]])
+            sizes = lengths[ids]
+            ends.append(np.cumsum(sizes))
+            marked.append((ends[-1] - sizes)[spaced[ids]])
         anchors = np.intersect1d(*marked, assume_unique=True)  # the first token of both starts with the space put before
-        cuts_a, cuts_b = [np.append(np.searchsorted(s, anchors), len(s)) * 4 for s in starts]
-        cuts_a, cuts_b = cuts_a.tolist(), cuts_b.tolist()
+        # A token that starts at an anchor follows all tokens that end there or before.
+        cuts = [np.append(np.searchsorted(own, anchors, side="right"), len(own)) for own in ends]
+        cuts_a, cuts_b = [(own * 4).tolist() for own in cuts]
         windows = list(zip([a[i:j] for i, j in zip(cuts_a, cuts_a[1:])], [b[i:j] for i, j in zip(cuts_b, cuts_b[1:])]))
         found = list(map(self.windows.get, windows))
-        for i, known in enumerate(found):
-            if known is None:
-                found[i] = self.align_window(windows[i])
+        new = [i for i, known in enumerate(found) if known is None]
+        if new:
+            for i, aligned in zip(new, self.align_windows(new, (ids_a, ids_b), ends, cuts)):
+                found[i] = aligned
+                if len(self.windows) < REMEMBERED_WINDOWS and len(windows[i][0]) + len(windows[i][1]) <= 4 * LONGEST_REMEMBERED:
+                    self.windows[windows[i]] = aligned
         groups, links = zip(*found)
         links = b"".join(links)
-        return len(a) // 4, len(b) // 4, len(links) // 4, ";".join(groups), links
-
-    def align_window(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        """Groups of a window between shared ends, and the place of the pair that ends each."""
-        a, b = struct.unpack(f"<{len(window[0]) // 4}I", window[0]), struct.unpack(f"<{len(window[1]) // 4}I", window[1])
-        (lengths_a, lengths_b), places, width = self.lengths, self.places, len(self.pairs.bytes_b)
-        if len(a) == 1 or len(b) == 1:  # one group
-            found = f"{','.join(map(str, a))}|{','.join(map(str, b))}", struct.pack("<i", places[a[-1] * width + b[-1]])
-            return self.remember(window, found)
-        names_a, names_b = list(map(str, a)), list(map(str, b))
-        groups, links, end_a, end_b, from_a, from_b, at_b = [], [], 0, 0, 0, 0, 0
-        for at_a, last_a in enumerate(a, 1):
-            end_a += lengths_a[last_a]
-            while end_b < end_a:
-                end_b += lengths_b[b[at_b]]
-                at_b += 1
-            if end_a == end_b:
-                groups.append(",".join(names_a[from_a:at_a]) + "|" + ",".join(names_b[from_b:at_b]))
-                links.append(places[last_a * width + b[at_b - 1]])
-                from_a, from_b = at_a, at_b
-        return self.remember(window, (";".join(groups), struct.pack(f"<{len(links)}i", *links)))
-
-    def remember(self, window: tuple[bytes, bytes], found: tuple[str, bytes]) -> tuple[str, bytes]:
-        if len(self.windows) < REMEMBERED_WINDOWS and len(window[0]) + len(window[1]) <= 4 * LONGEST_REMEMBERED:
-            self.windows[window] = found
-        return found
+        return len(a) // 4, len(b) // 4, len(links) // 4, "".join(groups)[:-1], links
+
+    def align_windows(self, new: list[int], ids: tuple, ends: list, cuts: list) -> list[tuple[str, bytes]]:
+        """For each window numbered in `new`, its groups between shared ends, and the places of the pairs that end them."""
+        chosen = np.zeros(len(cuts[0]) - 1, bool)
+        chosen[new] = True
+        sizes = [np.diff(own) for own in cuts]
+        within = [np.repeat(chosen, own) for own in sizes]
+        (ids_a, ids_b), (ends_a, ends_b) = [[each[own] for each, own in zip(side, within)] for side in (ids, ends)]
+        size_a, size_b = [own[chosen] for own in sizes]
+        nearest = np.searchsorted(ends_b, ends_a)  # the last token of a window ends in both, so there always is one
+        last_a = np.flatnonzero(ends_b[nearest] == ends_a)
+        last_b = nearest[last_a]
+        closes_a, closes_b = np.zeros(len(ids_a), np.int64), np.zeros(len(ids_b), np.int64)
+        closes_a[last_a], closes_b[last_b] = 1, 1
+        # Group by group, the tokens of the first side go before those of the second.
+        group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+        order = np.empty(len(ids_a) + len(ids_b), np.int64)
+        order[np.arange(len(ids_a)) + np.append(0, last_b + 1)[group_a]] = ids_a + self.width * closes_a
+        order[np.arange(len(ids_b)) + (last_a + 1)[group_b]] = ids_b + 2 * self.width * closes_b
+        names = list(map(self.names.__getitem__, order.tolist()))
+        keys = ids_a[last_a].astype(np.int64) * len(self.pairs.bytes_b) + ids_b[last_b]
+        links = np.searchsorted(self.pairs.keys, keys).astype("<i4").tobytes()
+        until = np.cumsum(size_a + size_b).tolist()
+        linked = (np.cumsum(closes_a)[np.cumsum(size_a) - 1] * 4).tolist()
+        return [("".join(names[i:j]), links[k:m]) for i, j, k, m in zip([0, *until], until, [0, *linked], linked)]
+
+
+@lru_cache(maxsize=1)
+def aligner(pairs: TokenPairs) -> Aligner:
+    """The worker's aligner, which keeps what it remembers from one task to the next."""
+    return Aligner(pairs)
 
 
 def align_texts(docs: DataFrame, pairs: TokenPairs) -> DataFrame:
@@ -212,7 +233,7 @@ def align_texts(docs: DataFrame, pairs: TokenPairs) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(pairs)
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = Aligner(shared.value).align
+        align = aligner(shared.value).align
         for whole in batches:
             for start in range(0, whole.num_rows, 200):  # the groups are several times as long as their texts
                 batch = whole.slice(start, 200)
