@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import data_dir, normalized_bag
 from tripyard import jobs, session
 from tripyard.plans.models import TripModels
+from tripyard.sources.landing import load_raw_tables
 
 
 @pytest.fixture()
@@ -91,6 +92,33 @@ def test_lookups_read_the_stored_fact(spark, folder):
     assert jobs.duplicate_id_details(spark, folder).where(F.col("trip_id") == top).count() == sum(expected.values())
 
 
+def test_fingerprint_lookups_hash_trips_once(spark, folder):
+    hashed = jobs.row_fingerprints(spark, folder)
+    top = hashed.groupBy("row_hash").count().orderBy(F.desc("count"), "row_hash").first()[0]
+    expected = hashed.where(F.col("row_hash") == top)
+    found = jobs.fingerprint_lookup(spark, folder)
+    assert found.columns == hashed.columns and normalized_bag(found.collect()) == normalized_bag(expected.collect())
+    plan = jobs.fingerprint_lookup(spark, folder, top)._jdf.queryExecution().executedPlan().toString()
+    assert "md5" not in plan and "trip_fingerprints" in plan
+    assert jobs.fingerprint_lookup(spark, folder, "no such hash").count() == 0
+
+
+def test_a_failed_load_leaves_all_raw_tables(spark, scratch):
+    def load(**landed):
+        return {r.table_name: r.row_count for r in load_raw_tables(spark, landed, "safe_raw", f"{scratch}/safe_raw.db").collect()}
+
+    assert load(green=spark.range(5), yellow=spark.range(7), fhv=None) == {"green_tripdata": 5, "yellow_tripdata": 7}
+    # A row that cannot be computed, made up for this test, stops the load after its first table.
+    broken = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("unreadable"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="unreadable"):
+        load(green=spark.range(1), yellow=broken)
+    rows = lambda service: spark.table(f"safe_raw.{service}_tripdata").count()
+    assert (rows("green"), rows("yellow")) == (5, 7)
+    assert load(green=spark.range(2)) == {"green_tripdata": 2} and (rows("green"), rows("yellow")) == (2, 7)
+    load(green=spark.range(4).withColumn("late_column", F.lit("new")))
+    assert rows("green") == 4 and spark.table("safe_raw.green_tripdata").columns == ["id", "late_column"]
+
+
 def test_forecast_learns_only_from_earlier_trips(spark, folder):
     from datetime import date
 

@@ -364,11 +364,15 @@ def trip_lookup(spark: SparkSession, folder: str, trip_id: str | None = None) ->
 
 
 def fingerprint_lookup(spark: SparkSession, folder: str, row_hash: str | None = None) -> DataFrame:
-    """Uncleaned rows of one fingerprint; by default the most repeated one."""
-    trips = models(spark, folder).union_trips
+    """Uncleaned rows of one fingerprint; by default the most repeated one.
+
+    Trips are stored with their fingerprints on the first call. Later ones hash
+    nothing, and Bloom filters let them skip row groups without the fingerprint.
+    """
+    hashed = models(spark, folder).stored_fingerprints()
     if row_hash is None:
-        row_hash = _single(duplicates.most_repeated(duplicates.with_fingerprint(trips), "row_hash"))
-    return duplicates.fingerprint_lookup(trips, row_hash)
+        row_hash = _single(duplicates.most_repeated(hashed, "row_hash"))
+    return duplicates.fingerprint_lookup(hashed, row_hash)
 
 
 def _single(df: DataFrame) -> str | None:

@@ -98,9 +98,9 @@ def trip_lookup(fact: DataFrame, trip_id: str) -> DataFrame:
         F.desc_nulls_last("total_amount"), F.asc_nulls_last("pickup_datetime"))
 
 
-def fingerprint_lookup(trips: DataFrame, row_hash: str) -> DataFrame:
-    """Uncleaned rows carrying one content fingerprint, row_hash first, by pickup time."""
-    return with_fingerprint(trips).where(F.col("row_hash") == F.lit(row_hash)).orderBy(F.asc_nulls_last("pickup_datetime"))
+def fingerprint_lookup(hashed: DataFrame, row_hash: str) -> DataFrame:
+    """Rows of a table with fingerprints that carry one of them, by pickup time."""
+    return hashed.where(F.col("row_hash") == F.lit(row_hash)).orderBy(F.asc_nulls_last("pickup_datetime"))
 
 
 def most_repeated(table: DataFrame, column: str) -> DataFrame:

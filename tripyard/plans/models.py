@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripyard import schemas
 from tripyard.functions import month_bucket
-from tripyard.operators import cleaning, dimensions, marts, staging
+from tripyard.operators import cleaning, dimensions, duplicates, marts, staging
 from tripyard.session import warehouse_dir
 from tripyard.sources.releases import Release, TableStore
 from tripyard.sources.tables import TripSources
@@ -160,6 +160,24 @@ class TripModels:
             return self.write_fact_trips()
         return stored.read("fact_trips").drop("pickup_month")
 
+    def release_fingerprints(self, release: Release) -> None:
+        """Put the combined trips with their content fingerprints into a release."""
+        hashed = with_pickup_month(duplicates.with_fingerprint(self.union_trips))
+        release.write("trip_fingerprints", hashed, TRIP_PARTITIONS, ["row_hash"])
+
+    def write_fingerprints(self) -> DataFrame:
+        """Replace the stored combined trips with fingerprints; return them as stored."""
+        with self.store.release() as release:
+            self.release_fingerprints(release)
+        return self.stored_fingerprints()
+
+    def stored_fingerprints(self) -> DataFrame:
+        """The combined trips with their fingerprints as stored, left as they are; built and stored first if absent."""
+        stored = self.store.current()
+        if "trip_fingerprints" not in stored:
+            return self.write_fingerprints()
+        return stored.read("trip_fingerprints").drop("pickup_month")
+
     def stored_mart(self) -> DataFrame:
         """The monthly mart as stored, left as it is; built from the stored fact first if absent."""
         stored = self.store.current()

@@ -78,16 +78,18 @@ class Release(Snapshot):
         self.id = uuid.uuid4().hex
         self.written: list[str] = []
 
-    def _save(self, name: str, rows: DataFrame, partition_by: list[str], lookup_columns: list[str]) -> str:
+    def _save(self, name: str, rows: DataFrame, partition_by: list[str], lookup_columns: list[str],
+              gather: bool = True) -> str:
         folder = f"{self.root}/{name}/release={self.id}-{len(self.written)}"
         self.written.append(folder)
-        self._append(rows, folder, partition_by, lookup_columns)
+        self._append(rows, folder, partition_by, lookup_columns, gather)
         return folder
 
     @staticmethod
-    def _append(rows: DataFrame, folder: str, partition_by: list[str], lookup_columns: list[str]) -> None:
+    def _append(rows: DataFrame, folder: str, partition_by: list[str], lookup_columns: list[str], gather: bool = True) -> None:
         # Gathered by partition in tasks of even size: a few large files each instead of one from every task.
-        writer = rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
+        rows = rows.hint("rebalance", *partition_by) if gather else rows
+        writer = rows.write.mode("append").partitionBy(*partition_by)
         for column in lookup_columns:
             # Sized by the values that a file holds; a fixed size would add a megabyte to the smallest file.
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option(
@@ -109,10 +111,13 @@ class Release(Snapshot):
         return sorted(found)
 
     def write(self, name: str, rows: DataFrame, partition_by: list[str] | None = None,
-              lookup_columns: list[str] | None = None) -> DataFrame:
-        """Replace a whole table; returns it as written. Files keep Bloom filters of the lookup columns."""
+              lookup_columns: list[str] | None = None, gather: bool = True) -> DataFrame:
+        """Replace a whole table; returns it as written. Files keep Bloom filters of the lookup columns.
+
+        Without `gather`, each task writes the rows that it has, and nothing is shuffled.
+        """
         partition_by, lookup_columns = partition_by or [], lookup_columns or []
-        folder = self._save(name, rows, partition_by, lookup_columns)
+        folder = self._save(name, rows, partition_by, lookup_columns, gather)
         self.tables[name] = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "lookup_columns": lookup_columns,
                              "folders": self._folders(name, folder, len(partition_by))}
         return self.read(name)
