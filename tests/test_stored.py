@@ -133,3 +133,18 @@ def test_forecast_learns_only_from_earlier_trips(spark, folder):
     assert whole.where("predicted_trips < 0 or predicted_trips is null").count() == 0
     assert whole.agg(F.sum("trips")).first()[0] == fact.where(
         "pickup_datetime >= '2020-12-01' and pickup_datetime < '2021-01-01' and pickup_location_id between 1 and 265").count()
+
+
+def test_trips_are_gathered_before_ids_and_names_widen_them(spark, folder):
+    m = TripModels(spark, folder)
+    plan = m.clean_trips_by_month._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RebalancePartitions")
+    assert "md5" in above and "md5" not in below
+    assert normalized_bag(m.clean_trips_by_month.collect()) == normalized_bag(m.clean_trips.collect())
+
+
+def test_stored_files_are_compressed_with_zstd(spark, folder):
+    import pyarrow.parquet as pq
+
+    path = next(p for p in TripModels(spark, folder).stored_fact().inputFiles() if p.endswith(".parquet"))
+    assert pq.ParquetFile(path.removeprefix("file://")).metadata.row_group(0).column(0).compression == "ZSTD"

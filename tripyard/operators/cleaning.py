@@ -144,7 +144,11 @@ def clean_trips(trips: DataFrame, payments: DataFrame, large: bool = False) -> D
     Reversals are removed before the earliest dropoff is chosen; the other
     order would let a reversal with a later dropoff hide behind its original.
     """
-    kept = keep_earliest_dropoff(trips, large)
+    return label_trips(keep_earliest_dropoff(trips, large), payments)
+
+
+def label_trips(kept: DataFrame, payments: DataFrame) -> DataFrame:
+    """Trips that cleaning keeps, with payment label and trip id."""
     return add_trip_id(payment_enrich(kept, payments)).select(*CLEAN_NAMES)
 
 

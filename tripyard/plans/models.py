@@ -16,7 +16,7 @@ from tripyard import schemas
 from tripyard.functions import month_bucket
 from tripyard.operators import cleaning, dimensions, duplicates, marts, staging
 from tripyard.session import warehouse_dir
-from tripyard.sources.releases import Release, TableStore
+from tripyard.sources.releases import Release, TableStore, gathered
 from tripyard.sources.tables import TripSources
 
 # Stored trip tables are partitioned by service and pickup month: every
@@ -26,10 +26,24 @@ TRIP_PARTITIONS = ["taxi_type", "pickup_month"]
 TRIP_LOOKUPS = ["trip_id"]
 
 
+def trip_store(spark: SparkSession, root: str) -> TableStore:
+    """A store for trip tables: their ids are hashes, which zstd stores in half the space of the usual compression."""
+    return TableStore(spark, root, "zstd")
+
+
 def with_pickup_month(df: DataFrame) -> DataFrame:
     return df.withColumn("pickup_month", month_bucket(F.col("pickup_datetime")))
 
 
+def gathered_by_month(trips: DataFrame) -> DataFrame:
+    """The same rows, those of a stored partition together.
+
+    Gather trips before ids, names and labels are added: they double the bytes
+    of a row, and each task can add them to the rows that it got.
+    """
+    return gathered(with_pickup_month(trips), TRIP_PARTITIONS).drop("pickup_month")
+
+
 class TripModels:
     """Lazily built models of one warehouse, from raw tables in `folder`.
 
@@ -91,6 +105,12 @@ class TripModels:
     def clean_trips(self) -> DataFrame:
         return cleaning.clean_trips(self.union_trips, self.sources.payments, self.sources.large)
 
+    @cached_property
+    def clean_trips_by_month(self) -> DataFrame:
+        """The clean trips, gathered by the partitions they are stored in."""
+        kept = cleaning.keep_earliest_dropoff(self.union_trips, self.sources.large)
+        return cleaning.label_trips(gathered_by_month(kept), self.sources.payments)
+
     @cached_property
     def fact_trips(self) -> DataFrame:
         return dimensions.fact_trips(self.clean_trips, self.sources.zones)
@@ -121,17 +141,17 @@ class TripModels:
     @cached_property
     def store(self) -> TableStore:
         """The tables stored for this folder, under the cluster's shared folder."""
-        return TableStore(self.spark, warehouse_dir(self.spark, self.folder))
+        return trip_store(self.spark, warehouse_dir(self.spark, self.folder))
 
     def release_clean_trips(self, release: Release) -> DataFrame:
         """Put the clean trips into a release; return them as written."""
-        release.write("clean_trips", with_pickup_month(self.clean_trips), TRIP_PARTITIONS, TRIP_LOOKUPS)
+        release.write("clean_trips", with_pickup_month(self.clean_trips_by_month), TRIP_PARTITIONS, TRIP_LOOKUPS, gather=False)
         return release.read("clean_trips").select(*self.clean_trips.columns)
 
     def release_fact_trips(self, release: Release, clean: DataFrame | None = None) -> DataFrame:
-        """Put the trip fact, built from `clean` or the lazy clean trips, into a release; return it as written."""
-        fact = self.fact_trips if clean is None else dimensions.fact_trips(clean, self.sources.zones)
-        release.write("fact_trips", with_pickup_month(fact), TRIP_PARTITIONS, TRIP_LOOKUPS)
+        """Put the trip fact, built from `clean` as stored or from the raw trips, into a release; return it as written."""
+        fact = dimensions.fact_trips(self.clean_trips_by_month if clean is None else clean, self.sources.zones)
+        release.write("fact_trips", with_pickup_month(fact), TRIP_PARTITIONS, TRIP_LOOKUPS, gather=False)
         return release.read("fact_trips").select(*fact.columns)
 
     def release_monthly_revenue(self, release: Release, fact: DataFrame | None = None) -> DataFrame:
@@ -162,8 +182,8 @@ class TripModels:
 
     def release_fingerprints(self, release: Release) -> None:
         """Put the combined trips with their content fingerprints into a release."""
-        hashed = with_pickup_month(duplicates.with_fingerprint(self.union_trips))
-        release.write("trip_fingerprints", hashed, TRIP_PARTITIONS, ["row_hash"])
+        hashed = with_pickup_month(duplicates.with_fingerprint(gathered_by_month(self.union_trips)))
+        release.write("trip_fingerprints", hashed, TRIP_PARTITIONS, ["row_hash"], gather=False)
 
     def write_fingerprints(self) -> DataFrame:
         """Replace the stored combined trips with fingerprints; return them as stored."""

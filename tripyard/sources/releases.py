@@ -49,6 +49,11 @@ def partition_folder(columns: list[str], values: tuple) -> str:
     return "/".join(f"{column}={name(value)}" for column, value in zip(columns, values))
 
 
+def gathered(rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows gathered by partition in tasks of even size: a few large files each instead of one from every task."""
+    return rows.hint("rebalance", *partition_by)
+
+
 class Snapshot:
     """The tables of one release, or of none yet."""
 
@@ -73,9 +78,9 @@ class Snapshot:
 class Release(Snapshot):
     """A release in the making: starts from the tables of the previous one, and reads what it has written itself."""
 
-    def __init__(self, before: Snapshot):
+    def __init__(self, before: Snapshot, compression: str | None = None):
         super().__init__(before.spark, before.root, before.number, dict(before.tables))
-        self.id = uuid.uuid4().hex
+        self.id, self.compression = uuid.uuid4().hex, compression
         self.written: list[str] = []
 
     def _save(self, name: str, rows: DataFrame, partition_by: list[str], lookup_columns: list[str],
@@ -85,11 +90,12 @@ class Release(Snapshot):
         self._append(rows, folder, partition_by, lookup_columns, gather)
         return folder
 
-    @staticmethod
-    def _append(rows: DataFrame, folder: str, partition_by: list[str], lookup_columns: list[str], gather: bool = True) -> None:
-        # Gathered by partition in tasks of even size: a few large files each instead of one from every task.
-        rows = rows.hint("rebalance", *partition_by) if gather else rows
+    def _append(self, rows: DataFrame, folder: str, partition_by: list[str], lookup_columns: list[str],
+                gather: bool = True) -> None:
+        rows = gathered(rows, partition_by) if gather else rows
         writer = rows.write.mode("append").partitionBy(*partition_by)
+        if self.compression:
+            writer = writer.option("compression", self.compression)
         for column in lookup_columns:
             # Sized by the values that a file holds; a fixed size would add a megabyte to the smallest file.
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option(
@@ -158,10 +164,10 @@ class Release(Snapshot):
 
 
 class TableStore:
-    """The stored tables below one folder."""
+    """The stored tables below one folder, written with `compression` (None: the session's own)."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, compression: str | None = None):
+        self.spark, self.root, self.compression = spark, root.rstrip("/"), compression
 
     def _place(self, name: str = ""):
         """(file system, path) of a release file, or of the folder of all."""
@@ -185,7 +191,7 @@ class TableStore:
     @contextmanager
     def release(self) -> Iterator[Release]:
         """All writes inside the block become visible together at its end, or not at all if it fails."""
-        new = Release(self.current())
+        new = Release(self.current(), self.compression)
         try:
             yield new
             if new.written:
