@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -171,3 +172,14 @@ def test_only_possible_exceptions_are_shuffled_whole(spark, scratch):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
     # Ordinary rows meet the filter where they are read: the only exchange is the one that builds it.
     assert "SortMergeJoin" not in ordinary and ordinary.count("Exchange hashpartitioning") == 1
+
+
+def test_feeds_of_a_hundred_megabytes_count_as_large(spark, scratch):
+    from tripyard.sources.tables import TripSources
+
+    for service in ("green", "yellow"):
+        folder = os.path.join(scratch, f"{service}_tripdata.parquet")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part"), "wb") as file:  # made up for this test: only its length counts
+            file.truncate(50 << 20)
+    assert TripSources(spark, scratch).large
