@@ -139,3 +139,26 @@ def test_lookups_skip_files_by_bloom_filter(spark, scratch):
     _write(store, "small", spark.range(5).select(F.col("id").cast("string").alias("key")), None, ["key"])
     [folder] = os.listdir(os.path.join(scratch, "small"))
     assert size(os.path.join(scratch, "small", folder)) < 5_000
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 26])
+def test_rows_without_a_key_are_found_whatever_the_filter_lets_through(spark, monkeypatch, bits):
+    from tripyard.operators import joins
+
+    monkeypatch.setattr(joins.split_by_keys, "__defaults__", (bits,))
+    rows = spark.createDataFrame([(None if i % 10 == 0 else i % 90, i) for i in range(300)], "k int, v int")
+    keys = spark.createDataFrame([(None,), (3,), (3,), (77,), (500,)], "k int")
+    left = joins.without_keys(rows, keys, ["k"])
+    assert _rows(left) == _rows(rows.where("k is not null and k not in (3, 77)"))
+
+
+def test_merge_shuffles_no_whole_stored_row_that_stays(spark, scratch, monkeypatch):
+    from tripyard.sources import releases
+
+    store = TableStore(spark, scratch)
+    rows = spark.range(100).selectExpr("id as k", "id % 2 as part", "id as v")
+    _merge(store, rows)
+    gathered, seen = releases.gathered, []
+    monkeypatch.setattr(releases, "gathered", lambda df, by: seen.append(df.count()) or gathered(df, by))
+    merged = _merge(store, rows.where("k < 2").selectExpr("k", "part", "-1L as v"))
+    assert seen == [2] and merged.count() == 100 and merged.where("v = -1").count() == 2

@@ -42,6 +42,16 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, columns: list[str],
     return looked.where(held).select(*rows.columns), looked.where(~held).select(*rows.columns)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose key is not among keys, NULL equal to NULL; whole rows are shuffled only where the filters are unsure."""
+    named = prefixed(keys.select(*columns), columns, "_key_")
+    near, apart = split_by_keys(rows, keys, columns)
+    # Keys that merely share a place with one of keys: found from the key columns alone.
+    unmatched = near.select(*columns).distinct().join(named, null_safe_match(columns, "_key_"), "left_anti")
+    unsure, _ = split_by_keys(near, unmatched, columns)
+    return apart.unionByName(unsure.join(named, null_safe_match(columns, "_key_"), "left_anti"))
+
+
 def prefixed(df: DataFrame, columns: list[str], prefix: str) -> DataFrame:
     """Rename the listed columns with a prefix, keeping the others as they are."""
     return df.select(

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators.joins import null_safe_match, prefixed
+from tripyard.operators.joins import without_keys
 from tripyard.sources.sinks import remove_folder
 
 #: Characters that Spark writes as %XX in the folder name of a partition.
@@ -128,7 +128,7 @@ class Release(Snapshot):
                              "folders": self._folders(name, folder, len(partition_by))}
         return self.read(name)
 
-    def merge(self, name: str, batch: DataFrame, key: list[str], partition_by: list[str]) -> DataFrame:
+    def merge(self, name: str, batch: DataFrame, key: list[str], partition_by: list[str], gather: bool = True) -> DataFrame:
         """Replace stored rows whose key occurs in batch, insert the batch, keep the rest.
 
         Each key must live in one partition (the partition columns depend on
@@ -137,17 +137,17 @@ class Release(Snapshot):
         with the same batch changes nothing.
         """
         if name not in self:
-            return self.write(name, batch, partition_by)
+            return self.write(name, batch, partition_by, gather=gather)
         table = self.tables[name]
         columns = T.StructType.fromJson(table["schema"]).names
-        folder = self._save(name, batch.select(*columns), partition_by, table["lookup_columns"])
+        folder = self._save(name, batch.select(*columns), partition_by, table["lookup_columns"], gather)
         fresh = self._folders(name, folder, len(partition_by))
         touched = {f.split("/", 1)[1] for f in fresh}
         old = [f for f in table["folders"] if f.split("/", 1)[1] in touched]
         if old:
-            keys = prefixed(self.read(name, fresh).select(*key).distinct(), key, "_key_")
-            kept = self.read(name, old).join(keys, null_safe_match(key, "_key_"), "left_anti")
-            self._append(kept, folder, partition_by, table["lookup_columns"])
+            kept = without_keys(self.read(name, old), self.read(name, fresh), key)
+            # Stored rows lie together already.
+            self._append(kept, folder, partition_by, table["lookup_columns"], gather=False)
         self.tables[name] = {**table, "folders": sorted(set(table["folders"]) - set(old)) + fresh}
         return self.read(name)
 
