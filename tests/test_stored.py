@@ -148,3 +148,13 @@ def test_stored_files_are_compressed_with_zstd(spark, folder):
 
     path = next(p for p in TripModels(spark, folder).stored_fact().inputFiles() if p.endswith(".parquet"))
     assert pq.ParquetFile(path.removeprefix("file://")).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_quarantine_writes_rows_where_they_are(spark, folder, monkeypatch):
+    from tripyard.sources import releases
+
+    monkeypatch.setattr(releases, "gathered", None)
+    failing = jobs.quarantine_failing_trips(spark, folder)
+    stored = TripModels(spark, folder).store.read("judged_trips")
+    assert stored.where("not accepted").count() == failing.count()
+    assert stored.count() == jobs.fact_trip_count(spark, folder).first()[0]

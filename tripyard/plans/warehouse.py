@@ -129,7 +129,8 @@ def quarantine_failing_trips(m: TripModels) -> DataFrame:
     """
     judged = quality.failed_checks(m.fact_trips, m.sources.zones)
     with m.store.release() as release:
-        stored = release.write("judged_trips", judged.withColumn("accepted", F.size("failed_checks") == 0), ["accepted"])
+        stored = release.write("judged_trips", judged.withColumn("accepted", F.size("failed_checks") == 0), ["accepted"],
+                               gather=False)
     return stored.where("not accepted").select(*judged.columns)
 
 
