@@ -180,3 +180,15 @@ def test_mart_totals_equal_fact_totals_and_green_unions_agree(spark):
     by_name = m.union_trips.where(F.col("taxi_type") == "green")
     positional = m.union_trips_positional.where(F.col("taxi_type") == "green")
     assert by_name.exceptAll(positional).count() == 0 and positional.exceptAll(by_name).count() == 0
+
+
+def test_repeats_are_compared_whole_only_where_hashes_repeat(spark):
+    from tripyard.operators.profiles import exact_repeat_rows
+
+    nan = float("nan")
+    rows = [(1, 0.0, "a"), (1, -0.0, "b"), (2, nan, "a"), (2, nan, "a"), (None, None, "a"), (None, None, "c"), (3, 1.0, "a")]
+    table = spark.createDataFrame(rows, "k int, x double, source_file string")
+    found = exact_repeat_rows({"green": table, "fhv": table.where("false")})
+    assert sorted(map(tuple, found.collect())) == [("fhv", 0, 0, 0), ("green", 7, 4, 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [_hash" in plan

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import month_bucket, ntz
+from tripyard.operators.joins import split_by_keys
 
 # Trip records of the feeds are expected within this span; other pickups are junk clocks.
 SPAN_START = "2019-01-01 00:00:00"
@@ -71,24 +72,24 @@ def late_arrival_report(raw: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def exact_repeat_rows(raw: dict[str, DataFrame], ignore: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """Per service: rows, distinct rows (all columns but the file), and the surplus.
 
-    One grouped pass per table: copies are collapsed by the map-side partial
-    aggregate, so a row copied a million times never lands whole in one task.
+    Rows whose hash no other row has are only counted. The others are compared
+    whole, after a partial aggregate in each task, so a row copied a million
+    times never lands whole in one task.
     """
     parts = []
     for service, df in raw.items():
         cols = [c for c in df.columns if c not in ignore]
+        hashed = df.select(*cols, F.xxhash64(*cols).alias("_hash"))
+        repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+        suspects, single = split_by_keys(hashed, repeated, ["_hash"])
+        compared = suspects.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).agg(
+            F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        counted = single.agg(F.count(F.lit(1)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         parts.append(
-            df.groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias("_copies"))
-            .agg(
-                F.sum("_copies").cast("bigint").alias("rows"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-            )
-            .select(
-                F.lit(service).alias("service"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                "distinct_rows",
-                (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("surplus_rows"),
-            )
+            compared.unionByName(counted)
+            .agg(F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"))
+            .select(F.lit(service).alias("service"), "rows", "distinct_rows",
+                    (F.col("rows") - F.col("distinct_rows")).alias("surplus_rows"))
         )
     return reduce(DataFrame.unionByName, parts)
 
