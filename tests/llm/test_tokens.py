@@ -137,6 +137,17 @@ def test_byte_pair_pieces_equal_the_library(spark):
         assert r["text"] == text
 
 
+def test_pieces_of_a_very_long_word_and_without_a_shuffle(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    path = tokenizer_path("piece_bpe_32k.model")
+    texts = ["".join(random.Random(5).choices("aeinrst", k=50_000)), None, ""]
+    encoded = pieces.encode_texts(documents(spark, texts), pieces.PieceModel.load(path))
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    found = {r["doc_id"]: r["ids"] for r in encoded.collect()}
+    assert found == {0: SentencePieceProcessor(model_file=path).encode(texts[0]), 1: [], 2: []}
+
+
 def test_unigram_pieces_take_the_best_path(spark):
     # A small unigram model made up for this test.
     table = [("▁", -4.0), ("a", -3.0), ("b", -3.0), ("ab", -4.5), ("▁a", -5.0), ("ba", -3.5), ("bab", -6.2), ("▁ab", -8.0)]
