@@ -1,4 +1,5 @@
 import hashlib
+import pickle
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +10,8 @@ from tests.llm.texts import ODD_TEXTS, documents, sentence
 from tripyard.llm import exact_dedup, line_dedup, near_dedup
 from tripyard.llm.bag_minhash import signatures
 from tripyard.llm.components import connected_components
+from tripyard.llm.encoding import BroadcastEncoder, Encoder
+from tripyard.llm.storage import tokenizer_definition
 
 LINE = "This line is repeated in many documents."
 
@@ -116,3 +119,21 @@ def test_near_duplicates_equal_brute_force(spark):
     left = near_dedup.drop_near_duplicates(documents(spark, texts, [None, *range(1, len(texts))]))
     assert {r["doc_id"] or 0 for r in left.collect()} == set(group) and left.columns[0] == "text"
     assert near_dedup.near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_one_task_holds_one_slice_of_the_line_filter(spark, monkeypatch):
+    # Lines made up for this test: each stands in three documents, and their places lie in many slices.
+    lines = [f"a line of more than twenty letters, number {i}" for i in range(40)]
+    monkeypatch.setattr(line_dedup, "SLICE_BITS", 1 << 10)
+    docs = documents(spark, ["\n".join(lines)] * 3).repartition(3)
+    bits = line_dedup.repeated_filter(docs, 20, 1 << 16)
+    digests = line_dedup.line_digests("\n".join(lines), 20)
+    places = {int.from_bytes(d[i:i + 8], "little") % (1 << 16) for d in digests for i in (0, 8)}
+    assert {i for i in range(1 << 16) if bits[i >> 3] >> (7 - (i & 7)) & 1} == places
+
+
+def test_an_encoder_is_broadcast_without_what_it_remembers():
+    definition = tokenizer_definition("word_bpe_49k.json")
+    shared = BroadcastEncoder(definition)
+    copy = pickle.loads(pickle.dumps(shared))
+    assert copy.made is None and copy.encode("two words") == Encoder(definition, "u4").encode("two words")

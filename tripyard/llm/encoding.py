@@ -149,6 +149,19 @@ class Encoder:
         return first + b"".join(found)
 
 
+class BroadcastEncoder:
+    """An encoder to broadcast. A worker makes it at its first text and lets go of all that it remembers with the broadcast value,
+    once its tasks no longer use that; memory is then free for the steps that follow."""
+
+    def __init__(self, definition: str, dtype: str = "u4"):
+        self.settings, self.made = (definition, dtype), None
+
+    def encode(self, text: str | None) -> bytes:
+        if self.made is None:
+            self.made = Encoder(*self.settings)
+        return self.made.encode(text)
+
+
 def encoder(definition: str, dtype: str = "u4", specials_as_text: bool = False) -> Encoder:
     """The worker's encoder of this definition, made once per Python worker."""
     key = (zlib.crc32(definition.encode()), len(definition), dtype, specials_as_text)

@@ -9,6 +9,7 @@ input lets more lines through to the count and never changes the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -62,22 +63,19 @@ def repeated_filter(docs: DataFrame, shortest: int, bits: int) -> bytes:
                     "places": pa.array([(p % width).astype("<u4").tobytes() for p in parts], pa.binary())})
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once: dict[int, np.ndarray] = {}
-        again: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, places_of in zip(batch.column("slice").to_pylist(), batch.column("places").to_pylist()):
-                if part not in once:
-                    once[part], again[part] = np.zeros(width, bool), np.zeros(width, bool)
-                place = np.frombuffer(places_of, "<u4")
-                again[part][place[1:][place[1:] == place[:-1]]] = True
-                again[part][place[once[part][place]]] = True
-                once[part][place] = True
-        for part, seen in again.items():
+        rows = (pair for batch in batches for pair in zip(batch.column("slice").to_pylist(), batch.column("places")))
+        for part, group in groupby(rows, key=lambda pair: pair[0]):  # sorted, so that one slice is held at a time
+            once, again = np.zeros(width, bool), np.zeros(width, bool)
+            for _, places_of in group:
+                place = np.frombuffer(places_of.as_py(), "<u4")
+                again[place[1:][place[1:] == place[:-1]]] = True
+                again[place[once[place]]] = True
+                once[place] = True
             yield pa.RecordBatch.from_pydict({"slice": pa.array([part], pa.int32()),
-                                              "bits": pa.array([np.packbits(seen).tobytes()], pa.binary())})
+                                              "bits": pa.array([np.packbits(again).tobytes()], pa.binary())})
 
     slices = (docs.select("text").mapInArrow(places, "slice int, places binary").repartition("slice")
-              .mapInArrow(merged, "slice int, bits binary"))
+              .sortWithinPartitions("slice").mapInArrow(merged, "slice int, bits binary"))
     whole = bytearray(-(-bits // 8))
     for part, content in slices.toLocalIterator():  # `bits` in all, at any input size
         whole[part * width // 8: part * width // 8 + len(content)] = content

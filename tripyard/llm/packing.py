@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.cutting_stock import plan_sequences
-from tripyard.llm.encoding import encoder, ids_crc32
+from tripyard.llm.encoding import BroadcastEncoder, ids_crc32
 from tripyard.llm.storage import stored
 
 _PIECES = pa.schema([
@@ -31,10 +31,10 @@ def cut_documents(docs: DataFrame, definition: str, end_id: int, capacity: int)
     `place` counts the pieces of equal length within the part of the input that one
     task read, so that ranks need no sort.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(BroadcastEncoder(definition))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(shared.value, "u4").encode, np.array([end_id], "<u4").tobytes()
+        encode, end = shared.value.encode, np.array([end_id], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows = []
