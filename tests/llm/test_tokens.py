@@ -170,3 +170,15 @@ def test_unigram_pieces_take_the_best_path(spark):
     for r in rows:
         assert sum(value[i] for i in r["ids"]) == pytest.approx(best(r["word"])[0])
         assert "".join(table[i - 1][0] for i in r["ids"]) == r["word"]
+
+
+def test_piece_ids_do_not_depend_on_what_is_held_at_once(monkeypatch):
+    texts = ODD_TEXTS + [sentence(i, 3 + i % 90) for i in range(40)]
+    model = pieces.PieceModel.load(tokenizer_path("piece_bpe_32k.model"))
+    lattice, words = pieces.Lattice(model), [pieces.WORDS.findall(pieces.SPACE + (t or "")) for t in texts]
+    whole = lattice.encode(words)
+    monkeypatch.setattr(pieces, "FOLDED", 7)
+    fold, held = pieces.Lattice._fold, []
+    monkeypatch.setattr(pieces.Lattice, "_fold", lambda self, some: held.append(len(some)) or fold(self, some))
+    assert pieces.Lattice(model).encode(words) == whole
+    assert max(held) == 7 and len(held) > 1

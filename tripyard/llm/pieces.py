@@ -26,10 +26,12 @@ from pyspark.sql import types as T
 SPACE = "▁"
 #: A word starts at a space mark after another character; line breaks stand alone.
 WORDS = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
-#: Characters of the words whose ids a task remembers, some 15 bytes each; when there are more, it starts anew.
-REMEMBERED = 8_000_000
-#: Texts whose words are cut together.
+#: Characters of the words whose ids a task remembers, some 40 bytes each; when there are more, it starts anew.
+REMEMBERED = 5_000_000
+#: Texts whose words are cut, or whose ids are spelled, together.
 TOGETHER = 1000
+#: Words whose lattices a task holds at once.
+FOLDED = 16_000
 
 
 @dataclass(frozen=True)
@@ -158,9 +160,10 @@ class Lattice:
             self.known.clear()
             self.held = 0
         new = list(set().union(*texts).difference(self.known))
-        if new:
-            self.known.update(zip(new, self._fold(new)))
-            self.held += sum(map(len, new))
+        for start in range(0, len(new), FOLDED):
+            some = new[start:start + FOLDED]
+            self.known.update(zip(some, self._fold(some)))
+            self.held += sum(map(len, some))
         return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
 
@@ -207,8 +210,7 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
     unknown = max(spelled) + 1
     shared = encoded.sparkSession.sparkContext.broadcast([spelled.get(i, b" \xe2\x81\x87 ") for i in range(unknown + 1)])
 
-    @F.arrow_udf("string")
-    def text(column: pa.Array) -> pa.Array:
+    def spell(column: pa.Array) -> pa.Array:
         ids = column.flatten().fill_null(unknown).to_numpy(zero_copy_only=False)
         parts = pa.array(shared.value, pa.binary()).take(pa.array(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         ends = np.cumsum(np.append(0, pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)))
@@ -216,4 +218,9 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
         return pa.array([spelt.decode("utf-8", "replace")[1:] if valid else None
                          for spelt, valid in zip(whole.to_pylist(), column.is_valid().to_pylist())], pa.string())
 
+    @F.arrow_udf("string")
+    def text(column: pa.Array) -> pa.Array:
+        # A batch may hold ten thousand long texts; their pieces take many times the room of the ids.
+        return pa.concat_arrays([spell(column.slice(start, TOGETHER)) for start in range(0, max(len(column), 1), TOGETHER)])
+
     return encoded.withColumn("text", text("ids"))
