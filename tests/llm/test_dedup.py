@@ -137,3 +137,20 @@ def test_an_encoder_is_broadcast_without_what_it_remembers():
     shared = BroadcastEncoder(definition)
     copy = pickle.loads(pickle.dumps(shared))
     assert copy.made is None and copy.encode("two words") == Encoder(definition, "u4").encode("two words")
+
+
+def test_bands_of_one_text_alone_are_not_shuffled_with_shared_ones(spark, monkeypatch):
+    texts = [sentence(i, 40) for i in range(60)]
+    split, joined = near_dedup.split_by_keys, []
+
+    def counted(rows, keys, columns):
+        near, apart = split(rows, keys, columns)
+        if columns == ["band"]:
+            joined.append((near.count(), apart.count()))
+        return near, apart
+
+    monkeypatch.setattr(near_dedup, "split_by_keys", counted)
+    groups = near_dedup.near_duplicate_groups(documents(spark, [*texts, texts[0] + " more"]))
+    assert groups.where("group_size = 2").count() == 2
+    (near, apart), = joined
+    assert near + apart == 61 * near_dedup.BANDS and near <= 2 * near_dedup.BANDS

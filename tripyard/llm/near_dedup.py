@@ -184,7 +184,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8, run: int = 5) ->
     single = described.join(equal.select("node"), "node", "left_semi")
     banded = single.select("node", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").count().where("count > 1"), "shared-bands")
-    members = stored(banded.join(shared, "band"), "band-members")
+    # Most bands belong to one text: they are told apart where they are read.
+    members = stored(split_by_keys(banded, shared, ["band"])[0].join(shared, "band"), "band-members")
     known = members.groupBy("node").agg(F.sum("count").alias("known"))
     centres = members.join(known, "node").groupBy("band").agg(
         F.max_by("node", F.struct("known", "node")).alias("centre"))
