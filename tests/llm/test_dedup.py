@@ -75,6 +75,21 @@ def test_signature_agreement_is_the_weighted_similarity():
         assert (found[0] == found[1]).mean() == pytest.approx(similarity, abs=0.02)
 
 
+def test_texts_without_copies_stay_where_they_are_read(spark):
+    described = spark.range(0, 400, 1, 4).select(
+        F.expr("cast(string(if(id = 399, 1, id)) as binary)").alias("words"), F.monotonically_increasing_id().alias("node"),
+        F.array("id").alias("bands"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, single = near_dedup._one_of_each(described)
+        rows = single.select("bands", F.shiftright("node", 33).alias("read"), F.spark_partition_id().alias("place")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r["bands"][0] for r in rows) == list(range(399))
+    assert len({(r["read"], r["place"]) for r in rows if r["bands"] != [1]}) == 4
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(200, 200), (None, 3), (139, 150)]
     roots = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -98,6 +98,13 @@ def _describe(docs: DataFrame, run: int) -> DataFrame:
     return docs.mapInArrow(rows, "doc_id bigint, words binary, bag binary, bands array<bigint>")
 
 
+def _one_of_each(described: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(words and smallest node of equal texts, the rows of those nodes); only texts that may have copies are shuffled whole."""
+    equal = stored(described.groupBy("words").agg(F.min("node").alias("node"), F.count("*").alias("times")), "equal-words")
+    copied, alone = split_by_keys(described, equal.where("times > 1"), ["words"])
+    return equal.drop("times"), alone.unionByName(copied.join(equal.select("node"), "node", "left_semi"))
+
+
 def _similar(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose multisets overlap in at least `least` of their union."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +187,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8, run: int = 5) ->
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     described = stored(_describe(docs, run).withColumn("node", F.monotonically_increasing_id()), "described")
     worded = described.where("words is not null")
-    equal = stored(worded.groupBy("words").agg(F.min("node").alias("node")), "equal-words")
-    single = described.join(equal.select("node"), "node", "left_semi")
+    equal, single = _one_of_each(worded.select("words", "node", "bands"))
     banded = single.select("node", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").count().where("count > 1"), "shared-bands")
     # Most bands belong to one text: they are told apart where they are read.
