@@ -33,6 +33,14 @@ def test_encoder_equals_the_library(name):
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids.ids, text
 
 
+def test_a_new_word_is_encoded_once_in_a_text(monkeypatch):
+    encoder, encoded = Encoder(tokenizer_definition("byte_bpe_50k.json"), "u4"), []
+    encode_part = encoder._part
+    monkeypatch.setattr(encoder, "_part", lambda part: encoded.append(part) or encode_part(part))
+    encoder.encode("the quixotic word and the quixotic thing")
+    assert sorted(encoded) == ["and", "quixotic", "the", "thing", "word"]
+
+
 @pytest.mark.parametrize("count, largest", [(0, 1), (1, 0), (1, 10 ** 9), (3000, 10), (3000, 10 ** 7)])
 def test_elias_fano_round_trip_and_select(count, largest):
     values = np.sort(np.random.default_rng(5).integers(0, largest + 1, count))

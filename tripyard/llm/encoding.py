@@ -114,11 +114,16 @@ class Encoder:
 
     def _part(self, part: str) -> bytes:
         """Ids of what stands between two spaces; the space before it belongs to it under "lead"."""
-        lead, line_break = (SPELLING[32], self._word(SPELLING[10])) if self.rule == "lead" else ("", b"")
-        first, *others = part.split("\n")
-        pieces = [self._plain(lead, first), *[self._plain("", piece) for piece in others]]
-        if None not in pieces:
-            return line_break.join(pieces)
+        lead = SPELLING[32] if self.rule == "lead" else ""
+        if "\n" not in part:
+            ids = self._plain(lead, part)
+            if ids is not None:
+                return ids
+        else:
+            first, *others = part.split("\n")
+            pieces = [self._plain(lead, first), *[self._plain("", piece) for piece in others]]
+            if None not in pieces:
+                return (self._word(SPELLING[10]) if lead else b"").join(pieces)
         if self.rule == "lead":
             part = " " + part
         return b"".join([self._word(w) for w, _ in self.cut(self.normalize(part) if self.normalize else part)])
@@ -143,9 +148,12 @@ class Encoder:
             for i, ids in enumerate(found):
                 if ids is None:
                     part = rest[i]
-                    found[i] = ids = self._part(part)
-                    if len(part) <= LONGEST_REMEMBERED:
-                        self._remember(part, ids)
+                    ids = parts.get(part)  # it may have come earlier in this text
+                    if ids is None:
+                        ids = self._part(part)
+                        if len(part) <= LONGEST_REMEMBERED:
+                            self._remember(part, ids)
+                    found[i] = ids
         return first + b"".join(found)
 
 
