@@ -174,6 +174,12 @@ def test_only_possible_exceptions_are_shuffled_whole(spark, scratch):
     assert "SortMergeJoin" not in ordinary and ordinary.count("Exchange hashpartitioning") == 1
 
 
+def test_identities_are_counted_by_hash_in_large_feeds(spark):
+    trips = trips_df(spark, [trip(vendor_id=i) for i in range(50)])
+    plan = cleaning.keep_earliest_dropoff(trips, large=True)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(_hash" in plan
+
+
 def test_feeds_of_a_hundred_megabytes_count_as_large(spark, scratch):
     from tripyard.sources.tables import TripSources
 

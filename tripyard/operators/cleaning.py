@@ -15,7 +15,7 @@ the rows of a hot identity between tasks.
 That join shuffles whole rows once the exceptions are too many to broadcast.
 For large feeds (`large=True`) a filter of exceptional keys, small enough for
 every task, first parts the rows: the rule then runs on those that may be
-exceptional, about one in fifty, and all others stay where they were read.
+exceptional, a few in a hundred, and all others stay where they were read.
 """
 
 from __future__ import annotations
@@ -100,7 +100,10 @@ def keep_earliest_dropoff(trips: DataFrame, large: bool = False) -> DataFrame:
     """
     dropoff = F.col("dropoff_datetime")
     if large:
-        suspects, others = split_by_keys(trips, _undecided(trips), IDENTITY_KEY)
+        # An identity of one row needs no decision; hashes alone are shuffled to find the others.
+        marked = trips.withColumn("_hash", F.xxhash64(*IDENTITY_KEY))
+        repeated = marked.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1")
+        suspects, others = (side.select(*trips.columns) for side in split_by_keys(marked, repeated, ["_hash"]))
         return keep_earliest_dropoff(suspects).unionByName(others.where(dropoff.isNotNull()))
     return (
         trips.join(prefixed(_undecided(trips), IDENTITY_KEY, _K), null_safe_match(IDENTITY_KEY, _K), "left")
